@@ -25,3 +25,21 @@ def quantiles(values: Column, probs: Sequence[float], exact: bool = True) -> Col
     if exact:
         return F.percentile(widened, [float(p) for p in probs])
     return F.percentile_approx(widened, [float(p) for p in probs], APPROX_ACCURACY)
+
+
+def sql_quantile(sorted_list: str, count: str, p: float) -> str:
+    """DuckDB text of the exact quantile ``p`` over a sorted list column.
+
+    The same arithmetic as Spark's ``percentile``: position (n - 1) * p,
+    lower and upper neighbours, and (hi - pos) * lo_value + (pos - lo) *
+    hi_value, so the reference SQL agrees to the last bit.
+    """
+    pos = f"(({count} - 1) * CAST({p!r} AS DOUBLE))"
+    lo = f"CAST(floor({pos}) AS BIGINT)"
+    hi = f"CAST(ceil({pos}) AS BIGINT)"
+    lo_v = f"{sorted_list}[{lo} + 1]"
+    hi_v = f"{sorted_list}[{hi} + 1]"
+    return (
+        f"(CASE WHEN {count} = 0 THEN NULL WHEN {lo} = {hi} OR {lo_v} = {hi_v} THEN {lo_v} "
+        f"ELSE (CAST({hi} AS DOUBLE) - {pos}) * {lo_v} + ({pos} - CAST({lo} AS DOUBLE)) * {hi_v} END)"
+    )

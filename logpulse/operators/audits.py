@@ -103,3 +103,61 @@ def service_coverage(df: DataFrame, catalog: DataFrame, min_share: float = 0.1)
         "expected",
         (F.col("expected") & F.coalesce(share > min_share, F.lit(False))).alias("ok"),
     )
+
+
+# --- reference SQL (DuckDB), used by the tests ------------------------------
+
+_PRESENT = (
+    "event_time IS NOT NULL AND status_code IS NOT NULL AND latency_ms IS NOT NULL"
+    " AND coalesce(service <> '' AND level <> '' AND message <> '' AND host <> '' AND trace_id <> '', false)"
+)
+
+#: Violations of each of the five event-shape rules.
+AUDIT_CONTRACT_SQL = f"""
+WITH j AS (
+  SELECT l.*, k.known FROM logs l
+  LEFT JOIN (SELECT DISTINCT service AS known FROM service_catalog) k ON l.service = k.known
+)
+SELECT 'fields_present' AS rule, count(*) FILTER (WHERE NOT coalesce({_PRESENT}, false)) AS violations,
+       count(*) AS total FROM j
+UNION ALL SELECT 'known_service', count(*) FILTER (WHERE known IS NULL), count(*) FROM j
+UNION ALL SELECT 'known_level', count(*) FILTER (WHERE NOT coalesce(level IN ('INFO', 'WARN', 'ERROR'), false)),
+       count(*) FROM j
+UNION ALL SELECT 'status_range', count(*) FILTER (WHERE NOT coalesce(status_code >= 0 AND status_code < 600, false)),
+       count(*) FROM j
+UNION ALL SELECT 'positive_latency', count(*) FILTER (WHERE NOT coalesce(latency_ms > 0, false)), count(*) FROM j
+"""
+
+#: Per service: level disagreeing with the status class.
+AUDIT_LEVELS_SQL = """
+SELECT service,
+       count(*) FILTER (WHERE status_code >= 500 AND NOT coalesce(level = 'ERROR', false)) AS bad_5xx,
+       count(*) FILTER (WHERE status_code >= 400 AND status_code < 500
+                        AND NOT coalesce(level IN ('WARN', 'ERROR'), false)) AS bad_4xx,
+       count(*) AS total
+FROM logs GROUP BY service
+"""
+
+#: Per service: exact level counts and whether the ERROR share exceeds 0.2.
+LEVEL_MIX_SQL = """
+SELECT service, info, warn, error, error / CAST(n AS DOUBLE) AS error_share, error / CAST(n AS DOUBLE) > 0.2 AS elevated
+FROM (
+  SELECT service, count(*) FILTER (WHERE level = 'INFO') AS info, count(*) FILTER (WHERE level = 'WARN') AS warn,
+         count(*) FILTER (WHERE level = 'ERROR') AS error, count(*) AS n
+  FROM logs GROUP BY service
+)
+"""
+
+#: Expected (active) and observed services with their share of events.
+SERVICE_COVERAGE_SQL = """
+WITH o AS (SELECT service, count(*) AS events FROM logs GROUP BY service),
+e AS (SELECT DISTINCT service FROM service_catalog WHERE retired_on IS NULL),
+b AS (
+  SELECT coalesce(o.service, e.service) AS service, CAST(coalesce(o.events, 0) AS BIGINT) AS events,
+         e.service IS NOT NULL AS expected
+  FROM o FULL OUTER JOIN e ON o.service = e.service
+)
+SELECT service, events, events / CAST(sum(events) OVER () AS DOUBLE) AS share, expected,
+       expected AND events / CAST(sum(events) OVER () AS DOUBLE) > 0.1 AS ok
+FROM b
+"""

@@ -64,3 +64,46 @@ def clean_logs(df: DataFrame, status_messages: DataFrame, floor: float = 1.0) ->
     """One pass: reconcile levels, fill empty messages, clamp latencies."""
     return clean_latency(fill_messages(normalize_level(df), status_messages), floor)
 
+
+
+# --- reference SQL (DuckDB), used by the tests ------------------------------
+
+_CLASS = "CAST(floor(status_code / 100.0) AS INTEGER)"
+_LEVEL = f"CASE WHEN {_CLASS} = 5 THEN 'ERROR' WHEN {_CLASS} = 4 AND level = 'INFO' THEN 'WARN' ELSE level END"
+_LATENCY = (
+    "CAST(CASE WHEN latency_ms IS NULL THEN NULL "
+    "ELSE round_even(greatest(CAST(latency_ms AS DOUBLE), 1.0), 2) END AS FLOAT)"
+)
+_FILL = f"""
+LEFT JOIN (SELECT status_class, arg_min(message, position) AS fill FROM status_messages GROUP BY 1) c
+  ON c.status_class = {_CLASS.replace('status_code', 'l.status_code')}
+"""
+_MESSAGE = "CASE WHEN l.message IS NULL OR l.message = '' THEN coalesce(c.fill, 'request processed') ELSE l.message END"
+
+#: Logs with severity reconciled to the status class.
+NORMALIZE_LEVEL_SQL = f"""
+SELECT event_time, ingested_at, service, {_LEVEL} AS level, status_code, latency_ms, message, host, trace_id
+FROM logs
+"""
+
+#: Logs with empty messages filled from the status catalogue.
+FILL_MESSAGES_SQL = f"""
+SELECT l.event_time, l.ingested_at, l.service, l.level, l.status_code, l.latency_ms, {_MESSAGE} AS message,
+       l.host, l.trace_id
+FROM logs l {_FILL}
+"""
+
+#: Logs with latency clamped to 1.0 and rounded to 2 decimals.
+CLEAN_LATENCY_SQL = f"""
+SELECT event_time, ingested_at, service, level, status_code, {_LATENCY} AS latency_ms, message, host, trace_id
+FROM logs
+"""
+
+#: All three cleaning passes together.
+CLEAN_LOGS_SQL = f"""
+SELECT l.event_time, l.ingested_at, l.service,
+       {_LEVEL.replace('status_code', 'l.status_code').replace('level', 'l.level')} AS level,
+       l.status_code, {_LATENCY.replace('latency_ms', 'l.latency_ms')} AS latency_ms, {_MESSAGE} AS message,
+       l.host, l.trace_id
+FROM logs l {_FILL}
+"""

@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.quantiles import quantiles
+from logpulse.functions.quantiles import quantiles, sql_quantile
 from logpulse.functions.status import is_error
 from logpulse.functions.time import MICROS_PER_SECOND
 from logpulse.operators.metrics import error_rate
@@ -212,3 +212,54 @@ def incident_impact(
         error_rate(F.col("errors"), F.col("requests")).alias("error_rate"),
         F.col("_q")[0].alias("p95_latency_ms"),
     )
+
+
+# --- reference SQL (DuckDB), used by the tests ------------------------------
+
+
+def incident_windows_sql(source: str, hold_s: int = HOLD_SECONDS, ctes: str = "") -> str:
+    """The latch as a recursive query: each window opens at the first
+    trigger at or after the previous window's end."""
+    lead = f"{ctes}," if ctes else ""
+    return f"""
+WITH RECURSIVE {lead} t AS (
+  SELECT DISTINCT service, epoch_us(event_time) AS t FROM {source} WHERE status_code >= 500
+),
+w(service, s) AS (
+  SELECT service, min(t) FROM t GROUP BY service
+  UNION ALL
+  SELECT w.service, (SELECT min(t.t) FROM t WHERE t.service = w.service AND t.t >= w.s + {hold_s * 1_000_000})
+  FROM w WHERE w.s IS NOT NULL
+)
+SELECT service, to_timestamp(0) + to_microseconds(s) AS start,
+       to_timestamp(0) + to_microseconds(s + {hold_s * 1_000_000}) AS "end"
+FROM w WHERE s IS NOT NULL
+"""
+
+
+#: Incident windows over the logs table, 60 s hold.
+INCIDENT_WINDOWS_SQL = incident_windows_sql("logs")
+
+#: Every logs row marked when it falls in a window of its service.
+INCIDENT_TAGS_SQL = f"""
+WITH w AS ({INCIDENT_WINDOWS_SQL})
+SELECT l.*, EXISTS (
+  SELECT 1 FROM w WHERE w.service = l.service AND l.event_time >= w.start AND l.event_time < w."end"
+) AS in_incident
+FROM logs l
+"""
+
+#: Per window: requests, errors, error rate and exact p95 latency inside it.
+INCIDENT_IMPACT_SQL = f"""
+WITH w AS ({INCIDENT_WINDOWS_SQL}),
+j AS (
+  SELECT w.service, w.start, w."end", count(*) AS requests,
+         count(*) FILTER (WHERE l.status_code >= 500) AS errors,
+         list_sort(list(CAST(l.latency_ms AS DOUBLE))) AS v
+  FROM w JOIN logs l ON l.service = w.service AND l.event_time >= w.start AND l.event_time < w."end"
+  GROUP BY 1, 2, 3
+)
+SELECT service, start, "end", requests, errors, errors / CAST(requests AS DOUBLE) AS error_rate,
+       {sql_quantile('v', 'requests', 0.95)} AS p95_latency_ms
+FROM j
+"""

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions.quantiles import quantiles
+from logpulse.functions.quantiles import sql_quantile as _q
 from logpulse.functions.time import lag_ms, minute_of
+from logpulse.operators.metrics import SQL_MINUTE as _MINUTE
 
 #: The ingest target of the dashboard: lag below 2 seconds.
 TARGET_MS = 2000
@@ -80,3 +82,50 @@ def ingest_lag_1m(df: DataFrame, exact: bool = True) -> DataFrame:
         F.col("_q")[1].alias("p95_lag_ms"),
         "max_lag_ms",
     )
+
+
+# --- reference SQL (DuckDB), used by the tests ------------------------------
+
+
+_LAG = "(epoch_ms(ingested_at) - epoch_ms(event_time))"
+
+#: The newest 1000 rows with their ingest lag.
+INGESTION_LATENCY_SQL = f"""
+SELECT event_time, ingested_at, {_LAG} AS latency_ms
+FROM logs ORDER BY event_time DESC, trace_id DESC, ingested_at DESC LIMIT 1000
+"""
+
+#: Lag of the newest 1000 rows in time order.
+INGESTION_LATENCY_SERIES_SQL = f"""
+SELECT event_time AS time, latency_ms AS ingestion_latency_ms FROM ({INGESTION_LATENCY_SQL})
+ORDER BY time
+"""
+
+#: Median, p95 and worst lag of the newest 1000 rows.
+INGESTION_LATENCY_SUMMARY_SQL = f"""
+SELECT {_q('v', 'n', 0.5)} AS p50_ms, {_q('v', 'n', 0.95)} AS p95_ms, max_ms
+FROM (
+  SELECT list_sort(list(CAST(latency_ms AS DOUBLE))) AS v, count(*) AS n, max(latency_ms) AS max_ms
+  FROM ({INGESTION_LATENCY_SQL})
+)
+"""
+
+#: Per minute: rows, breaches of the 2 s target, share within it.
+INGESTION_SLO_SQL = f"""
+SELECT minute, events, breaches, (events - breaches) / CAST(events AS DOUBLE) AS within_target_rate
+FROM (
+  SELECT {_MINUTE} AS minute, count(*) AS events, count(*) FILTER (WHERE {_LAG} >= 2000) AS breaches
+  FROM logs GROUP BY 1
+)
+"""
+
+#: Per minute: median, p95 and worst lag over all rows.
+INGEST_LAG_1M_SQL = f"""
+SELECT minute, events, {_q('v', 'events', 0.5)} AS p50_lag_ms, {_q('v', 'events', 0.95)} AS p95_lag_ms,
+       max_lag_ms
+FROM (
+  SELECT {_MINUTE} AS minute, count(*) AS events, list_sort(list(CAST({_LAG} AS DOUBLE))) AS v,
+         max({_LAG}) AS max_lag_ms
+  FROM logs GROUP BY 1
+)
+"""

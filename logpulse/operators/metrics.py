@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions.quantiles import quantiles
+from logpulse.functions.quantiles import sql_quantile as _q
 from logpulse.functions.status import health_band, is_error
 from logpulse.functions.time import MICROS_PER_MINUTE, minute_of, ts_literal
 
@@ -157,3 +158,89 @@ def latency_quantiles(
 def series_by_service(series: DataFrame, value: str, services: Sequence[str]) -> DataFrame:
     """Pivot a (time, service, value) series to one column per service."""
     return series.groupBy("time").pivot("service", list(services)).agg(F.max(value)).orderBy("time")
+
+
+# --- reference SQL (DuckDB), used by the tests ------------------------------
+
+
+#: Minute bucket of event_time as TIMESTAMPTZ, without consulting a zone.
+SQL_MINUTE = "(event_time - to_microseconds(epoch_us(event_time) % 60000000))"
+
+
+def metrics_sql(source: str) -> str:
+    """Minute metrics over the relation ``source`` (exact quantiles)."""
+    return f"""
+SELECT minute, service, total_requests, error_count,
+       error_count / CAST(total_requests AS DOUBLE) AS error_rate,
+       {_q('v', 'total_requests', 0.95)} AS p95_latency_ms,
+       {_q('v', 'total_requests', 0.5)} AS p50_latency_ms
+FROM (
+  SELECT {SQL_MINUTE} AS minute, service, count(*) AS total_requests,
+         count(*) FILTER (WHERE status_code >= 500) AS error_count,
+         list_sort(list(CAST(latency_ms AS DOUBLE))) AS v
+  FROM {source} GROUP BY 1, 2
+)
+"""
+
+
+#: Per minute and service over the whole logs table.
+METRICS_1M_SQL = metrics_sql("logs")
+
+_RANGE = (
+    "event_time >= TIMESTAMPTZ '2026-12-14 23:30:00+00' AND event_time < TIMESTAMPTZ '2026-12-15 00:01:00+00'"
+)
+
+#: p95 latency per minute and service for minutes starting 23:30 to 00:00.
+P95_LATENCY_SERIES_SQL = f"""
+SELECT minute AS time, service, p95_latency_ms
+FROM ({metrics_sql(f"(SELECT * FROM logs WHERE {_RANGE})")})
+"""
+
+#: Error rate per minute and service for minutes starting 23:30 to 00:00.
+ERROR_RATE_SERIES_SQL = f"""
+SELECT {SQL_MINUTE} AS time, service,
+       count(*) FILTER (WHERE status_code >= 500) / CAST(count(*) AS DOUBLE) AS error_rate
+FROM logs WHERE {_RANGE} GROUP BY 1, 2
+"""
+
+_SINCE_5M = "event_time >= TIMESTAMPTZ '2026-12-14 23:55:00+00'"
+_SINCE_1M = "event_time >= TIMESTAMPTZ '2026-12-14 23:59:00+00'"
+_SINCE_15M = "event_time >= TIMESTAMPTZ '2026-12-14 23:45:00+00'"
+
+#: Rows in the 5 minutes up to 2026-12-15 00:00 and later.
+TOTAL_REQUESTS_5M_SQL = f"SELECT count(*) AS total FROM logs WHERE {_SINCE_5M}"
+
+#: Rows in the minute up to 2026-12-15 00:00 and later.
+EVENTS_LAST_1M_SQL = f"SELECT count(*) AS total FROM logs WHERE {_SINCE_1M}"
+
+#: One error ratio over the last 5 minutes; null on no rows.
+ERROR_RATE_5M_SQL = f"""
+SELECT count(*) FILTER (WHERE status_code >= 500) / CAST(nullif(count(*), 0) AS DOUBLE) AS error_rate
+FROM logs WHERE {_SINCE_5M}
+"""
+
+#: The 5-minute error ratio with its health band.
+ERROR_RATE_BAND_5M_SQL = f"""
+SELECT error_rate,
+       CASE WHEN error_rate IS NULL THEN NULL WHEN error_rate >= 0.05 THEN 'red'
+            WHEN error_rate >= 0.02 THEN 'orange' ELSE 'green' END AS band
+FROM ({ERROR_RATE_5M_SQL})
+"""
+
+#: Services by error count in the last 15 minutes, with mean error latency.
+TOP_ERROR_SERVICES_15M_SQL = f"""
+SELECT service, count(*) AS errors, round_even(avg(CAST(latency_ms AS DOUBLE)), 1) AS avg_latency_ms
+FROM logs WHERE status_code >= 500 AND {_SINCE_15M}
+GROUP BY service ORDER BY errors DESC, service
+"""
+
+#: Every minute-and-service error rate with its health band.
+ERROR_RATE_BANDS_SQL = f"""
+SELECT minute, service, error_rate,
+       CASE WHEN error_rate >= 0.05 THEN 'red' WHEN error_rate >= 0.02 THEN 'orange' ELSE 'green' END AS band
+FROM (
+  SELECT {SQL_MINUTE} AS minute, service,
+         count(*) FILTER (WHERE status_code >= 500) / CAST(count(*) AS DOUBLE) AS error_rate
+  FROM logs GROUP BY 1, 2
+)
+"""

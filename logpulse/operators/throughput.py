@@ -76,3 +76,41 @@ def throughput_progress(df: DataFrame, every_s: int = 5) -> DataFrame:
     end; empty buckets have no row.
     """
     return running_progress(bucket_counts(df, every_s), every_s)
+
+
+# --- reference SQL (DuckDB), used by the tests ------------------------------
+
+
+def throughput_summary_sql(source: str) -> str:
+    return f"""
+SELECT count(*) AS events,
+       (max(epoch_us(event_time)) - min(epoch_us(event_time))) / 1e6 AS elapsed_s,
+       count(*) / greatest((max(epoch_us(event_time)) - min(epoch_us(event_time))) / 1e6, 0.001) AS avg_rate
+FROM {source}
+"""
+
+
+def throughput_progress_sql(source: str, ctes: str = "") -> str:
+    lead = f"{ctes}," if ctes else ""
+    return f"""
+WITH {lead} b AS (
+  SELECT epoch_us(event_time) - epoch_us(event_time) % 5000000 AS bucket_us, count(*) AS events
+  FROM {source} GROUP BY 1
+),
+r AS (
+  SELECT bucket_us, events,
+         sum(events) OVER (ORDER BY bucket_us ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sent,
+         min(bucket_us) OVER () AS origin
+  FROM b
+)
+SELECT to_timestamp(0) + to_microseconds(bucket_us + 5000000) AS bucket_end, events,
+       CAST(sent AS BIGINT) AS sent, sent / ((bucket_us + 5000000 - origin) / 1e6) AS avg_rate
+FROM r
+"""
+
+
+#: Events, elapsed seconds and mean rate over all logs rows.
+THROUGHPUT_SUMMARY_SQL = throughput_summary_sql("logs")
+
+#: Per 5-second bucket: events, running total and running mean rate.
+THROUGHPUT_PROGRESS_SQL = throughput_progress_sql("logs")

@@ -48,3 +48,17 @@ def dashboard_panels(df: DataFrame, as_of, range_minutes: int = DASHBOARD_RANGE_
 def dashboard_refresh(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """One dashboard refresh over the stored logs in ``folder``."""
     return dashboard_panels(_logs(spark, folder), as_of)
+
+
+# --- reference SQL (DuckDB), used by the tests ------------------------------
+
+#: The six panels at 2026-12-15 00:00 as one long result.
+DASHBOARD_PANELS_SQL = f"""
+SELECT 'p95_latency' AS panel, time, service, p95_latency_ms AS value FROM ({metrics.P95_LATENCY_SERIES_SQL})
+UNION ALL SELECT 'error_rate', time, service, error_rate FROM ({metrics.ERROR_RATE_SERIES_SQL})
+UNION ALL SELECT 'total_requests', CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS VARCHAR), CAST(total AS DOUBLE) FROM ({metrics.TOTAL_REQUESTS_5M_SQL})
+UNION ALL SELECT 'overall_error_rate', NULL, NULL, error_rate FROM ({metrics.ERROR_RATE_5M_SQL})
+UNION ALL SELECT 'top_errors', NULL, service, CAST(errors AS DOUBLE) FROM ({metrics.TOP_ERROR_SERVICES_15M_SQL})
+UNION ALL SELECT 'top_errors_latency', NULL, service, avg_latency_ms FROM ({metrics.TOP_ERROR_SERVICES_15M_SQL})
+UNION ALL SELECT 'ingestion_latency', time, NULL, CAST(ingestion_latency_ms AS DOUBLE) FROM ({lag.INGESTION_LATENCY_SERIES_SQL})
+"""

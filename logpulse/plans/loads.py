@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.time import minute_of, utc_date
 from logpulse.operators import cleaning, metrics
+from logpulse.operators.metrics import METRICS_1M_SQL, metrics_sql
 from logpulse.schema import EVENT_FIELDS, LOG_COLUMNS
 from logpulse.session import checkpoint_root, configure, scratch_dir
 from logpulse.sources import catalog, maintenance, wire
 from logpulse.sources.ingest import split_direct_inserts, stamp_ingest
-from logpulse.sources.store import path_exists, read_logs, scan_logs, write_logs
+from logpulse.sources.store import RETAINED_ROWS_SQL, SQL_EVENT_DATE, path_exists, read_logs, scan_logs, write_logs
+from logpulse.sources.wire import DECODED_LINES_CTES
 from logpulse.sources.tables import read_table
 
 #: Arrival clock of the packaged one-off loads.
@@ -245,3 +247,63 @@ def jsonl_export(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{scratch_dir(spark, 'jsonl')}/export"
     write_jsonl(read_table(spark, folder, "logs"), path)
     return spark.read.text(path)
+
+
+# --- reference SQL (DuckDB), used by the tests ------------------------------
+
+_TEXT_DEFAULTS = (
+    "coalesce(service, '') AS service, coalesce(level, '') AS level, coalesce(status_code, 0) AS status_code, "
+    "coalesce(latency_ms, CAST(0.0 AS FLOAT)) AS latency_ms, coalesce(message, '') AS message, "
+    "coalesce(host, '') AS host, coalesce(trace_id, '') AS trace_id"
+)
+
+#: Every logs row with its UTC event date, as stored and read back.
+STORE_LOGS_SQL = f"SELECT *, {SQL_EVENT_DATE} AS event_date FROM logs"
+
+#: One hour of billing-service and cart-service, exact names.
+SCAN_SERVICE_RANGE_SQL = """
+SELECT * FROM logs
+WHERE event_time >= TIMESTAMPTZ '2026-12-14 23:00:00+00' AND event_time < TIMESTAMPTZ '2026-12-15 00:00:00+00'
+  AND service IN ('billing-service', 'cart-service')
+"""
+
+#: The rows left after the 30-day expiry at 2026-12-15 12:00.
+EXPIRE_LOGS_SQL = RETAINED_ROWS_SQL
+
+#: Compaction changes no row: the stored rows with their event date.
+COMPACT_DAYS_SQL = STORE_LOGS_SQL
+
+#: The minute-metrics view equals the minute metrics of the stored rows.
+REGISTER_VIEWS_SQL = METRICS_1M_SQL
+
+#: Accepted topic lines stored with the dump's arrival clock.
+INGEST_BATCH_SQL = f"""
+WITH {DECODED_LINES_CTES}
+SELECT event_time, service, level, status_code, latency_ms, message, host, trace_id,
+       TIMESTAMPTZ '2026-12-15 00:30:00+00' AS ingested_at, {SQL_EVENT_DATE} AS event_date
+FROM accepted
+"""
+
+#: Direct inserts with missing arrival stamps set to the load clock.
+DEFAULT_INGESTED_AT_SQL = """
+SELECT event_time, coalesce(ingested_at, TIMESTAMPTZ '2026-12-15 00:00:00+00') AS ingested_at,
+       service, level, status_code, latency_ms, message, host, trace_id
+FROM direct_inserts
+"""
+
+#: Direct inserts as stored: table defaults, event date, no null event time.
+BACKFILL_DIRECT_INSERTS_SQL = f"""
+SELECT event_time, coalesce(ingested_at, TIMESTAMPTZ '2026-12-15 00:00:00+00') AS ingested_at,
+       {_TEXT_DEFAULTS}, {SQL_EVENT_DATE} AS event_date
+FROM direct_inserts WHERE event_time IS NOT NULL
+"""
+
+#: Minute metrics over the logs plus every accepted topic line.
+LOGS_AND_LINES_METRICS_SQL = f"""
+WITH {DECODED_LINES_CTES}
+{metrics_sql("(SELECT event_time, service, status_code, latency_ms FROM logs UNION ALL "
+             "SELECT event_time, service, status_code, latency_ms FROM accepted)")}
+"""
+
+#: Minute metrics over the accepted topic lines alone.
+LINES_METRICS_SQL = f"WITH {DECODED_LINES_CTES} {metrics_sql('accepted')}"

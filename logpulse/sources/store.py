@@ -151,3 +151,16 @@ def retained(df: DataFrame, as_of, days: int = 30) -> DataFrame:
     if "event_date" in df.columns:
         df = df.where(F.col("event_date") >= utc_date(cut))
     return df
+
+
+# --- reference SQL (DuckDB), used by the tests ------------------------------
+
+#: UTC date of event_time, without consulting a zone.
+SQL_EVENT_DATE = "CAST(make_timestamp(epoch_us(event_time)) AS DATE)"
+
+#: Logs rows kept at 2026-12-15 12:00 under the 30-day rule.
+RETAINED_ROWS_SQL = """
+SELECT * FROM logs
+WHERE event_time - to_microseconds(epoch_us(event_time) % 1000000) + to_seconds(30 * 86400)
+      > TIMESTAMPTZ '2026-12-15 12:00:00+00'
+"""

@@ -138,3 +138,95 @@ def encode_value(df: DataFrame) -> Column:
 def encode_logs(df: DataFrame) -> DataFrame:
     """Serialise rows to the wire message; ``ingested_at`` is not written."""
     return df.select(encode_value(df).alias("value"))
+
+
+# --- reference SQL (DuckDB), used by the tests ------------------------------
+
+#: Common table expressions decoding ``log_lines`` into typed rows
+#: (``decoded``: reason null when accepted).  Epoch milliseconds are built
+#: from text without consulting any time zone.
+DECODED_LINES_CTES = r"""
+lines AS (
+  SELECT line FROM (SELECT unnest(string_split(value, chr(10))) AS line FROM log_lines)
+  WHERE NOT regexp_matches(line, '^[ \t\r\f\x0B]*$')
+),
+objects AS (
+  SELECT line,
+         CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_object
+  FROM lines
+),
+texts AS (
+  SELECT line, is_object,
+         CASE WHEN is_object THEN json_extract_string(line, '$.event_time') END AS et,
+         CASE WHEN is_object THEN json_extract_string(line, '$.service') END AS service,
+         CASE WHEN is_object THEN json_extract_string(line, '$.level') END AS level,
+         CASE WHEN is_object THEN json_extract_string(line, '$.status_code') END AS sc,
+         CASE WHEN is_object THEN json_extract_string(line, '$.latency_ms') END AS lat,
+         CASE WHEN is_object THEN json_extract_string(line, '$.message') END AS message,
+         CASE WHEN is_object THEN json_extract_string(line, '$.host') END AS host,
+         CASE WHEN is_object THEN json_extract_string(line, '$.trace_id') END AS trace_id
+  FROM objects
+),
+times AS (
+  SELECT *,
+    CASE
+      WHEN regexp_matches(et, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$')
+        THEN epoch_ms(try_strptime(substr(et, 1, 19), '%Y-%m-%d %H:%M:%S'))
+             + coalesce(TRY_CAST(nullif(rpad(substr(regexp_extract(et, '\.(\d+)', 1), 1, 3), 3, '0'), '000') AS BIGINT), 0)
+      WHEN regexp_matches(et, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$')
+        THEN epoch_ms(try_strptime(replace(substr(et, 1, 19), 'T', ' '), '%Y-%m-%d %H:%M:%S'))
+             + coalesce(TRY_CAST(nullif(rpad(substr(regexp_extract(et, '\.(\d+)', 1), 1, 3), 3, '0'), '000') AS BIGINT), 0)
+             - CASE WHEN regexp_extract(et, '(Z|[+-]\d{2}:?\d{2})$', 1) = 'Z' THEN 0
+                    ELSE (CASE WHEN regexp_extract(et, '([+-])\d{2}:?\d{2}$', 1) = '-' THEN -1 ELSE 1 END)
+                         * (TRY_CAST(regexp_extract(et, '[+-](\d{2}):?\d{2}$', 1) AS BIGINT) * 60
+                            + TRY_CAST(regexp_extract(et, '[+-]\d{2}:?(\d{2})$', 1) AS BIGINT)) * 60000
+               END
+      WHEN regexp_matches(et, '^\d{4}-\d{2}-\d{2}$')
+        THEN epoch_ms(try_strptime(et, '%Y-%m-%d'))
+      WHEN regexp_matches(et, '^\d{10}$') THEN TRY_CAST(et AS BIGINT) * 1000
+      WHEN regexp_matches(et, '^\d{13}$') THEN TRY_CAST(et AS BIGINT)
+    END AS et_ms
+  FROM texts
+),
+decoded AS (
+  SELECT line,
+    CASE
+      WHEN NOT is_object THEN 'malformed_json'
+      WHEN et_ms IS NULL THEN 'bad_event_time'
+      WHEN sc IS NOT NULL AND NOT (regexp_matches(sc, '^\d{1,5}$') AND TRY_CAST(sc AS BIGINT) <= 65535)
+        THEN 'bad_status_code'
+      WHEN lat IS NOT NULL AND NOT regexp_matches(lat, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')
+        THEN 'bad_latency'
+    END AS reason,
+    to_timestamp(0) + to_milliseconds(et_ms) AS event_time,
+    coalesce(service, '') AS service,
+    coalesce(level, '') AS level,
+    CASE WHEN regexp_matches(sc, '^\d{1,5}$') THEN TRY_CAST(sc AS INTEGER) ELSE 0 END AS status_code,
+    CASE WHEN regexp_matches(lat, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')
+         THEN TRY_CAST(lat AS FLOAT) ELSE CAST(0.0 AS FLOAT) END AS latency_ms,
+    coalesce(message, '') AS message,
+    coalesce(host, '') AS host,
+    coalesce(trace_id, '') AS trace_id
+  FROM times
+),
+accepted AS (
+  SELECT event_time, service, level, status_code, latency_ms, message, host, trace_id
+  FROM decoded WHERE reason IS NULL
+)
+"""
+
+#: Typed events of the accepted lines of ``log_lines``.
+DECODE_LOGS_SQL = f"WITH {DECODED_LINES_CTES} SELECT * FROM accepted"
+
+#: Every rejected line of ``log_lines`` with its reason.
+DECODE_REJECTS_SQL = (
+    f"WITH {DECODED_LINES_CTES} SELECT line AS value, reason FROM decoded WHERE reason IS NOT NULL"
+)
+
+#: Rejected lines per reason with their share of all non-blank lines.
+REJECT_SUMMARY_SQL = f"""
+WITH {DECODED_LINES_CTES}
+SELECT reason, count(*) AS lines,
+       count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM decoded) AS share
+FROM decoded WHERE reason IS NOT NULL GROUP BY reason
+"""
