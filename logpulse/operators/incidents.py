@@ -136,11 +136,25 @@ def incident_windows(
     bin_s: int = BIN_SECONDS,
 ) -> DataFrame:
     """One row per window: ``service``, ``start`` (opening trigger), ``end``."""
+    return windows_from_triggers(trigger_times(df, trigger), hold_s, bin_s)
+
+
+def window_openers(
+    triggers: DataFrame, hold_s: int = HOLD_SECONDS, bin_s: int = BIN_SECONDS
+) -> DataFrame:
+    """``(service, start_us)`` of every window over ``(service, t)`` triggers."""
     hold = hold_s * MICROS_PER_SECOND
-    segs = segment_starts(trigger_times(df, trigger), hold_s, bin_s)
+    segs = segment_starts(triggers, hold_s, bin_s)
     ordered = segs.repartition("service", "seg").sortWithinPartitions("service", "seg", "t")
-    openers = ordered.mapInArrow(_latch_batches(hold), _OPENERS)
-    return openers.select(
+    return ordered.mapInArrow(_latch_batches(hold), _OPENERS)
+
+
+def windows_from_triggers(
+    triggers: DataFrame, hold_s: int = HOLD_SECONDS, bin_s: int = BIN_SECONDS
+) -> DataFrame:
+    """Windows over distinct ``(service, t)`` trigger times (epoch micros)."""
+    hold = hold_s * MICROS_PER_SECOND
+    return window_openers(triggers, hold_s, bin_s).select(
         "service",
         F.timestamp_micros("start_us").alias("start"),
         F.timestamp_micros(F.col("start_us") + F.lit(hold)).alias("end"),
