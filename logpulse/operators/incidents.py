@@ -3,20 +3,27 @@
 A trigger (by default a row with status >= 500) at time t opens the window
 [t, t + hold) when no window of its service is open at t; triggers inside an
 open window neither open nor extend one.  Each window depends on the one
-before it, so the latch is sequential within a service.  It is still run in
-parallel, because a trigger that follows a gap of at least ``hold`` since the
-previous trigger of its service always opens a window: no earlier window can
-still be open.  Those triggers cut each service's timeline into independent
-segments.
-
-1. Distinct ``(service, trigger time)`` pairs (repeats change nothing).
-2. Segment starts, found with window functions partitioned by
-   ``(service, hour)``; the previous trigger of an hour's first row comes
-   from a per-hour summary (one row per service and hour).
-3. One ``mapInArrow`` pass over triggers hash-partitioned by segment and
-   sorted by time: it streams Arrow batches, jumps from each opener to the
-   first trigger at or after its end with a binary search, and keeps only
-   the current segment's end time as state.
+before it, so the latch is sequential within a service.  It still runs in
+parallel, over fixed chunks of one service's time line (an hour by
+default), so a service that errors all the time is split like any other:
+
+1. Distinct ``(service, t)`` trigger times (repeats change nothing), keyed
+   by chunk ``(service, floor(t / chunk))``.
+2. Per chunk, in parallel: where the latch enters a chunk depends only on
+   the end ``E`` of the last window opened before it, and ``E`` is less
+   than the chunk start plus one hold.  So the first opener in the chunk is
+   one of a few candidates: the triggers of the chunk's first hold, or the
+   first trigger after it.  All candidates' chains are followed at once with
+   vectorised binary searches (at most chunk / hold + 1 steps), giving each
+   candidate's last opener in the chunk.  Runs of candidates with the same
+   last opener are kept as one row.
+3. Per service, in time order: a streamed fold over those rows carries
+   ``E`` from chunk to chunk.  It reads about hold / chunk of the triggers
+   (1/60 by default) and keeps one number of state.
+4. Per chunk, in parallel: the chain from the first trigger at or after the
+   chunk's ``E`` gives the chunk's windows.
+
+Chunks 1, 2 and 4 group the same shuffle of the triggers.
 """
 
 from __future__ import annotations
@@ -26,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions.quantiles import quantiles, sql_quantile
@@ -36,10 +43,12 @@ from logpulse.operators.metrics import error_rate
 from logpulse.schema import LOG_COLUMNS
 
 HOLD_SECONDS = 60
-#: Width of the bins that bound each window-function partition.
+#: Length of the chunks the latch runs over in parallel.
 BIN_SECONDS = 3600
 
 _OPENERS = "service string, start_us bigint"
+_EXITS = "service string, chunk bigint, c_hi bigint, last bigint"
+_ENTRIES = "service string, chunk bigint, entry_end bigint"
 
 
 def trigger_times(df: DataFrame, trigger: Column | None = None) -> DataFrame:
@@ -52,79 +61,133 @@ def trigger_times(df: DataFrame, trigger: Column | None = None) -> DataFrame:
     )
 
 
-def segment_starts(
-    triggers: DataFrame, hold_s: int = HOLD_SECONDS, bin_s: int = BIN_SECONDS
-) -> DataFrame:
-    """Each trigger with ``seg``: the time of the segment-opening trigger."""
-    hold = hold_s * MICROS_PER_SECOND
-    binned = triggers.withColumn("_bin", F.floor(F.col("t") / F.lit(bin_s * MICROS_PER_SECOND)))
-    in_bin = Window.partitionBy("service", "_bin").orderBy("t")
-    with_prev = binned.withColumn("_prev", F.lag("t").over(in_bin))
-
-    per_bin = binned.groupBy("service", "_bin").agg(F.max("t").alias("_bin_last"))
-    by_bin = Window.partitionBy("service").orderBy("_bin")
-    before = per_bin.select(
-        "service", "_bin", F.lag("_bin_last").over(by_bin).alias("_prev_bin_last")
-    )
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bin_last"))
-    sync = with_prev.join(before, ["service", "_bin"]).withColumn(
-        "_sync", prev.isNull() | (F.col("t") - prev >= F.lit(hold))
-    )
-    sync_t = F.when(F.col("_sync"), F.col("t"))
-    running = in_bin.rowsBetween(Window.unboundedPreceding, 0)
-    with_in_bin = sync.withColumn("_seg_in", F.max(sync_t).over(running))
+def _chunk_of(t: Column, chunk: int) -> Column:
+    return F.floor(t / F.lit(chunk)).cast("long")
 
-    bin_sync = sync.groupBy("service", "_bin").agg(F.max(sync_t).alias("_bin_sync"))
-    carry = bin_sync.select(
-        "service",
-        "_bin",
-        F.max("_bin_sync").over(by_bin.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
-    return with_in_bin.join(carry, ["service", "_bin"]).select(
-        "service", "t", F.coalesce(F.col("_seg_in"), F.col("_carry")).alias("seg")
-    )
 
+def _chunk_exits(hold: int, chunk: int):
+    """Per chunk: (last candidate of a run, last opener) for each run.
 
-def _latch_batches(hold: int):
-    """The latch over Arrow batches sorted by (service, seg, t)."""
+    Helpers the tasks run are defined inside the factories, so they travel
+    with the function to Python workers.
+    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = None
-        active_until = None
+    def run(key, table):
+        t = np.sort(table.column("t").to_numpy())
+        n = len(t)
+        zone_end = key[1].as_py() * chunk + hold
+        # Candidates: triggers before zone_end, and the first one at or after it.
+        cand = np.arange(min(int(np.searchsorted(t, zone_end, side="left")) + 1, n))
+        pos = cand.copy()
+        live = np.arange(len(pos))
+        while live.size:
+            nxt = np.searchsorted(t, t[pos[live]] + hold, side="left")
+            more = nxt < n
+            live = live[more]
+            pos[live] = nxt[more]
+        last = t[pos]
+        run_end = np.ones(len(cand), dtype=bool)
+        run_end[:-1] = last[:-1] != last[1:]
+        m = int(run_end.sum())
+        return pa.table(
+            {
+                "service": pa.array([key[0].as_py()] * m, pa.string()),
+                "chunk": pa.array(np.full(m, key[1].as_py()), pa.int64()),
+                "c_hi": pa.array(t[cand][run_end], pa.int64()),
+                "last": pa.array(last[run_end], pa.int64()),
+            }
+        )
+
+    return run
+
+
+def _entry_fold(hold: int):
+    """Per service, chunks in order: the end ``E`` of the last window before each chunk."""
+    before_all = np.iinfo(np.int64).min
+
+    def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str], values: list[str]):
+        """Contiguous runs of equal ``keys`` in sorted batches, with their values.
+
+        A run that spans batches is joined; only one run is held at a time.
+        """
+        held_key = None
+        held: list[dict[str, np.ndarray]] = []
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
-            service = batch.column("service")
-            seg = batch.column("seg")
-            t = batch.column("t").to_numpy(zero_copy_only=False)
             change = np.zeros(n, dtype=bool)
             if n > 1:
-                svc_change = pc.fill_null(pc.not_equal(service.slice(1), service.slice(0, n - 1)), True)
-                seg_change = pc.fill_null(pc.not_equal(seg.slice(1), seg.slice(0, n - 1)), True)
-                change[1:] = np.asarray(pc.or_(svc_change, seg_change).to_numpy(zero_copy_only=False))
-            first_key = (service[0].as_py(), seg[0].as_py())
-            change[0] = first_key != key
-            starts = np.flatnonzero(change).tolist()
-            bounds = starts + [n] if starts and starts[0] == 0 else [0] + starts + [n]
-            out_rows: list[int] = []
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                if change[lo]:
-                    active_until = None
-                i = lo
-                if active_until is not None:
-                    i = lo + int(np.searchsorted(t[lo:hi], active_until, side="left"))
-                while i < hi:
-                    out_rows.append(i)
-                    active_until = int(t[i]) + hold
-                    i = i + 1 + int(np.searchsorted(t[i + 1 : hi], active_until, side="left"))
-            key = (service[n - 1].as_py(), seg[n - 1].as_py())
-            if out_rows:
-                idx = pa.array(out_rows, type=pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [service.take(idx), pa.array(t[out_rows], type=pa.int64())],
-                    names=["service", "start_us"],
-                )
+                diff = None
+                for k in keys:
+                    col = batch.column(k)
+                    d = pc.fill_null(pc.not_equal(col.slice(1), col.slice(0, n - 1)), True)
+                    diff = d if diff is None else pc.or_(diff, d)
+                change[1:] = np.asarray(diff.to_numpy(zero_copy_only=False))
+            starts = [0] + np.flatnonzero(change).tolist()
+            cols = {v: batch.column(v).to_numpy(zero_copy_only=False) for v in values}
+            for lo, hi in zip(starts, starts[1:] + [n]):
+                key = tuple(batch.column(k)[lo].as_py() for k in keys)
+                piece = {v: cols[v][lo:hi] for v in values}
+                if held and key == held_key:
+                    held.append(piece)
+                    continue
+                if held:
+                    yield held_key, {v: np.concatenate([h[v] for h in held]) for v in values}
+                held_key, held = key, [piece]
+        if held:
+            yield held_key, {v: np.concatenate([h[v] for h in held]) for v in values}
+
+    def entry_batch(service: list[str], chunk: list[int], end: list[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(service, pa.string()), pa.array(chunk, pa.int64()), pa.array(end, pa.int64())],
+            names=["service", "chunk", "entry_end"],
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        service = None
+        end = before_all
+        out_service: list[str] = []
+        out_chunk: list[int] = []
+        out_end: list[int] = []
+        for (svc, chunk), cols in key_runs(batches, ["service", "chunk"], ["c_hi", "last"]):
+            if svc != service:
+                service, end = svc, before_all
+            i = int(np.searchsorted(cols["c_hi"], end, side="left"))
+            if i == len(cols["c_hi"]):
+                continue
+            out_service.append(svc)
+            out_chunk.append(chunk)
+            out_end.append(end)
+            end = int(cols["last"][i]) + hold
+            if len(out_chunk) >= 65536:
+                yield entry_batch(out_service, out_chunk, out_end)
+                out_service, out_chunk, out_end = [], [], []
+        if out_chunk:
+            yield entry_batch(out_service, out_chunk, out_end)
+
+    return run
+
+
+def _chunk_openers(hold: int):
+    """Per chunk: the windows opened from the first trigger at or after ``E``."""
+
+    def run(key, triggers, entry):
+        if entry.num_rows == 0 or triggers.num_rows == 0:
+            return pa.table({"service": pa.array([], pa.string()), "start_us": pa.array([], pa.int64())})
+        t = np.sort(triggers.column("t").to_numpy())
+        n = len(t)
+        i = int(np.searchsorted(t, entry.column("entry_end")[0].as_py(), side="left"))
+        opened: list[int] = []
+        while i < n:
+            opened.append(i)
+            i = int(np.searchsorted(t, t[i] + hold, side="left"))
+        return pa.table(
+            {
+                "service": pa.array([key[0].as_py()] * len(opened), pa.string()),
+                "start_us": pa.array(t[opened], pa.int64()),
+            }
+        )
 
     return run
 
@@ -142,11 +205,21 @@ def incident_windows(
 def window_openers(
     triggers: DataFrame, hold_s: int = HOLD_SECONDS, bin_s: int = BIN_SECONDS
 ) -> DataFrame:
-    """``(service, start_us)`` of every window over ``(service, t)`` triggers."""
+    """``(service, start_us)`` of every window over ``(service, t)`` triggers.
+
+    ``bin_s`` is the chunk length in seconds.
+    """
     hold = hold_s * MICROS_PER_SECOND
-    segs = segment_starts(triggers, hold_s, bin_s)
-    ordered = segs.repartition("service", "seg").sortWithinPartitions("service", "seg", "t")
-    return ordered.mapInArrow(_latch_batches(hold), _OPENERS)
+    chunk = bin_s * MICROS_PER_SECOND
+    keyed = triggers.select("service", _chunk_of(F.col("t"), chunk).alias("chunk"), "t")
+    by_chunk = keyed.groupBy("service", "chunk")
+    exits = by_chunk.applyInArrow(_chunk_exits(hold, chunk), _EXITS)
+    entries = (
+        exits.repartition("service")
+        .sortWithinPartitions("service", "chunk", "c_hi")
+        .mapInArrow(_entry_fold(hold), _ENTRIES)
+    )
+    return by_chunk.cogroup(entries.groupBy("service", "chunk")).applyInArrow(_chunk_openers(hold), _OPENERS)
 
 
 def windows_from_triggers(
