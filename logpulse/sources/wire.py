@@ -93,14 +93,25 @@ def decode(raw: DataFrame, value: str = "value") -> DataFrame:
     return decode_lines(split_lines(raw, value, keep))
 
 
+def _rows_where(decoded: DataFrame, cond: Column, *cols: Column) -> DataFrame:
+    """``cols`` of the rows where ``cond`` holds.
+
+    Written as the explode of a zero- or one-element array instead of a
+    filter: a filter would be pushed below the decoding projection with the
+    JSON parse copied into it, parsing every line twice.
+    """
+    picked = F.when(cond, F.array(F.struct(*cols)))
+    return decoded.select(F.explode(picked).alias("_row")).select("_row.*")
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The 8 typed event fields of accepted lines."""
-    return decoded.where(F.col("reason").isNull()).select(*EVENT_FIELDS)
+    return _rows_where(decoded, F.col("reason").isNull(), *[F.col(c) for c in EVENT_FIELDS])
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """``(value, reason)`` for every rejected line, the line as it stands."""
-    return decoded.where(F.col("reason").isNotNull()).select(F.col("line").alias("value"), "reason")
+    return _rows_where(decoded, F.col("reason").isNotNull(), F.col("line").alias("value"), F.col("reason"))
 
 
 def decode_logs(raw: DataFrame, value: str = "value") -> DataFrame:
