@@ -160,6 +160,37 @@ def series_by_service(series: DataFrame, value: str, services: Sequence[str]) ->
     return series.groupBy("time").pivot("service", list(services)).agg(F.max(value)).orderBy("time")
 
 
+def active_services(catalog: DataFrame) -> list[str]:
+    """Names of the catalogue's services that are not retired, sorted.
+
+    The catalogue is a small dimension table (one row per service); the
+    names become column labels, so they are read to the driver.
+    """
+    rows = catalog.where(F.col("retired_on").isNull()).select("service").distinct().collect()
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def error_rate_by_team(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per minute, owning team and tier: requests, errors and error rate.
+
+    Rows are counted per minute and service first, so the join to the
+    catalogue runs over one row per minute and service instead of one per
+    event, and a hot service is combined before any shuffle.  Services the
+    catalogue does not list keep null team and tier; no row is dropped.
+    """
+    counts = df.groupBy(minute_of(F.col("event_time")).alias("minute"), F.col("service")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(is_error()).alias("_e"),
+    )
+    owners = catalog.select("service", "team", "tier")
+    joined = counts.join(owners, "service", "left")
+    agg = joined.groupBy("minute", "team", "tier").agg(
+        F.sum("_n").alias("total_requests"),
+        F.sum("_e").alias("error_count"),
+    )
+    return agg.withColumn("error_rate", error_rate(F.col("error_count"), F.col("total_requests")))
+
+
 # --- reference SQL (DuckDB), used by the tests ------------------------------
 
 
@@ -244,3 +275,16 @@ FROM (
   FROM logs GROUP BY 1, 2
 )
 """
+
+
+#: Per minute, team and tier: summed counts of the services each owns.
+ERROR_RATE_BY_TEAM_SQL = f"""
+WITH c AS (
+  SELECT {SQL_MINUTE} AS minute, service, count(*) AS n, count(*) FILTER (WHERE status_code >= 500) AS e
+  FROM logs GROUP BY 1, 2
+)
+SELECT c.minute, k.team, k.tier, CAST(sum(c.n) AS BIGINT) AS total_requests,
+       CAST(sum(c.e) AS BIGINT) AS error_count, sum(c.e) / CAST(sum(c.n) AS DOUBLE) AS error_rate
+FROM c LEFT JOIN service_catalog k ON c.service = k.service
+GROUP BY 1, 2, 3
+"""

@@ -55,6 +55,18 @@ def error_rate_panel(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF
     return metrics.error_rate_series(_logs(spark, folder), start, as_of)
 
 
+def p95_latency_by_service(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The p95 latency panel as a table: one row per minute, one column per
+    active catalogued service (null where a service has no rows that minute)."""
+    services = metrics.active_services(read_table(spark, folder, "service_catalog"))
+    return metrics.series_by_service(p95_latency_panel(spark, folder, as_of), "p95_latency_ms", services)
+
+
+def team_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute, owning team and tier: requests, errors and error rate."""
+    return metrics.error_rate_by_team(_logs(spark, folder), read_table(spark, folder, "service_catalog"))
+
+
 def requests_last_5m(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Rows with event time in the 5 minutes up to ``as_of`` (and later)."""
     return metrics.total_requests(_logs(spark, folder), 5, as_of)

@@ -24,6 +24,7 @@ BATCH_JOBS = [
     (reports.error_band_last_5m, metrics.ERROR_RATE_BAND_5M_SQL),
     (reports.top_error_services_last_15m, metrics.TOP_ERROR_SERVICES_15M_SQL),
     (reports.minute_error_bands, metrics.ERROR_RATE_BANDS_SQL),
+    (reports.team_error_rates, metrics.ERROR_RATE_BY_TEAM_SQL),
     (dashboard.dashboard_refresh, dashboard.DASHBOARD_PANELS_SQL),
     (reports.newest_ingest_lag, lag.INGESTION_LATENCY_SQL),
     (reports.newest_ingest_lag_panel, lag.INGESTION_LATENCY_SERIES_SQL),
