@@ -23,7 +23,8 @@ default), so a service that errors all the time is split like any other:
 4. Per chunk, in parallel: the chain from the first trigger at or after the
    chunk's ``E`` gives the chunk's windows.
 
-Chunks 1, 2 and 4 group the same shuffle of the triggers.
+Steps 2 and 4 read the same shuffle of the triggers, sorted by chunk and
+time, and stream many chunks through one ``mapInArrow`` call per task.
 """
 
 from __future__ import annotations
@@ -65,51 +66,14 @@ def _chunk_of(t: Column, chunk: int) -> Column:
     return F.floor(t / F.lit(chunk)).cast("long")
 
 
-def _chunk_exits(hold: int, chunk: int):
-    """Per chunk: (last candidate of a run, last opener) for each run.
+def _key_runs_reader():
+    """A reader of contiguous runs of equal keys in sorted Arrow batches.
 
-    Helpers the tasks run are defined inside the factories, so they travel
-    with the function to Python workers.
+    The reader is built inside each task factory, so it travels with the
+    task function to Python workers.
     """
 
-    def run(key, table):
-        t = np.sort(table.column("t").to_numpy())
-        n = len(t)
-        zone_end = key[1].as_py() * chunk + hold
-        # Candidates: triggers before zone_end, and the first one at or after it.
-        cand = np.arange(min(int(np.searchsorted(t, zone_end, side="left")) + 1, n))
-        pos = cand.copy()
-        live = np.arange(len(pos))
-        while live.size:
-            nxt = np.searchsorted(t, t[pos[live]] + hold, side="left")
-            more = nxt < n
-            live = live[more]
-            pos[live] = nxt[more]
-        last = t[pos]
-        run_end = np.ones(len(cand), dtype=bool)
-        run_end[:-1] = last[:-1] != last[1:]
-        m = int(run_end.sum())
-        return pa.table(
-            {
-                "service": pa.array([key[0].as_py()] * m, pa.string()),
-                "chunk": pa.array(np.full(m, key[1].as_py()), pa.int64()),
-                "c_hi": pa.array(t[cand][run_end], pa.int64()),
-                "last": pa.array(last[run_end], pa.int64()),
-            }
-        )
-
-    return run
-
-
-def _entry_fold(hold: int):
-    """Per service, chunks in order: the end ``E`` of the last window before each chunk."""
-    before_all = np.iinfo(np.int64).min
-
     def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str], values: list[str]):
-        """Contiguous runs of equal ``keys`` in sorted batches, with their values.
-
-        A run that spans batches is joined; only one run is held at a time.
-        """
         held_key = None
         held: list[dict[str, np.ndarray]] = []
         for batch in batches:
@@ -138,56 +102,118 @@ def _entry_fold(hold: int):
         if held:
             yield held_key, {v: np.concatenate([h[v] for h in held]) for v in values}
 
-    def entry_batch(service: list[str], chunk: list[int], end: list[int]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(service, pa.string()), pa.array(chunk, pa.int64()), pa.array(end, pa.int64())],
-            names=["service", "chunk", "entry_end"],
-        )
+    return key_runs
+
+
+def _batch_writer(names: list[str], types: list[pa.DataType], every: int = 65536):
+    """Collects output rows and hands them back as record batches."""
+
+    class Writer:
+        def __init__(self):
+            self.parts: list[list] = [[] for _ in names]
+            self.rows = 0
+
+        def add(self, *columns) -> None:
+            for part, col in zip(self.parts, columns):
+                part.append(np.asarray(col))
+            self.rows += len(columns[0])
+
+        def full(self) -> bool:
+            return self.rows >= every
+
+        def flush(self) -> Iterator[pa.RecordBatch]:
+            if self.rows:
+                arrays = [pa.array(np.concatenate(part), type) for part, type in zip(self.parts, types)]
+                yield pa.RecordBatch.from_arrays(arrays, names=names)
+            self.parts = [[] for _ in names]
+            self.rows = 0
+
+    return Writer
+
+
+def _chunk_exits(hold: int, chunk: int):
+    """Per chunk: (last candidate of a run, last opener) for each run.
+
+    Input: triggers sorted by (service, chunk, t), many chunks per task.
+    """
+    key_runs = _key_runs_reader()
+    writer = _batch_writer(["service", "chunk", "c_hi", "last"], [pa.string(), pa.int64(), pa.int64(), pa.int64()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = writer()
+        for (service, c), cols in key_runs(batches, ["service", "chunk"], ["t"]):
+            t = cols["t"]
+            n = len(t)
+            zone_end = c * chunk + hold
+            # Candidates: triggers before zone_end, and the first one at or after it.
+            cand = np.arange(min(int(np.searchsorted(t, zone_end, side="left")) + 1, n))
+            pos = cand.copy()
+            live = np.arange(len(pos))
+            while live.size:
+                nxt = np.searchsorted(t, t[pos[live]] + hold, side="left")
+                more = nxt < n
+                live = live[more]
+                pos[live] = nxt[more]
+            last = t[pos]
+            run_end = np.ones(len(cand), dtype=bool)
+            run_end[:-1] = last[:-1] != last[1:]
+            m = int(run_end.sum())
+            out.add(np.array([service] * m, dtype=object), np.full(m, c), t[cand][run_end], last[run_end])
+            if out.full():
+                yield from out.flush()
+        yield from out.flush()
+
+    return run
+
+
+def _entry_fold(hold: int):
+    """Per service, chunks in order: the end ``E`` of the last window before each chunk."""
+    before_all = np.iinfo(np.int64).min
+    key_runs = _key_runs_reader()
+    writer = _batch_writer(["service", "chunk", "entry_end"], [pa.string(), pa.int64(), pa.int64()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = writer()
         service = None
         end = before_all
-        out_service: list[str] = []
-        out_chunk: list[int] = []
-        out_end: list[int] = []
-        for (svc, chunk), cols in key_runs(batches, ["service", "chunk"], ["c_hi", "last"]):
+        for (svc, c), cols in key_runs(batches, ["service", "chunk"], ["c_hi", "last"]):
             if svc != service:
                 service, end = svc, before_all
             i = int(np.searchsorted(cols["c_hi"], end, side="left"))
             if i == len(cols["c_hi"]):
                 continue
-            out_service.append(svc)
-            out_chunk.append(chunk)
-            out_end.append(end)
+            out.add(np.array([svc], dtype=object), [c], [end])
             end = int(cols["last"][i]) + hold
-            if len(out_chunk) >= 65536:
-                yield entry_batch(out_service, out_chunk, out_end)
-                out_service, out_chunk, out_end = [], [], []
-        if out_chunk:
-            yield entry_batch(out_service, out_chunk, out_end)
+            if out.full():
+                yield from out.flush()
+        yield from out.flush()
 
     return run
 
 
 def _chunk_openers(hold: int):
-    """Per chunk: the windows opened from the first trigger at or after ``E``."""
-
-    def run(key, triggers, entry):
-        if entry.num_rows == 0 or triggers.num_rows == 0:
-            return pa.table({"service": pa.array([], pa.string()), "start_us": pa.array([], pa.int64())})
-        t = np.sort(triggers.column("t").to_numpy())
-        n = len(t)
-        i = int(np.searchsorted(t, entry.column("entry_end")[0].as_py(), side="left"))
-        opened: list[int] = []
-        while i < n:
-            opened.append(i)
-            i = int(np.searchsorted(t, t[i] + hold, side="left"))
-        return pa.table(
-            {
-                "service": pa.array([key[0].as_py()] * len(opened), pa.string()),
-                "start_us": pa.array(t[opened], pa.int64()),
-            }
-        )
+    """Per chunk: the windows opened from the first trigger at or after ``E``.
+
+    Input: triggers with their chunk's ``entry_end``, sorted by (service, chunk, t).
+    """
+    key_runs = _key_runs_reader()
+    writer = _batch_writer(["service", "start_us"], [pa.string(), pa.int64()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = writer()
+        for (service, _), cols in key_runs(batches, ["service", "chunk"], ["t", "entry_end"]):
+            t = cols["t"]
+            n = len(t)
+            i = int(np.searchsorted(t, cols["entry_end"][0], side="left"))
+            opened: list[int] = []
+            while i < n:
+                opened.append(i)
+                i = int(np.searchsorted(t, t[i] + hold, side="left"))
+            if opened:
+                out.add(np.array([service] * len(opened), dtype=object), t[opened])
+            if out.full():
+                yield from out.flush()
+        yield from out.flush()
 
     return run
 
@@ -211,15 +237,23 @@ def window_openers(
     """
     hold = hold_s * MICROS_PER_SECOND
     chunk = bin_s * MICROS_PER_SECOND
-    keyed = triggers.select("service", _chunk_of(F.col("t"), chunk).alias("chunk"), "t")
-    by_chunk = keyed.groupBy("service", "chunk")
-    exits = by_chunk.applyInArrow(_chunk_exits(hold, chunk), _EXITS)
+    # A trigger without a service belongs to no service's latch.  Filtering
+    # here, before the shared shuffle, also means the join below infers no
+    # extra not-null filter for one side only, so both sides reuse one
+    # shuffle of the triggers, and a sort-merge join keeps its partitioning.
+    keyed = triggers.select("service", _chunk_of(F.col("t"), chunk).alias("chunk"), "t").where(
+        F.col("service").isNotNull() & F.col("chunk").isNotNull()
+    )
+    chunks = keyed.repartition("service", "chunk").sortWithinPartitions("service", "chunk", "t")
+    exits = chunks.mapInArrow(_chunk_exits(hold, chunk), _EXITS)
     entries = (
         exits.repartition("service")
         .sortWithinPartitions("service", "chunk", "c_hi")
         .mapInArrow(_entry_fold(hold), _ENTRIES)
     )
-    return by_chunk.cogroup(entries.groupBy("service", "chunk")).applyInArrow(_chunk_openers(hold), _OPENERS)
+    # Chunks without an entry open no window; the inner join drops them.
+    entered = chunks.join(entries, ["service", "chunk"]).sortWithinPartitions("service", "chunk", "t")
+    return entered.mapInArrow(_chunk_openers(hold), _OPENERS)
 
 
 def windows_from_triggers(
