@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.quantiles import quantiles, sql_quantile
 from logpulse.functions.status import is_error
-from logpulse.functions.time import MICROS_PER_SECOND
+from logpulse.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND
 from logpulse.operators.metrics import error_rate
 from logpulse.schema import LOG_COLUMNS
 
@@ -335,6 +335,21 @@ def incident_impact(
     )
 
 
+def incident_overlap(windows: DataFrame) -> DataFrame:
+    """Per minute: how many services have an incident window overlapping it.
+
+    Each window is expanded to the minutes it touches (one or two for a 60 s
+    hold), so the count is one aggregation over a few rows per window.
+    Minutes without any window have no row.
+    """
+    first = F.floor(F.unix_micros("start") / F.lit(MICROS_PER_MINUTE))
+    last = F.floor((F.unix_micros("end") - F.lit(1)) / F.lit(MICROS_PER_MINUTE))
+    touched = windows.select("service", F.explode(F.sequence(first, last)).alias("_m"))
+    return touched.groupBy("_m").agg(F.count_distinct("service").alias("services")).select(
+        F.timestamp_micros(F.col("_m") * F.lit(MICROS_PER_MINUTE)).alias("minute"), "services"
+    )
+
+
 # --- reference SQL (DuckDB), used by the tests ------------------------------
 
 
@@ -384,3 +399,14 @@ SELECT service, start, "end", requests, errors, errors / CAST(requests AS DOUBLE
        {sql_quantile('v', 'requests', 0.95)} AS p95_latency_ms
 FROM j
 """
+
+#: Per minute: services with an incident window overlapping the minute.
+INCIDENT_OVERLAP_SQL = f"""
+WITH w AS ({INCIDENT_WINDOWS_SQL}),
+m AS (
+  SELECT service, unnest(generate_series(epoch_us(start) // 60000000, (epoch_us("end") - 1) // 60000000)) AS mi
+  FROM w
+)
+SELECT to_timestamp(0) + to_microseconds(mi * 60000000) AS minute, count(DISTINCT service) AS services
+FROM m GROUP BY mi
+"""

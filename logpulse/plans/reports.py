@@ -184,6 +184,11 @@ def incident_marked_rows(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.tag_incidents(_logs(spark, folder))
 
 
+def services_in_incident(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute: how many services are inside an incident window."""
+    return incidents.incident_overlap(incidents.incident_windows(_logs(spark, folder)))
+
+
 def incident_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Per incident window: requests, errors, error rate and p95 latency."""
     return incidents.incident_impact(_logs(spark, folder))

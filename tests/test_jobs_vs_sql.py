@@ -44,6 +44,7 @@ BATCH_JOBS = [
     (reports.incident_spans, incidents.INCIDENT_WINDOWS_SQL),
     (reports.incident_marked_rows, incidents.INCIDENT_TAGS_SQL),
     (reports.incident_effects, incidents.INCIDENT_IMPACT_SQL),
+    (reports.services_in_incident, incidents.INCIDENT_OVERLAP_SQL),
     (reports.raw_decoded, wire.DECODE_LOGS_SQL),
     (reports.raw_rejected, wire.DECODE_REJECTS_SQL),
     (reports.raw_reject_summary, wire.REJECT_SUMMARY_SQL),
