@@ -5,26 +5,24 @@ A trigger (by default a row with status >= 500) at time t opens the window
 open window neither open nor extend one.  Each window depends on the one
 before it, so the latch is sequential within a service.  It still runs in
 parallel, over fixed chunks of one service's time line (an hour by
-default), so a service that errors all the time is split like any other:
-
-1. Distinct ``(service, t)`` trigger times (repeats change nothing), keyed
-   by chunk ``(service, floor(t / chunk))``.
-2. Per chunk, in parallel: where the latch enters a chunk depends only on
-   the end ``E`` of the last window opened before it, and ``E`` is less
-   than the chunk start plus one hold.  So the first opener in the chunk is
-   one of a few candidates: the triggers of the chunk's first hold, or the
-   first trigger after it.  All candidates' chains are followed at once with
-   vectorised binary searches (at most chunk / hold + 1 steps), giving each
-   candidate's last opener in the chunk.  Runs of candidates with the same
-   last opener are kept as one row.
-3. Per service, in time order: a streamed fold over those rows carries
-   ``E`` from chunk to chunk.  It reads about hold / chunk of the triggers
-   (1/60 by default) and keeps one number of state.
-4. Per chunk, in parallel: the chain from the first trigger at or after the
-   chunk's ``E`` gives the chunk's windows.
-
-Steps 2 and 4 read the same shuffle of the triggers, sorted by chunk and
-time, and stream many chunks through one ``mapInArrow`` call per task.
+default) gathered into groups (four chunks), so a service that errors all
+the time is split like any other:
+
+1. Distinct ``(service, t)`` trigger times (repeats change nothing), shuffled
+   once by ``(service, group)`` and sorted by chunk and time.
+2. Per group, in parallel, one chunk in memory at a time: where the latch
+   enters a chunk depends only on the end ``E`` of the last window before
+   it, and ``E`` is less than the chunk start plus one hold.  So the first
+   opener is one of a few candidates: the triggers of the chunk's first
+   hold, or the first trigger after it.  All candidates' chains are followed
+   at once with vectorised binary searches, and the chunks' steps are
+   composed into one step per group, with one entry per candidate run of
+   the group's first chunk.
+3. Per service, in time order: a streamed fold over those entries carries
+   ``E`` from group to group.  It reads about one hold of triggers per
+   group and keeps one number of state.
+4. Per group, in parallel, over the same shuffle as step 2: the chain from
+   the first trigger at or after the group's ``E`` gives its windows.
 """
 
 from __future__ import annotations
@@ -48,8 +46,13 @@ HOLD_SECONDS = 60
 BIN_SECONDS = 3600
 
 _OPENERS = "service string, start_us bigint"
-_EXITS = "service string, chunk bigint, c_hi bigint, last bigint"
-_ENTRIES = "service string, chunk bigint, entry_end bigint"
+_STEPS = "service string, grp bigint, c_hi bigint, e_out bigint"
+_GROUP_ENTRIES = "service string, grp bigint, group_entry bigint"
+#: Chunks per group.  A group is walked by one task and the per-service fold
+#: reads about one hold of triggers per group, so with G seconds per group over
+#: a span T the longest path is about G + (T / G) * hold: for 30 days and a
+#: 60 s hold that is smallest near 4 hours.
+CHUNKS_PER_GROUP = 4
 
 
 def trigger_times(df: DataFrame, trigger: Column | None = None) -> DataFrame:
@@ -131,59 +134,94 @@ def _batch_writer(names: list[str], types: list[pa.DataType], every: int = 65536
     return Writer
 
 
-def _chunk_exits(hold: int, chunk: int):
-    """Per chunk: (last candidate of a run, last opener) for each run.
+def _chunk_step_reader(hold: int, chunk: int):
+    """The step function of one chunk, from its sorted trigger times.
 
-    Input: triggers sorted by (service, chunk, t), many chunks per task.
+    Returns ``(c_hi, last)``: for an entry end ``E``, the first ``c_hi >= E``
+    gives the chunk's last opener ``last``; ``E`` past every ``c_hi`` opens
+    nothing.  Where the latch enters a chunk depends only on ``E``, which is
+    less than the chunk start plus one hold, so the first opener is one of a
+    few candidates: the triggers of the chunk's first hold, or the first
+    trigger after it.  All candidates' chains are followed at once with
+    vectorised binary searches (at most chunk / hold + 1 steps), and runs of
+    candidates with the same last opener are kept as one entry.
     """
+
+    def chunk_step(t: np.ndarray, chunk_id: int) -> tuple[np.ndarray, np.ndarray]:
+        n = len(t)
+        zone_end = chunk_id * chunk + hold
+        cand = np.arange(min(int(np.searchsorted(t, zone_end, side="left")) + 1, n))
+        pos = cand.copy()
+        live = np.arange(len(pos))
+        while live.size:
+            nxt = np.searchsorted(t, t[pos[live]] + hold, side="left")
+            more = nxt < n
+            live = live[more]
+            pos[live] = nxt[more]
+        last = t[pos]
+        run_end = np.ones(len(cand), dtype=bool)
+        run_end[:-1] = last[:-1] != last[1:]
+        return t[cand][run_end], last[run_end]
+
+    return chunk_step
+
+
+def _group_steps(hold: int, chunk: int):
+    """Per (service, group of chunks): the group's chunks composed into one step.
+
+    Input: triggers sorted by (service, grp, chunk, t); one chunk is held at
+    a time.  Output rows ``(service, grp, c_hi, e_out)``: for an entry end
+    ``E``, the first row with ``c_hi >= E`` gives the end after the group.
+    The last row, with the largest ``c_hi``, stands for an ``E`` past every
+    candidate of the first chunk: no window opens there, and as chunks are
+    at least one hold long, the next chunk is entered at its first trigger.
+    """
+    before_all = np.iinfo(np.int64).min
+    past_all = np.iinfo(np.int64).max
     key_runs = _key_runs_reader()
-    writer = _batch_writer(["service", "chunk", "c_hi", "last"], [pa.string(), pa.int64(), pa.int64(), pa.int64()])
+    chunk_step = _chunk_step_reader(hold, chunk)
+    writer = _batch_writer(["service", "grp", "c_hi", "e_out"], [pa.string(), pa.int64(), pa.int64(), pa.int64()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = writer()
-        for (service, c), cols in key_runs(batches, ["service", "chunk"], ["t"]):
-            t = cols["t"]
-            n = len(t)
-            zone_end = c * chunk + hold
-            # Candidates: triggers before zone_end, and the first one at or after it.
-            cand = np.arange(min(int(np.searchsorted(t, zone_end, side="left")) + 1, n))
-            pos = cand.copy()
-            live = np.arange(len(pos))
-            while live.size:
-                nxt = np.searchsorted(t, t[pos[live]] + hold, side="left")
-                more = nxt < n
-                live = live[more]
-                pos[live] = nxt[more]
-            last = t[pos]
-            run_end = np.ones(len(cand), dtype=bool)
-            run_end[:-1] = last[:-1] != last[1:]
-            m = int(run_end.sum())
-            out.add(np.array([service] * m, dtype=object), np.full(m, c), t[cand][run_end], last[run_end])
+        group = None
+        keys = end = None
+        for (svc, g, c), cols in key_runs(batches, ["service", "grp", "chunk"], ["t"]):
+            c_hi, last = chunk_step(cols["t"], c)
+            if (svc, g) != group:
+                if group is not None:
+                    out.add(np.array([group[0]] * len(keys), dtype=object), np.full(len(keys), group[1]), keys, end)
+                group = (svc, g)
+                keys = np.r_[c_hi, past_all]
+                end = np.r_[last + hold, before_all]
+            else:
+                i = np.searchsorted(c_hi, end, side="left")
+                opens = i < len(c_hi)
+                end = np.where(opens, last[np.minimum(i, len(c_hi) - 1)] + hold, end)
             if out.full():
                 yield from out.flush()
+        if group is not None:
+            out.add(np.array([group[0]] * len(keys), dtype=object), np.full(len(keys), group[1]), keys, end)
         yield from out.flush()
 
     return run
 
 
-def _entry_fold(hold: int):
-    """Per service, chunks in order: the end ``E`` of the last window before each chunk."""
+def _group_entries(hold: int):
+    """Per service, groups in order: the end ``E`` of the last window before each group."""
     before_all = np.iinfo(np.int64).min
     key_runs = _key_runs_reader()
-    writer = _batch_writer(["service", "chunk", "entry_end"], [pa.string(), pa.int64(), pa.int64()])
+    writer = _batch_writer(["service", "grp", "group_entry"], [pa.string(), pa.int64(), pa.int64()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = writer()
         service = None
         end = before_all
-        for (svc, c), cols in key_runs(batches, ["service", "chunk"], ["c_hi", "last"]):
+        for (svc, g), cols in key_runs(batches, ["service", "grp"], ["c_hi", "e_out"]):
             if svc != service:
                 service, end = svc, before_all
-            i = int(np.searchsorted(cols["c_hi"], end, side="left"))
-            if i == len(cols["c_hi"]):
-                continue
-            out.add(np.array([svc], dtype=object), [c], [end])
-            end = int(cols["last"][i]) + hold
+            out.add(np.array([svc], dtype=object), [g], [end])
+            end = int(cols["e_out"][int(np.searchsorted(cols["c_hi"], end, side="left"))])
             if out.full():
                 yield from out.flush()
         yield from out.flush()
@@ -191,26 +229,33 @@ def _entry_fold(hold: int):
     return run
 
 
-def _chunk_openers(hold: int):
-    """Per chunk: the windows opened from the first trigger at or after ``E``.
+def _group_openers(hold: int):
+    """Per group, from its entry end: the windows, one chunk held at a time.
 
-    Input: triggers with their chunk's ``entry_end``, sorted by (service, chunk, t).
+    Input: triggers with their group's ``group_entry``, sorted by
+    (service, grp, chunk, t).
     """
     key_runs = _key_runs_reader()
     writer = _batch_writer(["service", "start_us"], [pa.string(), pa.int64()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = writer()
-        for (service, _), cols in key_runs(batches, ["service", "chunk"], ["t", "entry_end"]):
+        group = None
+        end = 0
+        for (svc, g, _), cols in key_runs(batches, ["service", "grp", "chunk"], ["t", "group_entry"]):
+            if (svc, g) != group:
+                group = (svc, g)
+                end = int(cols["group_entry"][0])
             t = cols["t"]
             n = len(t)
-            i = int(np.searchsorted(t, cols["entry_end"][0], side="left"))
+            i = int(np.searchsorted(t, end, side="left"))
             opened: list[int] = []
             while i < n:
                 opened.append(i)
-                i = int(np.searchsorted(t, t[i] + hold, side="left"))
+                end = int(t[i]) + hold
+                i = int(np.searchsorted(t, end, side="left"))
             if opened:
-                out.add(np.array([service] * len(opened), dtype=object), t[opened])
+                out.add(np.array([svc] * len(opened), dtype=object), t[opened])
             if out.full():
                 yield from out.flush()
         yield from out.flush()
@@ -233,27 +278,30 @@ def window_openers(
 ) -> DataFrame:
     """``(service, start_us)`` of every window over ``(service, t)`` triggers.
 
-    ``bin_s`` is the chunk length in seconds.
+    ``bin_s`` is the chunk length in seconds (at least the hold).
     """
     hold = hold_s * MICROS_PER_SECOND
-    chunk = bin_s * MICROS_PER_SECOND
+    chunk = max(bin_s, hold_s) * MICROS_PER_SECOND
+    chunk_id = _chunk_of(F.col("t"), chunk)
     # A trigger without a service belongs to no service's latch.  Filtering
     # here, before the shared shuffle, also means the join below infers no
     # extra not-null filter for one side only, so both sides reuse one
     # shuffle of the triggers, and a sort-merge join keeps its partitioning.
-    keyed = triggers.select("service", _chunk_of(F.col("t"), chunk).alias("chunk"), "t").where(
-        F.col("service").isNotNull() & F.col("chunk").isNotNull()
-    )
-    chunks = keyed.repartition("service", "chunk").sortWithinPartitions("service", "chunk", "t")
-    exits = chunks.mapInArrow(_chunk_exits(hold, chunk), _EXITS)
+    keyed = triggers.select(
+        "service",
+        F.floor(chunk_id / F.lit(CHUNKS_PER_GROUP)).cast("long").alias("grp"),
+        chunk_id.alias("chunk"),
+        "t",
+    ).where(F.col("service").isNotNull() & F.col("grp").isNotNull())
+    by_group = keyed.repartition("service", "grp").sortWithinPartitions("service", "grp", "chunk", "t")
+    steps = by_group.mapInArrow(_group_steps(hold, chunk), _STEPS)
     entries = (
-        exits.repartition("service")
-        .sortWithinPartitions("service", "chunk", "c_hi")
-        .mapInArrow(_entry_fold(hold), _ENTRIES)
+        steps.repartition("service")
+        .sortWithinPartitions("service", "grp", "c_hi")
+        .mapInArrow(_group_entries(hold), _GROUP_ENTRIES)
     )
-    # Chunks without an entry open no window; the inner join drops them.
-    entered = chunks.join(entries, ["service", "chunk"]).sortWithinPartitions("service", "chunk", "t")
-    return entered.mapInArrow(_chunk_openers(hold), _OPENERS)
+    entered = by_group.join(entries, ["service", "grp"]).sortWithinPartitions("service", "grp", "chunk", "t")
+    return entered.mapInArrow(_group_openers(hold), _OPENERS)
 
 
 def windows_from_triggers(

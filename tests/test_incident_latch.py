@@ -37,12 +37,16 @@ def cases() -> list[tuple[str, list[tuple[str, int]]]]:
         bursts += [("b", start + rng.randrange(0, 90)) for _ in range(40)]
     repeats = [("r", t) for t in (0, 0, 10, 10, 59, 60, 60, 61, 119, 120, 500)]
     exact_edges = [("e", 100 * i) for i in range(30)] + [("e", 100 * i + 99) for i in range(30)]
+    # A window opened just before a group boundary (1,440 s is one for 60 s
+    # and 180 s chunks) covers every trigger of the group's first chunk.
+    group_edge = [("g", t) for t in (1430, 1445, 1450, 1500, 1555, 2870, 2885, 2890, 2950, 4300, 4330)]
     return [
         ("sparse", sparse),
         ("dense", dense),
         ("bursts", bursts),
         ("repeats", repeats),
         ("edges", exact_edges),
+        ("group_edge", group_edge),
     ]
 
 
