@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logpulse.llm.near import near_duplicates
 from logpulse.llm.repeats import remove_repeats
 from logpulse.sources.tables import read_table
 
@@ -13,3 +14,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words stand in passages of 20 words seen earlier, and a digest of the rest."""
     left = remove_repeats(read_table(spark, folder, "documents"), window=20)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of near-copies (five-word shingles, 85 % overlap) and whether it stays."""
+    return near_duplicates(read_table(spark, folder, "documents"), size=5, percent=85)

@@ -1,0 +1,33 @@
+"""Connected components of a link table, without ever holding the links in one place."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logpulse.session import checkpoint_root
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node reachable, for every node of ``links`` (``a``, ``b``).
+
+    Alternates two steps until nothing changes: every node passes its smallest
+    neighbour on to its larger neighbours, then to its smaller ones.  The number
+    of steps grows with the logarithm of the longest chain.  Nodes without a
+    link to another node do not appear.
+    """
+    checkpoint_root(links.sparkSession)
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        passed = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = passed.groupBy("a").agg(F.min("b").alias("m"))
+        links = passed.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l")).select("l.*").where("a <> b").distinct().checkpoint()
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return ends.union(links.select("b", "b").distinct())
