@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logpulse.llm.bpe import decode_tokens, encode_texts, read_vocabulary
+from logpulse.llm.contamination import benchmark_leaks
 from logpulse.llm.near import near_duplicates
+from logpulse.llm.quality import THRESHOLD, fit_quality, quality_score
 from logpulse.llm.repeats import remove_repeats
+from logpulse.llm.secrets import KINDS, find_secrets
 from logpulse.sources.tables import read_table
 
 
@@ -19,3 +25,54 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of near-copies (five-word shingles, 85 % overlap) and whether it stays."""
     return near_duplicates(read_table(spark, folder, "documents"), size=5, percent=85)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts of labelled secrets, access key ids and hex strings, and all reported spans."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+
+    def shown(spans):
+        kind = F.array(*[F.lit(k) for k in KINDS])
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind[s.rank], s.start, s.end)), ",")
+
+    def number(rank: int):
+        return F.size(F.filter("spans", lambda s: s.rank == rank)).cast("long")
+
+    return found.select(
+        "doc_id",
+        number(0).alias("n_assign"),
+        number(1).alias("n_access"),
+        number(2).alias("n_hex"),
+        F.sha2(shown(F.filter("spans", lambda s: s.rank < 3)), 256).alias("base_sha256"),
+        shown(F.col("spans")).alias("spans"),
+    )
+
+
+def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document, its number of tokens, and digests of the token ids and of the text decoded from them.
+
+    ``vocabulary`` is the path of a byte-level vocabulary file, by default
+    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    file = read_vocabulary(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    coded = encode_texts(read_table(spark, folder, "documents"), file)
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode_tokens("token_ids", file), 256).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, a quality score learned from four fifths of the labels; the rest is held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = fit_quality(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark question, also with other numbers, names or units."""
+    return benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.llm.links import components
+from logpulse.llm.rows import sent_if_small, text_key
 from logpulse.llm.shingles import band_keys, shingle_sets
 from logpulse.llm.words import mix
 from logpulse.session import checkpoint_root
@@ -45,6 +46,7 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             ends = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"].slice(sets.first, len(n)),
+                "text_key": batch["text_key"].slice(sets.first, len(n)),
                 "n_shingles": n,
                 "set_a": _digest(sets.hashes, sets.bounds, 1),
                 "set_b": _digest(sets.hashes, sets.bounds, 2),
@@ -116,7 +118,8 @@ def near_duplicates(
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` (distinct
     ``size``-word shingles, A-Z lower-cased), ``component_id`` (the smallest id
-    reachable by links, itself included) and ``kept`` (it is that document).  A
+    reachable by links, itself included), ``kept`` (it is that document) and
+    ``text_key`` (a hash of id and text).  A
     text with fewer words counts as one shingle.  A null, empty or blank text
     links with nothing, and so does a row without an id, whose component is
     null and which is kept.  Rows that repeat an id are grouped by their texts.
@@ -126,8 +129,8 @@ def near_duplicates(
     probability below one in ten million.
     """
     checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = texts.mapInArrow(lambda b: _sign(b, size), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_key(doc_id, text).alias("text_key"), F.col(text).alias("text"))
+    signed = texts.mapInArrow(lambda b: _sign(b, size), "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
 
     linkable = signed.where("doc_id is not null and n_shingles > 0")
     sets = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
@@ -156,5 +159,15 @@ def near_duplicates(
     labelled = signed.drop("bands").join(first, ["set_a", "set_b"], "left").join(found, F.col("first_id") == F.col("node"), "left")
     component = F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id"))).otherwise(F.col("doc_id"))
     return labelled.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"), "text_key"
     )
+
+
+def without_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group of near-duplicates, unchanged; of a repeated row, one copy."""
+    found = near_duplicates(docs, size, percent, doc_id=doc_id, text=text)
+    marked = found.groupBy("text_key").agg(F.min("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1").checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), text_key(doc_id, text).alias("text_key"))
+    single = rows.join(sent_if_small(marked), "text_key", "left_anti")
+    repeated = rows.join(sent_if_small(marked.where("kept")), "text_key", "left_semi").dropDuplicates(["text_key"])
+    return single.union(repeated).select(*[F.col("row")[c].alias(c) for c in docs.columns])

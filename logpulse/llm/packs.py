@@ -39,10 +39,3 @@ def unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray
     if not rows:
         return np.zeros(0, dtype), np.zeros(0, np.int64)
     return np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-
-
-def member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Which of ``values`` occur in the ascending array ``ordered``."""
-    if len(ordered) == 0:
-        return np.zeros(len(values), dtype=bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.packs import group_count, member, pack, unpack
-from logpulse.llm.words import whole_windows, window_hashes, word_runs
+from logpulse.llm.packs import group_count, pack, unpack
+from logpulse.llm.words import member, whole_windows, window_hashes, word_runs
 
 #: Stands for a missing document id, which counts as the earliest.
 _NO_ID = np.iinfo(np.int64).min

@@ -40,6 +40,7 @@ class Run:
     ``first`` is the position of the first text in the column; text ``i`` of
     the run owns the words ``bounds[i]:bounds[i + 1]``.  ``starts`` and
     ``ends`` are byte positions in ``data``, and ``hashes`` has one hash per word.
+    ``raw`` is ``data`` before lower-casing.
     """
 
     first: int
@@ -48,6 +49,7 @@ class Run:
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
+    raw: np.ndarray
 
     @property
     def texts(self) -> int:
@@ -88,6 +90,7 @@ def word_runs(column: pa.Array, in_word: np.ndarray = NOT_SPACE, lower: bool = F
 
 
 def _run(first: int, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, lower: bool) -> Run:
+    raw = data
     if lower:
         data = LOWER[data]
     inside = in_word[data]
@@ -102,7 +105,7 @@ def _run(first: int, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
     ends = np.flatnonzero(ends) + 1
     bounds = np.searchsorted(starts, offsets)
     if len(starts) == 0:
-        return Run(first, data, bounds, starts, ends, np.zeros(0, np.uint64))
+        return Run(first, data, bounds, starts, ends, np.zeros(0, np.uint64), raw)
     lengths = ends - starts
     spans = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, spans)
@@ -110,7 +113,7 @@ def _run(first: int, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
     codes *= _powers(_BASE, int(spans.max()))[place]
     codes[~inside[starts[0] :]] = 0
     hashes = mix(np.add.reduceat(codes, starts - starts[0]) + lengths.astype(np.uint64))
-    return Run(first, data, bounds, starts, ends, hashes)
+    return Run(first, data, bounds, starts, ends, hashes, raw)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -139,3 +142,10 @@ def whole_windows(bounds: np.ndarray, size: int) -> np.ndarray:
         crossing = bounds[1:-1] - i
         inside[crossing[(crossing >= 0) & (crossing < n)]] = False
     return np.flatnonzero(inside)
+
+
+def member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which of ``values`` occur in the ascending array ``ordered``."""
+    if len(ordered) == 0:
+        return np.zeros(len(values), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from logpulse.llm.links import components
-from logpulse.llm.near import near_duplicates
+from logpulse.llm.near import near_duplicates, without_copies
 from tests.llm.corpus import frame, odd_texts, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -60,3 +60,11 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(10, 60)] + [(3, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 100 for i in range(100, 161)} | {i: 5 for i in [5, *range(10, 60)]}
+
+
+def test_filter_keeps_one_of_each_group(spark):
+    text = " ".join(f"p{i}" for i in range(60))
+    docs = frame(spark, [text, text + " end", text, "other", None, None, "other"], [4, 2, 4, 8, 9, None, 8]).withColumnRenamed("lang", "text_key")
+    kept = without_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (2, text + " end"), (8, "other"), (9, "")]
