@@ -13,6 +13,8 @@ stands between white space and other text, nor before an apostrophe.
 from __future__ import annotations
 
 import json
+import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,11 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from logpulse.llm.rows import prepare
+
 #: Bytes of text cut and encoded at a time.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 #: Fragments a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+
+#: Fragments handed to the tokenizer at a time; it returns a large object for each.
+BATCH = 5_000
 
 _SPACES = [0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)]
 
@@ -81,7 +88,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.start, self.ids = [0], []
+        self.start, self.ids = array("q", [0]), array("i")
 
     def encode(self, column: pa.Array) -> pa.Array:
         """Token ids per text, none for a null or empty one."""
@@ -97,7 +104,7 @@ class Encoder:
         edges = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
         known = self._encoded(pieces.dictionary.to_pylist())
-        start, ids = np.array(self.start), np.array(self.ids, dtype=np.int32)
+        start, ids = np.array(self.start), np.array(self.ids)
         piece = known[pieces.indices.to_numpy()]
         many = (start[1:] - start[:-1])[piece]
         done = np.append(0, np.cumsum(many))
@@ -109,10 +116,12 @@ class Encoder:
         if len(self.place) > REMEMBERED:
             self.forget()
         new = [f for f in fragments if f not in self.place]
-        for f, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.place[f] = len(self.start) - 1
-            self.ids += found.ids
-            self.start.append(len(self.ids))
+        for at in range(0, len(new), BATCH):
+            some = new[at : at + BATCH]
+            for f, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.place[f] = len(self.start) - 1
+                self.ids.extend(found.ids)
+                self.start.append(len(self.ids))
         return np.array([self.place[f] for f in fragments])
 
 
@@ -133,6 +142,7 @@ def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
 
 def read_vocabulary(spark: SparkSession, path: str) -> Broadcast[str]:
     """The vocabulary file at ``path``, sent once to every executor."""
+    prepare(spark)
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 
@@ -146,10 +156,12 @@ def encode_texts(docs: DataFrame, vocabulary: Broadcast[str], doc_id: str = "doc
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         encoder = _encoder(vocabulary.value)
         for batch in batches:
             for part in _slices(batch, "text"):
                 yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": encoder.encode(part["text"])})
+        encoder.forget()  # the worker process stays for other tasks
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(encode, "doc_id long, token_ids array<int>")
 

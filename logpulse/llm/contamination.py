@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.rows import sent_if_small
+from logpulse.llm.rows import prepare, sent_if_small
 from logpulse.llm.words import ALPHANUMERIC, member, mix, whole_windows, word_runs
-from logpulse.session import checkpoint_root
 
 #: Words in a window, and how many of them must be plain words and not slots.
 WINDOW = 10
@@ -142,7 +141,7 @@ def benchmark_leaks(
     Null texts and null ids match nothing; rows that repeat an id count as one
     document.  Other columns are not read.
     """
-    checkpoint_root(docs.sparkSession)
+    prepare(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text")).where("id is not null and text is not null")
     known = items.mapInArrow(lambda b: _emit(b, None, window, None), _ROWS).groupBy("id", "size", "window", "slots").agg(F.collect_set("exact").alias("known")).checkpoint()
     sizes = sorted(r[0] for r in known.select("size").distinct().collect())  # one to `window`

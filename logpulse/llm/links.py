@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.session import checkpoint_root
+from logpulse.llm.rows import prepare
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     of steps grows with the logarithm of the longest chain.  Nodes without a
     link to another node do not appear.
     """
-    checkpoint_root(links.sparkSession)
+    prepare(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.llm.links import components
-from logpulse.llm.rows import sent_if_small, text_key
+from logpulse.llm.rows import prepare, sent_if_small, text_key
 from logpulse.llm.shingles import band_keys, shingle_sets
 from logpulse.llm.words import mix
-from logpulse.session import checkpoint_root
 
 #: Shingles that one task compares at a time.  Larger candidate groups are dealt out in blocks.
 GROUP_SHINGLES = 4 << 20
@@ -128,7 +127,7 @@ def near_duplicates(
     Two documents at the threshold miss each other in all 32 bands with a
     probability below one in ten million.
     """
-    checkpoint_root(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_key(doc_id, text).alias("text_key"), F.col(text).alias("text"))
     signed = texts.mapInArrow(lambda b: _sign(b, size), "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
 

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.rows import sent_if_small, text_key
-from logpulse.session import checkpoint_root
+from logpulse.llm.rows import prepare, sent_if_small, text_key
 
 #: Characters between two parts that still belong together.
 SCOPE = 200
@@ -79,7 +78,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, doc_id: str = "doc_id", te
     nearby, keys an identity, and account names a secret.  A null or empty text
     has no spans.  Ids may be null or repeat.  Other columns are not read.
     """
-    checkpoint_root(docs.sparkSession)
+    prepare(docs.sparkSession)
     parts = F.arrow_udf(lambda column: pa.array([find_parts(t) for t in column.to_pylist()], _ARROW_PARTS), _PARTS)
     found = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_key(doc_id, text).alias("text_key"), parts(text).alias("parts")).checkpoint()
     single = found.where(F.exists("parts", lambda p: p.rank >= 3)).select(F.col("text_key").alias("key"), "parts").distinct()
