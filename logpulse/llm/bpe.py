@@ -147,8 +147,30 @@ def read_vocabulary(spark: SparkSession, path: str) -> Broadcast[str]:
         return spark.sparkContext.broadcast(file.read())
 
 
+@lru_cache(maxsize=2)
+def _pieces(file: str) -> tuple[np.ndarray, np.ndarray]:
+    tokens = token_bytes(json.loads(file))
+    return np.frombuffer(b"".join(tokens), np.uint8), np.append(0, np.cumsum([len(t) for t in tokens]))
+
+
+def decode(column: pa.Array, file: str) -> pa.Array:
+    """The text that each list of token ids stands for; null for null."""
+    data, start = _pieces(file)
+    texts = []
+    for ids in column:
+        if not ids.is_valid:
+            texts.append(None)
+            continue
+        ids = ids.values.to_numpy()
+        many = start[ids + 1] - start[ids]
+        done = np.append(0, np.cumsum(many))
+        places = np.arange(done[-1]) + np.repeat(start[ids] - done[:-1], many)
+        texts.append(data[places].tobytes().decode("utf-8", "replace"))
+    return pa.array(texts, pa.string())
+
+
 def encode_texts(docs: DataFrame, vocabulary: Broadcast[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``token_ids`` for every row of ``docs``.
+    """``doc_id``, ``token_ids`` and ``decoded``, the text made of those ids, for every row of ``docs``.
 
     The ids are those that the ``tokenizers`` library gives with the same file
     and without special tokens added.  A null text counts as empty and has no
@@ -160,33 +182,14 @@ def encode_texts(docs: DataFrame, vocabulary: Broadcast[str], doc_id: str = "doc
         encoder = _encoder(vocabulary.value)
         for batch in batches:
             for part in _slices(batch, "text"):
-                yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": encoder.encode(part["text"])})
+                ids = encoder.encode(part["text"])
+                yield pa.record_batch({"doc_id": part["doc_id"], "token_ids": ids, "decoded": decode(ids, vocabulary.value)})
         encoder.forget()  # the worker process stays for other tasks
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(encode, "doc_id long, token_ids array<int>")
-
-
-@lru_cache(maxsize=2)
-def _pieces(file: str) -> tuple[np.ndarray, np.ndarray]:
-    tokens = token_bytes(json.loads(file))
-    return np.frombuffer(b"".join(tokens), np.uint8), np.append(0, np.cumsum([len(t) for t in tokens]))
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, token_ids array<int>, decoded string")
 
 
 def decode_tokens(token_ids: str | Column, vocabulary: Broadcast[str]) -> Column:
-    """The text that an array of token ids stands for; null for null."""
-
-    def decode(column: pa.Array) -> pa.Array:
-        data, start = _pieces(vocabulary.value)
-        texts = []
-        for ids in column:
-            if not ids.is_valid:
-                texts.append(None)
-                continue
-            ids = ids.values.to_numpy()
-            many = start[ids + 1] - start[ids]
-            done = np.append(0, np.cumsum(many))
-            places = np.arange(done[-1]) + np.repeat(start[ids] - done[:-1], many)
-            texts.append(data[places].tobytes().decode("utf-8", "replace"))
-        return pa.array(texts, pa.string())
-
-    return F.arrow_udf(decode, "string")(token_ids)
+    """The text that a stored array of token ids stands for; null for null."""
+    return F.arrow_udf(lambda column: decode(column, vocabulary.value), "string")(token_ids)

@@ -7,12 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm.bpe import decode_tokens, encode_texts, read_vocabulary
+from logpulse.llm.bpe import encode_texts, read_vocabulary
 from logpulse.llm.contamination import benchmark_leaks
+from logpulse.llm.licenses import license_marks
 from logpulse.llm.near import near_duplicates
+from logpulse.llm.private import pseudonymise
 from logpulse.llm.quality import THRESHOLD, fit_quality, quality_score
 from logpulse.llm.repeats import remove_repeats
 from logpulse.llm.secrets import KINDS, find_secrets
+from logpulse.llm.shards import shard_documents
+from logpulse.llm.vectors import near_vectors
 from logpulse.sources.tables import read_table
 
 
@@ -60,7 +64,7 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_tokens("token_ids", file), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -76,3 +80,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark question, also with other numbers, names or units."""
     return benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, where license phrases stand and which licenses its text names or quotes."""
+    return license_marks(read_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in eight shards of nearly equal bytes."""
+    placed = shard_documents(read_table(spark, folder, "documents"), shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def private_numbers(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
+    """Documents with cards, phones, addresses and dates replaced by pseudonyms; pass a ``key`` of your own and keep it secret."""
+    docs = pseudonymise(read_table(spark, folder, "documents"), key)
+    return docs.select("doc_id", "n_replaced", "text")
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, how many of its label have a cosine of 0.93 or more with it, and their group."""
+    return near_vectors(read_table(spark, folder, "embeddings"), least=0.93)
