@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm.bpe import decode_tokens, encode_texts, read_vocabulary
+from logpulse.llm.bpe import encode_texts, read_vocabulary
 from logpulse.llm.contamination import without_leaks
 from logpulse.llm.near import without_copies
 from logpulse.llm.quality import THRESHOLD, fit_quality, quality_score
@@ -45,7 +45,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and the text decoded from them."""
     vocabulary = read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     coded = encode_texts(docs, vocabulary)
-    return coded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", decode_tokens("token_ids", vocabulary).alias("text"))
+    return coded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").alias("text"))
 
 
 STAGES = [
