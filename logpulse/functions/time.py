@@ -68,12 +68,12 @@ def truncate_to_millis(ts: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(ts))
 
 
-# Accepted event_time text forms.
-_SPACE_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
-_ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
-_DATE_FORM = r"^\d{4}-\d{2}-\d{2}$"
-_EPOCH_SECONDS = r"^\d{10}$"
-_EPOCH_MILLIS = r"^\d{13}$"
+# Accepted event_time text forms.  `\z` is the very end; `$` would let a final newline pass.
+_SPACE_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
+_ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})\z"
+_DATE_FORM = r"^\d{4}-\d{2}-\d{2}\z"
+_EPOCH_SECONDS = r"^\d{10}\z"
+_EPOCH_MILLIS = r"^\d{13}\z"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -107,8 +107,8 @@ def parse_event_time(text: Column) -> Column:
         F.when(text.rlike(_SPACE_FORM), with_fraction(space_base))
         .when(text.rlike(_ISO_FORM), with_fraction(iso_base))
         .when(text.rlike(_DATE_FORM), date_base)
-        .when(text.rlike(_EPOCH_SECONDS), F.timestamp_seconds(text.cast("bigint")))
-        .when(text.rlike(_EPOCH_MILLIS), F.timestamp_millis(text.cast("bigint")))
+        .when(text.rlike(_EPOCH_SECONDS), F.timestamp_seconds(text.try_cast("bigint")))
+        .when(text.rlike(_EPOCH_MILLIS), F.timestamp_millis(text.try_cast("bigint")))
     )
 
 

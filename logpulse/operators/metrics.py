@@ -17,6 +17,7 @@ from logpulse.functions.quantiles import quantiles
 from logpulse.functions.quantiles import sql_quantile as _q
 from logpulse.functions.status import health_band, is_error
 from logpulse.functions.time import MICROS_PER_MINUTE, minute_of, ts_literal
+from logpulse.sources.store import in_range
 
 METRIC_COLUMNS = [
     "minute",
@@ -70,13 +71,13 @@ def minute_range(df: DataFrame, start, end) -> DataFrame:
         F.unix_micros(start_c) + F.pmod(-F.unix_micros(start_c), F.lit(MICROS_PER_MINUTE))
     )
     stop = F.timestamp_micros(F.unix_micros(minute_of(end_c)) + F.lit(MICROS_PER_MINUTE))
-    return df.where((F.col("event_time") >= first) & (F.col("event_time") < stop))
+    return in_range(df, first, stop)
 
 
 def trailing(df: DataFrame, minutes: int, as_of) -> DataFrame:
     """Rows with ``event_time >= as_of - minutes``: inclusive, no upper bound."""
     since = F.timestamp_micros(F.unix_micros(ts_literal(as_of)) - F.lit(minutes * MICROS_PER_MINUTE))
-    return df.where(F.col("event_time") >= since)
+    return in_range(df, since)
 
 
 def p95_latency_series(df: DataFrame, start, end) -> DataFrame:

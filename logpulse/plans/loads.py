@@ -48,11 +48,14 @@ def load_messages(
 
     Both writes replace their own ``batch_id`` partitions, so running the
     same load again leaves one copy.  The decoded lines are persisted so
-    the messages are parsed once for both outputs.
+    the messages are parsed once for both outputs.  Messages that carry
+    ``arrived_at`` are stamped with it instead of ``as_of``.
     """
     decoded = wire.decode(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_logs(stamp_ingest(wire.accepted(decoded), as_of), root, batch_id)
+        stamped = [c for c in ("arrived_at",) if c in raw.columns]
+        events = wire.accepted(decoded, stamped)
+        write_logs(stamp_ingest(events, F.col("arrived_at") if stamped else as_of), root, batch_id)
         write_quarantine(wire.rejected(decoded), quarantine, batch_id)
     finally:
         decoded.unpersist()
@@ -194,8 +197,9 @@ def compacted_store(spark: SparkSession, folder: str) -> DataFrame:
 def registered_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Register the store in SQL and read the minute-metrics view."""
     root = _stored(spark, folder, "views")
-    catalog.register_views(spark, root, "logs_db", replace=True)
-    return spark.table("logs_db.logs_metrics_1m")
+    database = catalog.free_database(spark, root)
+    catalog.register_views(spark, root, database)
+    return spark.table(f"{database}.logs_metrics_1m")
 
 
 def message_dump_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.operators import audits, cleaning, incidents, lag, metrics, throughput
+from logpulse.operators import audits, cleaning, incidents, lag, metrics, throughput, traces
 from logpulse.session import configure
 from logpulse.sources import wire
 from logpulse.sources.store import retained
@@ -229,3 +229,29 @@ def direct_inserts_stamped(spark: SparkSession, folder: str) -> DataFrame:
 def retained_view(spark: SparkSession, folder: str, as_of: str = "2026-12-15 12:00:00") -> DataFrame:
     """Rows a reader may see under the 30-day rule at ``as_of``."""
     return retained(_logs(spark, folder), as_of, 30)
+
+
+def failed_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """Per failed request trace: where the failure began, services involved and duration."""
+    return traces.trace_failures(_logs(spark, folder))
+
+
+def service_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which services handle the same requests, and how often they fail together."""
+    return traces.service_map(_logs(spark, folder))
+
+
+def slow_service_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every minute and service with its p95 latency against the hour before."""
+    return traces.slow_minutes(_logs(spark, folder))
+
+
+def service_silences(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """When active catalogued services sent no logs for over a minute."""
+    return traces.silent_spells(_logs(spark, folder), read_table(spark, folder, "service_catalog"), as_of)
+
+
+def incident_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per incident window, the few hosts that carry most of its errors."""
+    logs = _logs(spark, folder)
+    return traces.burst_hosts(logs, incidents.incident_windows(logs))

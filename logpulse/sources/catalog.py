@@ -2,17 +2,24 @@
 
 After :func:`register_views` users can run, for example::
 
-    SELECT * FROM logs_db.logs_metrics_1m WHERE minute >= now() - INTERVAL 30 MINUTES
+    SELECT * FROM logs_db.logs_metrics_1m_by_day
+    WHERE event_date >= current_date() - 1 AND minute >= now() - INTERVAL 30 MINUTES
     SELECT percentile(latency_ms, 0.5), max(latency_ms) FROM logs_db.ingestion_latency
 
 The views are plain SQL over the table, so Catalyst inlines them and pushes
-filters and column pruning into the scan like any query.
+column pruning into the scan.  A filter on ``minute`` alone reads every day;
+``logs_metrics_1m_by_day`` has the same rows with their ``event_date``, and a
+filter on that reads only the days asked for.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from logpulse.sources.commits import Commits
+
 LOGS_TABLE_DDL = """
 CREATE TABLE IF NOT EXISTS {db}.logs (
   event_time TIMESTAMP,
@@ -33,18 +40,19 @@ LOCATION '{location}'
 
 #: Per minute and service: requests, errors, error rate, p95 and p50 latency.
 METRICS_1M_VIEW = """
-CREATE VIEW IF NOT EXISTS {db}.logs_metrics_1m AS
-SELECT minute, service, total_requests, error_count,
+CREATE VIEW IF NOT EXISTS {db}.{name} AS
+SELECT {day}minute, service, total_requests, error_count,
        try_divide(CAST(error_count AS DOUBLE), CAST(total_requests AS DOUBLE)) AS error_rate,
        q[0] AS p95_latency_ms, q[1] AS p50_latency_ms
 FROM (
-  SELECT timestamp_micros(unix_micros(event_time) - pmod(unix_micros(event_time), 60000000)) AS minute,
+  SELECT event_date,
+         timestamp_micros(unix_micros(event_time) - pmod(unix_micros(event_time), 60000000)) AS minute,
          service,
          count(1) AS total_requests,
          count_if(status_code >= 500) AS error_count,
          percentile(CAST(latency_ms AS DOUBLE), array(0.95, 0.5)) AS q
   FROM {db}.logs
-  GROUP BY 1, 2
+  GROUP BY 1, 2, 3
 )
 """
 
@@ -75,33 +83,40 @@ def _same_location(a: str, b: str) -> bool:
     return norm(a) == norm(b)
 
 
-def register_views(
-    spark: SparkSession, location: str, database: str = "logs_db", replace: bool = False
-) -> None:
+def free_database(spark: SparkSession, location: str, database: str = "logs_db") -> str:
+    """``database``, or a name made from ``location`` if its logs table lies elsewhere."""
+    current = _location_of(spark, f"{database}.logs")
+    if current is None or _same_location(current, location):
+        return database
+    return f"{database}_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+
+
+def register_views(spark: SparkSession, location: str, database: str = "logs_db") -> None:
     """Create the database, table and views if absent, and pick up partitions.
 
     Registering again changes nothing except adding partitions written since.
-    A table of the same name over another location is an error unless
-    ``replace`` is set, in which case the table and views are recreated.
+    A table of the same name over another location is an error; nothing is dropped.
     """
     table = f"{database}.logs"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     current = _location_of(spark, table)
     if current is not None and not _same_location(current, location):
-        if not replace:
-            raise ValueError(f"{table} already exists at {current}")
-        spark.sql(f"DROP VIEW IF EXISTS {database}.logs_metrics_1m")
-        spark.sql(f"DROP VIEW IF EXISTS {database}.ingestion_latency")
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        raise ValueError(f"{table} already exists at {current}")
     spark.sql(LOGS_TABLE_DDL.format(db=database, location=location.replace("'", "\\'")))
     sync_partitions(spark, table)
-    spark.sql(METRICS_1M_VIEW.format(db=database))
+    spark.sql(METRICS_1M_VIEW.format(db=database, name="logs_metrics_1m", day=""))
+    spark.sql(METRICS_1M_VIEW.format(db=database, name="logs_metrics_1m_by_day", day="event_date, "))
     spark.sql(INGESTION_LATENCY_VIEW.format(db=database))
 
 
 def sync_partitions(spark: SparkSession, table: str) -> None:
-    """Make the catalog's partitions match the directories (added and removed)."""
+    """Make the catalog's partitions match the batches that readers of the store see."""
     spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    location = _location_of(spark, table)
+    hidden = Commits(spark, location).hidden_partitions() if location else []
+    for at in range(0, len(hidden), 500):
+        parts = ", ".join(f"PARTITION (event_date='{d}', batch_id='{b}')" for d, b in hidden[at : at + 500])
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
 
 
 def metrics_view(spark: SparkSession, database: str = "logs_db") -> DataFrame:

@@ -1,0 +1,77 @@
+"""Which batches of the store readers see.
+
+Maintenance writes the rows of some batches anew as one batch.  To swap them in
+one step, it first moves the new folders into place, where readers ignore them,
+and then publishes one small file, ``<root>/_commits/<run>.json``.  From then on
+readers see the new batch and no longer the ones it replaced.  A load that runs
+again after that writes its own batch id again, which stays hidden, so no row
+appears twice.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Batch ids of maintenance runs start with this.
+MAINTAINED = "maintained-"
+
+
+class Commits:
+    """The published maintenance runs of the store at ``root``, as of now."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark._jvm
+        self._path, self._io = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.commons.io.IOUtils
+        self._folder = self._path(root, "_commits")
+        self._root = self._path(root)
+        self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.runs: set[str] = set()
+        self.replaced: set[tuple[str, str]] = set()
+        if self._fs.exists(self._folder):
+            for status in self._fs.listStatus(self._folder):
+                if status.getPath().getName().endswith(".json"):
+                    self._add(status.getPath())
+
+    def _add(self, path) -> None:
+        stream = self._fs.open(path)
+        try:
+            found = json.loads(self._io.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        self.runs.add(found["run"])
+        self.replaced |= {(day, batch) for day, batches in found["replaced"].items() for batch in batches}
+
+    def visible(self, logs: DataFrame) -> DataFrame:
+        """Rows of ``logs`` that count.  The condition is on partition columns, so hidden folders are not read."""
+        seen = ~F.col("batch_id").startswith(MAINTAINED) | F.col("batch_id").isin(sorted(self.runs))
+        if self.replaced:
+            seen &= ~F.concat_ws("/", F.col("event_date").cast("string"), "batch_id").isin([f"{d}/{b}" for d, b in sorted(self.replaced)])
+        return logs.where(seen)
+
+    def shows(self, day: str, batch: str) -> bool:
+        return (day, batch) not in self.replaced and (not batch.startswith(MAINTAINED) or batch in self.runs)
+
+    def hidden_partitions(self) -> list[tuple[str, str]]:
+        """Day and batch of every folder in the store that readers ignore."""
+        found = []
+        for day in self._fs.listStatus(self._root):
+            name = day.getPath().getName()
+            if name.startswith("event_date="):
+                batches = [b.getPath().getName().partition("=")[2] for b in self._fs.listStatus(day.getPath())]
+                found += [(name[11:], b) for b in batches if b and not self.shows(name[11:], b)]
+        return found
+
+    def publish(self, run: str, replaced: dict[str, list[str]]) -> None:
+        """Make batch ``run`` visible and hide ``replaced`` (batches by day), in one step."""
+        self._fs.mkdirs(self._folder)
+        draft, final = self._path(self._folder, f"{run}.draft"), self._path(self._folder, f"{run}.json")
+        stream = self._fs.create(draft, True)
+        try:
+            stream.write(json.dumps({"run": run, "replaced": replaced}).encode())
+        finally:
+            stream.close()
+        if not self._fs.rename(draft, final):
+            raise OSError(f"could not publish {final}")

@@ -1,12 +1,13 @@
 """Store maintenance: retention expiry and compaction of closed days.
 
-Both rewrite whole day partitions.  New content is written by a Spark job
-into ``<root>/_staging/<run>/`` (hidden from readers, same file system), then
-swapped in by directory renames: the live day moves to
-``<root>/_retired/<run>/`` and the staged day takes its name.  A reader
-lists either the old day or the new one, never a half-written day; files
-are moved, not deleted, so an operator purges ``_retired`` on their own
-schedule.  Run one maintenance job per table at a time.
+Both replace exactly the batches they have read.  A Spark job writes the new
+rows into ``<root>/_staging/<run>/``, hidden from readers, and the folders are
+moved into their days as one new batch.  Publishing the run then swaps old for
+new in one step (see :mod:`.commits`).  Batches that arrive meanwhile are not
+touched, and readers see every row throughout.
+
+Replaced folders stay for readers that started earlier.  ``retire_replaced``
+moves them out of the table later.  Run one maintenance job per table at a time.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ import math
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.sources.store import layout, read_logs, retention_cut_value
 from logpulse.schema import LOG_COLUMNS
+from logpulse.sources.commits import MAINTAINED, Commits
+from logpulse.sources.store import layout, read_logs, retention_cut_value
 
 #: Target size of a compacted file.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -33,149 +35,113 @@ class MaintenanceReport:
 
 
 class _Store:
-    """Thin access to the Hadoop file system that holds a store."""
+    """Folders of a store as a maintenance run finds them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        jvm = spark._jvm
-        self.Path = jvm.org.apache.hadoop.fs.Path
+        self.Path = spark._jvm.org.apache.hadoop.fs.Path
         self.root = self.Path(root)
         self.fs = self.root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.commits = Commits(spark, root)
+        self.run = f"{MAINTAINED}{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.staging = self.Path(self.Path(self.root, "_staging"), self.run)
 
-    def days(self) -> dict[_dt.date, object]:
-        if not self.fs.exists(self.root):
+    def _folders(self, path, prefix: str) -> dict[str, object]:
+        if not self.fs.exists(path):
             return {}
-        out = {}
-        for status in self.fs.listStatus(self.root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("event_date="):
-                try:
-                    out[_dt.date.fromisoformat(name.split("=", 1)[1])] = status.getPath()
-                except ValueError:
-                    continue
-        return out
-
-    def batches(self, day_path) -> list[str]:
-        return [
-            s.getPath().getName()
-            for s in self.fs.listStatus(day_path)
-            if s.isDirectory() and s.getPath().getName().startswith("batch_id=")
-        ]
-
-    def size(self, path) -> int:
-        return int(self.fs.getContentSummary(path).getLength())
-
-    def child(self, *parts: str):
-        path = self.root
-        for part in parts:
-            path = self.Path(path, part)
-        return path
-
-    def retire(self, day: _dt.date, run: str) -> None:
-        name = f"event_date={day.isoformat()}"
-        live = self.child(name)
-        if self.fs.exists(live):
-            parent = self.child("_retired", run)
-            self.fs.mkdirs(parent)
-            self.fs.rename(live, self.Path(parent, name))
-
-    def swap_in(self, day: _dt.date, run: str) -> None:
-        """Retire the live day, then move the staged day into its place."""
-        name = f"event_date={day.isoformat()}"
-        staged = self.child("_staging", run, name)
-        self.retire(day, run)
-        if self.fs.exists(staged):
-            self.fs.rename(staged, self.child(name))
-
-    def drop_staging(self, run: str) -> None:
-        """Remove this run's own staging folder (empty after the swaps)."""
-        staging = self.child("_staging", run)
-        if self.fs.exists(staging):
-            self.fs.delete(staging, True)
-
-
-def _run_token(kind: str) -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{kind}-{stamp}-{uuid.uuid4().hex[:8]}"
+        names = {s.getPath().getName(): s.getPath() for s in self.fs.listStatus(path) if s.isDirectory()}
+        return {n[len(prefix):]: p for n, p in sorted(names.items()) if n.startswith(prefix)}
+
+    def days(self) -> dict[_dt.date, dict[str, object]]:
+        """The visible batches of each day."""
+        days = self._folders(self.root, "event_date=")
+        found = {d: {b: p for b, p in self._folders(path, "batch_id=").items() if self.commits.shows(d, b)} for d, path in days.items()}
+        return {_dt.date.fromisoformat(d): batches for d, batches in found.items() if batches and d[:1].isdigit()}
+
+    def size(self, batches: dict[str, object]) -> tuple[int, int]:
+        """Bytes and number of data files."""
+        sums = [self.fs.getContentSummary(p) for p in batches.values()]
+        return sum(s.getLength() for s in sums), sum(s.getFileCount() for s in sums)
+
+    def replace(self, rows: DataFrame | None, replaced: dict[_dt.date, dict[str, object]], files: int | None = None) -> None:
+        """Publish ``rows`` in place of the batches in ``replaced``."""
+        if rows is not None:
+            staged = rows.select(*LOG_COLUMNS, "event_date").withColumn("batch_id", F.lit(self.run))
+            layout(staged, files).write.partitionBy("event_date", "batch_id").parquet(self.staging.toString())
+            for day, path in self._folders(self.staging, "event_date=").items():
+                batch = f"batch_id={self.run}"
+                target = self.Path(self.Path(self.root, f"event_date={day}"), batch)
+                if not self.fs.rename(self.Path(path, batch), target):
+                    raise OSError(f"could not move {target} into place; the table is unchanged")
+        self.commits.publish(self.run, {d.isoformat(): sorted(b) for d, b in replaced.items()})
+        if rows is not None:
+            self.fs.delete(self.staging, True)  # made by this run, and empty now
+
+
+def _rows_of(logs: DataFrame, batches: dict[_dt.date, dict[str, object]]) -> DataFrame:
+    """Rows of exactly these batches, whatever arrives meanwhile."""
+    wanted = [f"{d.isoformat()}/{b}" for d, names in batches.items() for b in names]
+    return logs.where(F.col("event_date").isin(list(batches)) & F.concat_ws("/", F.col("event_date").cast("string"), "batch_id").isin(wanted))
 
 
 def expire_logs(spark: SparkSession, root: str, as_of, days: int = 30) -> MaintenanceReport:
     """Apply the retention rule to the store at ``root``.
 
-    Days whose every row has expired are retired whole.  The one day holding
-    the cut-off is rewritten without its expired rows and swapped in.  Days
-    after it are untouched.
+    Days whose every row has expired are dropped whole.  The one day holding
+    the cut-off is rewritten without its expired rows.  Later days are untouched.
     """
     cut = retention_cut_value(as_of, days)
-    cut_day = cut.date()
     store = _Store(spark, root)
-    run = _run_token("expire")
-    report = MaintenanceReport()
-    live = store.days()
-    for day in sorted(d for d in live if d < cut_day):
-        store.retire(day, run)
-        report.dropped_days.append(day)
-    boundary_at_midnight = cut.time() == _dt.time(0)
-    if cut_day in live and not boundary_at_midnight:
-        cut_micros = int(cut.timestamp()) * 1_000_000
-        rows = (
-            read_logs(spark, root)
-            .where(F.col("event_date") == F.lit(cut_day))
-            .where(F.col("event_time") >= F.timestamp_micros(F.lit(cut_micros)))
-            .withColumn("batch_id", F.lit(run))
-        )
-        staging = store.child("_staging", run).toString()
-        layout(rows).write.mode("overwrite").partitionBy("event_date", "batch_id").parquet(staging)
-        store.swap_in(cut_day, run)
-        report.rewritten_days.append(cut_day)
-    store.drop_staging(run)
-    return report
-
-
-def compact_days(
-    spark: SparkSession,
-    root: str,
-    before,
-    target_file_bytes: int = TARGET_FILE_BYTES,
-    max_files: int = 1,
-) -> MaintenanceReport:
+    found = store.days()
+    gone = {d: b for d, b in found.items() if d < cut.date()}
+    edge = {d: b for d, b in found.items() if d == cut.date() and cut.time() != _dt.time(0)}
+    rows = None
+    if edge:
+        first = F.timestamp_micros(F.lit(int(cut.timestamp()) * 1_000_000))
+        old = _rows_of(read_logs(spark, root), edge)
+        if old.where(F.col("event_time") < first).isEmpty():
+            edge = {}
+        else:
+            rows = old.where(F.col("event_time") >= first)
+    if gone or edge:
+        store.replace(rows, gone | edge)
+    return MaintenanceReport(sorted(gone), sorted(edge))
+
+
+def compact_days(spark: SparkSession, root: str, before, target_file_bytes: int = TARGET_FILE_BYTES) -> MaintenanceReport:
     """Rewrite closed days (``event_date < before``) into few large files.
 
-    Only days holding more than ``max_files`` data files are rewritten.  The
-    rows, the day layout and the in-day ``(service, event_time)`` order are
-    kept; all chosen days are rewritten by one Spark job.
+    A day is rewritten if it has more files than its size calls for, unless
+    they all come from one earlier compaction.  Rows, day layout and in-day
+    ``(service, event_time)`` order are kept.
     """
     if isinstance(before, str):
         before = _dt.date.fromisoformat(before[:10])
     if isinstance(before, _dt.datetime):
         before = before.date()
     store = _Store(spark, root)
-    run = _run_token("compact")
-    report = MaintenanceReport()
-    chosen: dict[_dt.date, int] = {}
-    for day, path in sorted(store.days().items()):
-        if day >= before:
-            continue
-        files = store.fs.listFiles(path, True)
-        count = 0
-        while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                count += 1
-        if count > max_files:
-            chosen[day] = max(1, math.ceil(store.size(path) / target_file_bytes))
+    chosen, files = {}, 0
+    for day, batches in store.days().items():
+        size, count = store.size(batches)
+        wanted = max(1, math.ceil(size / target_file_bytes))
+        if day < before and count > wanted and not (len(batches) == 1 and next(iter(batches)).startswith(MAINTAINED)):
+            chosen[day] = batches
+            files += wanted
     if chosen:
-        rows = (
-            read_logs(spark, root)
-            .where(F.col("event_date").isin(list(chosen)))
-            .select(*LOG_COLUMNS, "event_date")
-            .withColumn("batch_id", F.lit(run))
-        )
-        staging = store.child("_staging", run).toString()
-        layout(rows, sum(chosen.values())).write.mode("overwrite").partitionBy(
-            "event_date", "batch_id"
-        ).parquet(staging)
-        for day in sorted(chosen):
-            store.swap_in(day, run)
-            report.rewritten_days.append(day)
-    store.drop_staging(run)
-    return report
+        store.replace(_rows_of(read_logs(spark, root), chosen), chosen, files)
+    return MaintenanceReport(rewritten_days=sorted(chosen))
+
+
+def retire_replaced(spark: SparkSession, root: str) -> int:
+    """Move folders that readers no longer see to ``<root>/_retired``; returns how many.
+
+    Run it once no reader that started before the last maintenance is left.
+    """
+    store = _Store(spark, root)
+    hidden = [(d, b) for d, b in store.commits.hidden_partitions() if (d, b) in store.commits.replaced]
+    for day, batch in hidden:
+        place = f"event_date={day}"
+        parent = store.Path(store.Path(store.Path(store.root, "_retired"), store.run), place)
+        store.fs.mkdirs(parent)
+        if not store.fs.rename(store.Path(store.Path(store.root, place), f"batch_id={batch}"), store.Path(parent, f"batch_id={batch}")):
+            raise OSError(f"could not retire {place}/{batch}")
+    return len(hidden)

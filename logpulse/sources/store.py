@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.time import MICROS_PER_SECOND, floor_time, ts_literal, utc_date
 from logpulse.schema import LOG_COLUMNS, STORED
+from logpulse.sources.commits import Commits
 
 PARTITION_COLUMNS = ["event_date", "batch_id"]
 ORDER_COLUMNS = ["event_date", "service", "event_time"]
@@ -84,8 +85,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_logs(spark: SparkSession, root: str) -> DataFrame:
-    """The stored table with its declared schema, partition columns included."""
-    return spark.read.schema(STORED).option("basePath", root).parquet(root)
+    """The stored table with its declared schema, partition columns included.
+
+    Batches that maintenance has replaced are left out; see :mod:`.commits`.
+    """
+    commits = Commits(spark, root)  # read before the folders are listed
+    return commits.visible(spark.read.schema(STORED).option("basePath", root).parquet(root))
 
 
 def in_range(df: DataFrame, start=None, end=None) -> DataFrame:

@@ -12,8 +12,11 @@ tests, casts), so decoding stays in the JVM and in whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logpulse.functions.time import format_event_time, parse_event_time
 from logpulse.schema import EVENT_FIELDS, TEXT_FIELDS, WIRE_TEXT
@@ -31,8 +34,10 @@ JSON_OPTIONS = {
 }
 
 _BLANK = r"^\s*$"
-_DIGITS = r"^\d{1,5}$"
-_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+#: Marks the element that follows a whole line while it is parsed.
+_END = "end-of-line"
+_DIGITS = r"^\d+\z"
+_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 MAX_STATUS = 65535
 
 
@@ -49,7 +54,7 @@ def split_lines(raw: DataFrame, value: str = "value", keep: list[str] | None = N
 
 
 def _status_ok(text: Column) -> Column:
-    return text.isNull() | (text.rlike(_DIGITS) & (text.cast("int") <= MAX_STATUS))
+    return text.isNull() | (text.rlike(_DIGITS) & F.coalesce(text.try_cast("bigint") <= MAX_STATUS, F.lit(False)))
 
 
 def _latency_ok(text: Column) -> Column:
@@ -61,11 +66,18 @@ def decode_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
     Other columns of ``lines`` pass through unchanged.
     """
-    j = F.from_json(F.col(line), WIRE_TEXT, JSON_OPTIONS)
-    parsed = lines.withColumn("_j", j)
+    # The reader stops where its value ends.  As the first of two elements of an
+    # array, an object must be all there is on the line for the second to follow.
+    both = F.from_json(F.concat(F.lit("["), F.col(line), F.lit(f',{{"trace_id":"{_END}"}}]')), T.ArrayType(WIRE_TEXT), JSON_OPTIONS)
+    parsed = lines.withColumn("_all", both).withColumn("_j", F.get("_all", F.lit(0)))
     f = {name: F.col("_j").getField(name) for name in EVENT_FIELDS}
     event_time = parse_event_time(f["event_time"])
-    malformed = F.col("_j").isNull() | F.col("_j").getField("_corrupt").isNotNull()
+    malformed = (
+        F.col("_j").isNull()
+        | (F.size("_all") != 2)
+        | ~F.get("_all", F.lit(1)).getField("trace_id").eqNullSafe(_END)
+        | F.col("_j").getField("_corrupt").isNotNull()
+    )
     reason = (
         F.when(malformed, F.lit("malformed_json"))
         .when(event_time.isNull(), F.lit("bad_event_time"))
@@ -74,8 +86,8 @@ def decode_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     )
     typed = {
         "event_time": event_time,
-        "status_code": F.coalesce(f["status_code"].cast("int"), F.lit(0)),
-        "latency_ms": F.coalesce(f["latency_ms"].cast("float"), F.lit(0.0).cast("float")),
+        "status_code": F.coalesce(f["status_code"].try_cast("int"), F.lit(0)),
+        "latency_ms": F.coalesce(f["latency_ms"].try_cast("float"), F.lit(0.0).cast("float")),
     }
     for name in TEXT_FIELDS:
         typed[name] = F.coalesce(f[name], F.lit(""))
@@ -104,9 +116,9 @@ def _rows_where(decoded: DataFrame, cond: Column, *cols: Column) -> DataFrame:
     return decoded.select(F.explode(picked).alias("_row")).select("_row.*")
 
 
-def accepted(decoded: DataFrame) -> DataFrame:
-    """The 8 typed event fields of accepted lines."""
-    return _rows_where(decoded, F.col("reason").isNull(), *[F.col(c) for c in EVENT_FIELDS])
+def accepted(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The 8 typed event fields of accepted lines, and the message's columns named in ``keep``."""
+    return _rows_where(decoded, F.col("reason").isNull(), *[F.col(c) for c in [*EVENT_FIELDS, *keep]])
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
@@ -204,7 +216,7 @@ decoded AS (
     CASE
       WHEN NOT is_object THEN 'malformed_json'
       WHEN et_ms IS NULL THEN 'bad_event_time'
-      WHEN sc IS NOT NULL AND NOT (regexp_matches(sc, '^\d{1,5}$') AND TRY_CAST(sc AS BIGINT) <= 65535)
+      WHEN sc IS NOT NULL AND NOT (regexp_matches(sc, '^\d+$') AND TRY_CAST(sc AS BIGINT) <= 65535)
         THEN 'bad_status_code'
       WHEN lat IS NOT NULL AND NOT regexp_matches(lat, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')
         THEN 'bad_latency'
@@ -212,7 +224,7 @@ decoded AS (
     to_timestamp(0) + to_milliseconds(et_ms) AS event_time,
     coalesce(service, '') AS service,
     coalesce(level, '') AS level,
-    CASE WHEN regexp_matches(sc, '^\d{1,5}$') THEN TRY_CAST(sc AS INTEGER) ELSE 0 END AS status_code,
+    CASE WHEN regexp_matches(sc, '^\d+$') THEN TRY_CAST(sc AS INTEGER) ELSE 0 END AS status_code,
     CASE WHEN regexp_matches(lat, '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$')
          THEN TRY_CAST(lat AS FLOAT) ELSE CAST(0.0 AS FLOAT) END AS latency_ms,
     coalesce(message, '') AS message,

@@ -30,6 +30,9 @@ from logpulse.streaming.sinks import upsert_by_day
 #: How long the watermarked job waits for late rows before closing a minute.
 ALLOWED_LATENESS = "2 minutes"
 
+#: How far an event may be dated after its message reached the topic to count in the watermarked job.
+ALLOWED_AHEAD = "2 minutes"
+
 
 class UpsertBatch:
     """foreachBatch writer merging changed groups into a keyed table."""
@@ -94,13 +97,20 @@ def start_watermarked_metrics(
     checkpoint: str,
     lateness: str = ALLOWED_LATENESS,
     trigger: str = TRIGGER,
+    ahead: str = ALLOWED_AHEAD,
 ) -> StreamingQuery:
     """Append each closed minute once to the Parquet folder ``path``.
 
+    One event dated far in the future would close all minutes before it.  So
+    events dated more than ``ahead`` after their message's topic timestamp are
+    left to the unbounded job, and the watermark stays near the topic's clock.
+
     The file sink records committed batches in its own log, so readers of
     ``path`` see every closed minute exactly once.
     """
-    closed = windowed_metrics(wire.decode_logs(messages), lateness)
+    events = wire.accepted(wire.decode(messages), ["kafka_ts"])
+    dated = events.where(F.col("event_time") <= F.col("kafka_ts") + F.expr(f"INTERVAL {ahead}"))
+    closed = windowed_metrics(dated.drop("kafka_ts"), lateness)
     return (
         closed.writeStream.queryName("metrics-1m-watermarked")
         .outputMode("append")

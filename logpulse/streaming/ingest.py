@@ -12,24 +12,18 @@ doubled.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.plans.loads import load_messages
+from logpulse.sources.ingest import clock
 
 #: Processing-time trigger of the live jobs.
 TRIGGER = "5 seconds"
 
 
-def arrival_clock() -> _dt.datetime:
-    """The driver's UTC clock at millisecond precision: one stamp per micro-batch."""
-    now = _dt.datetime.now(_dt.timezone.utc)
-    return now.replace(microsecond=now.microsecond // 1000 * 1000, tzinfo=None)
-
-
 def batch_name(name: str, batch_id: int) -> str:
     """Store batch id of a micro-batch; sorts in micro-batch order."""
     return f"{name}-{batch_id:012d}"
@@ -56,7 +50,7 @@ class IngestBatch:
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         batch = batch_name(self.name, batch_id)
-        load_messages(messages, self.root, self.quarantine, batch, arrival_clock())
+        load_messages(messages, self.root, self.quarantine, batch)
         if self.after is not None:
             self.after(messages.sparkSession, self.root, batch)
 
@@ -70,9 +64,13 @@ def start_ingest(
     trigger: str = TRIGGER,
     after: Callable[[SparkSession, str, str], None] | None = None,
 ) -> StreamingQuery:
-    """Start appending the raw message stream ``messages`` to the store at ``root``."""
+    """Start appending the raw message stream ``messages`` to the store at ``root``.
+
+    The arrival stamp is the stream's own clock, which its checkpoint records
+    for each micro-batch, so a batch that runs again keeps its stamps.
+    """
     return (
-        messages.writeStream.queryName(f"ingest-{name}")
+        messages.withColumn("arrived_at", clock()).writeStream.queryName(f"ingest-{name}")
         .foreachBatch(IngestBatch(root, quarantine, name, after))
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from logpulse.operators import audits, cleaning, incidents, lag, metrics, throughput
+from logpulse.operators import audits, cleaning, incidents, lag, metrics, throughput, traces
 from logpulse.plans import dashboard, loads, reports, streams
 from logpulse.sources import store, wire
 from tests.support import assert_matches_sql, data_folder, duck
@@ -45,6 +45,11 @@ BATCH_JOBS = [
     (reports.incident_marked_rows, incidents.INCIDENT_TAGS_SQL),
     (reports.incident_effects, incidents.INCIDENT_IMPACT_SQL),
     (reports.services_in_incident, incidents.INCIDENT_OVERLAP_SQL),
+    (reports.failed_traces, traces.TRACE_FAILURES_SQL),
+    (reports.service_pairs, traces.SERVICE_MAP_SQL),
+    (reports.slow_service_minutes, traces.SLOW_MINUTES_SQL),
+    (reports.service_silences, traces.SILENT_SPELLS_SQL),
+    (reports.incident_hosts, traces.ERROR_BURST_HOSTS_SQL),
     (reports.raw_decoded, wire.DECODE_LOGS_SQL),
     (reports.raw_rejected, wire.DECODE_REJECTS_SQL),
     (reports.raw_reject_summary, wire.REJECT_SUMMARY_SQL),
