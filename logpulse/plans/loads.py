@@ -9,18 +9,22 @@ checkpoint root, run the library function and read the result back.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.functions.time import minute_of, utc_date
+from logpulse.functions.time import MICROS_PER_MINUTE, minute_of, utc_date
 from logpulse.operators import cleaning, metrics
 from logpulse.operators.metrics import METRICS_1M_SQL, metrics_sql
-from logpulse.schema import EVENT_FIELDS, LOG_COLUMNS
-from logpulse.session import checkpoint_root, configure, scratch_dir
+from logpulse.schema import EVENT_FIELDS, LOG_COLUMNS, METRICS_1M
+from logpulse.session import configure, scratch_dir
 from logpulse.sources import catalog, maintenance, wire
+from logpulse.sources.days import DayTable
 from logpulse.sources.ingest import split_direct_inserts, stamp_ingest
-from logpulse.sources.store import RETAINED_ROWS_SQL, SQL_EVENT_DATE, path_exists, read_logs, scan_logs, write_logs
+from logpulse.sources.store import RETAINED_ROWS_SQL, SQL_EVENT_DATE, read_logs, scan_logs, write_logs
 from logpulse.sources.wire import DECODED_LINES_CTES
 from logpulse.sources.tables import read_table
 
@@ -62,7 +66,7 @@ def load_messages(
 
 
 def write_quarantine(rejects: DataFrame, quarantine: str, batch_id: str) -> None:
-    """Append rejected lines with their reason, replacing this batch's own."""
+    """Append rejected lines or rows with their reason, replacing this batch's own."""
     (
         rejects.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
@@ -82,55 +86,58 @@ def load_direct_inserts(
     """
     rows, rejects = split_direct_inserts(df, as_of)
     write_logs(rows, root, batch_id)
-    (
-        rejects.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(quarantine)
-    )
+    write_quarantine(rejects, quarantine, batch_id)
 
 
 def read_metrics(spark: SparkSession, metrics_root: str) -> DataFrame:
     """The stored minute-metrics table."""
-    from logpulse.schema import METRICS_1M
-    from pyspark.sql import types as T
+    return DayTable(metrics_root).read(spark, METRICS_1M)
 
-    schema = T.StructType(METRICS_1M.fields + [T.StructField("day", T.DateType())])
-    return spark.read.schema(schema).option("basePath", metrics_root).parquet(metrics_root)
 
-
-def refresh_metrics(spark: SparkSession, root: str, metrics_root: str, new_rows: DataFrame) -> int:
+def refresh_metrics(spark: SparkSession, root: str, table: DayTable, new_rows: DataFrame) -> int:
     """Bring the stored minute metrics up to date after ``new_rows`` were stored.
 
     Every minute touched by ``new_rows`` is recomputed from the whole store
-    (late rows included), merged with the untouched minutes of its day and
-    written back by dynamic overwrite of the touched days only.  Returns the
-    number of touched days; with no new rows nothing is written.
+    (late rows included) and takes the place of the stored one.  Per day, only
+    the time between its first and last touched minute is read.  An empty table
+    is built from the whole store.  Returns the number of touched days.
     """
-    touched = new_rows.select(minute_of(F.col("event_time")).alias("minute")).distinct()
-    days = [r[0] for r in touched.select(utc_date(F.col("minute"))).distinct().collect()]
-    if not days:
-        return 0
-    store = read_logs(spark, root).where(F.col("event_date").isin(days))
-    fresh = metrics.metrics_1m(store.join(touched, minute_of(F.col("event_time")) == touched["minute"], "left_semi"))
-    merged = fresh
-    if path_exists(spark, metrics_root):
-        existing = read_metrics(spark, metrics_root).where(F.col("day").isin(days)).drop("day")
-        kept = existing.join(touched, "minute", "left_anti")
-        merged = kept.unionByName(fresh)
-    checkpoint_root(spark)
-    # Cut the lineage to the files being replaced before overwriting them.
-    merged = merged.withColumn("day", utc_date(F.col("minute"))).checkpoint()
-    (
-        merged.repartition("day")
-        .sortWithinPartitions("minute", "service")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(metrics_root)
-    )
-    return len(days)
+    if not table.versions(spark):
+        return table.upsert(_dated(metrics.metrics_1m(read_logs(spark, root))), ["minute", "service"])
+    touched = new_rows.select(minute_of(F.col("event_time")).alias("minute")).distinct().persist()
+    try:
+        minute = F.col("minute")
+        spans = touched.groupBy(utc_date(minute).alias("day")).agg(
+            F.unix_micros(F.min(minute)).alias("first"), F.unix_micros(F.max(minute)).alias("last")
+        ).collect()  # one row per day
+        if not spans:
+            return 0
+        event = F.col("event_time")
+        near = [
+            (F.col("event_date") == F.lit(s["day"]))
+            & (event >= F.timestamp_micros(F.lit(s["first"])))
+            & (event < F.timestamp_micros(F.lit(s["last"] + MICROS_PER_MINUTE)))
+            for s in spans
+        ]
+        rows = read_logs(spark, root).where(reduce(or_, near))
+        fresh = metrics.metrics_1m(rows.join(touched, minute_of(event) == touched["minute"], "left_semi"))
+        return table.upsert(_dated(fresh), ["minute", "service"])
+    finally:
+        touched.unpersist()
+
+
+def _dated(minutes: DataFrame) -> DataFrame:
+    return minutes.withColumn("day", utc_date(F.col("minute")))
+
+
+def consolidate(*sources: DataFrame) -> DataFrame:
+    """Each event of the stored-log frames ``sources`` once, with its earliest arrival.
+
+    Rows are one event if all their event fields are equal.  Copies are merged
+    before the shuffle, so an event delivered very often is no hot spot.
+    """
+    rows = reduce(DataFrame.unionByName, [s.select(*LOG_COLUMNS) for s in sources])
+    return rows.groupBy(*EVENT_FIELDS).agg(F.min("ingested_at").alias("ingested_at")).select(*LOG_COLUMNS)
 
 
 def write_cleaned(df: DataFrame, status_messages: DataFrame, path: str) -> None:
@@ -222,19 +229,36 @@ def direct_insert_load(spark: SparkSession, folder: str) -> DataFrame:
     return read_logs(spark, root).where(F.col("batch_id") == batch).select(*STORED_LOG_COLUMNS)
 
 
+def consolidated_store(spark: SparkSession, folder: str) -> DataFrame:
+    """One store of the logs, the topic dump and the direct inserts, each event once."""
+    configure(spark)
+    base = scratch_dir(spark, "consolidated")
+    root, batch = f"{base}/logs", "consolidated"
+    decoded = wire.decode(read_table(spark, folder, "log_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inserts, undated = split_direct_inserts(read_table(spark, folder, "direct_inserts"), LOAD_CLOCK)
+        lines = stamp_ingest(wire.accepted(decoded), DUMP_CLOCK)
+        write_logs(consolidate(read_table(spark, folder, "logs"), lines, inserts), root, batch)
+        write_quarantine(wire.rejected(decoded), f"{base}/rejected_lines", batch)
+        write_quarantine(undated, f"{base}/rejected_inserts", batch)
+    finally:
+        decoded.unpersist()
+    return read_logs(spark, root).select(*STORED_EVENT_COLUMNS)
+
+
 def materialized_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Materialise minute metrics over the logs, then refresh after the dump load."""
     configure(spark)
     base = scratch_dir(spark, "metrics")
-    root, quarantine, metrics_root = f"{base}/logs", f"{base}/quarantine", f"{base}/metrics_1m"
+    root, quarantine, table = f"{base}/logs", f"{base}/quarantine", DayTable(f"{base}/metrics_1m")
     logs = read_table(spark, folder, "logs")
     write_logs(logs, root, "load-logs")
-    refresh_metrics(spark, root, metrics_root, logs)
+    refresh_metrics(spark, root, table, logs)
     batch = "dump-log_lines"
     load_messages(read_table(spark, folder, "log_lines"), root, quarantine, batch, DUMP_CLOCK)
     new_rows = read_logs(spark, root).where(F.col("batch_id") == batch)
-    refresh_metrics(spark, root, metrics_root, new_rows)
-    return read_metrics(spark, metrics_root).drop("day")
+    refresh_metrics(spark, root, table, new_rows)
+    return table.read(spark, METRICS_1M)
 
 
 def cleaned_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,6 +326,19 @@ SELECT event_time, coalesce(ingested_at, TIMESTAMPTZ '2026-12-15 00:00:00+00') A
 FROM direct_inserts WHERE event_time IS NOT NULL
 """
 
+#: Each event of all three sources once, with its earliest arrival.
+CONSOLIDATE_STORE_SQL = f"""
+WITH {DECODED_LINES_CTES}, deliveries AS (
+  SELECT * FROM logs
+  UNION ALL BY NAME SELECT *, TIMESTAMPTZ '2026-12-15 00:30:00+00' AS ingested_at FROM accepted
+  UNION ALL BY NAME SELECT event_time, coalesce(ingested_at, TIMESTAMPTZ '2026-12-15 00:00:00+00') AS ingested_at, {_TEXT_DEFAULTS}
+  FROM direct_inserts WHERE event_time IS NOT NULL
+)
+SELECT event_time, service, level, status_code, latency_ms, message, host, trace_id,
+       min(ingested_at) AS ingested_at, {SQL_EVENT_DATE} AS event_date
+FROM deliveries GROUP BY ALL
+"""
+
 #: Minute metrics over the logs plus every accepted topic line.
 LOGS_AND_LINES_METRICS_SQL = f"""
 WITH {DECODED_LINES_CTES}

@@ -25,12 +25,13 @@ from logpulse.plans.loads import (
 )
 from logpulse.schema import METRICS_1M
 from logpulse.session import configure, scratch_dir
+from logpulse.sources.days import DayTable
 from logpulse.sources.store import read_logs, write_logs
 from logpulse.sources.tables import read_table
 from logpulse.sources.wire import DECODED_LINES_CTES
 from logpulse.streaming import aggregates, incidents, replay
 from logpulse.streaming.ingest import start_ingest
-from logpulse.streaming.sinks import read_keyed, run_until_drained
+from logpulse.streaming.sinks import run_until_drained
 from logpulse.streaming.sources import read_message_files
 
 #: File of the topic's messages inside a table folder.
@@ -63,7 +64,7 @@ def stream_minute_metrics(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{base}/metrics_1m"
     query = aggregates.start_minute_metrics(_messages(spark, folder), root, f"{base}/checkpoint")
     run_until_drained(query)
-    return read_keyed(spark, root).select(*METRIC_COLUMNS)
+    return read_metrics(spark, root).select(*METRIC_COLUMNS)
 
 
 def stream_closed_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,30 +79,30 @@ def stream_closed_minutes(spark: SparkSession, folder: str) -> DataFrame:
 class _RefreshMetrics:
     """After each stored micro-batch, refresh the minutes it touched."""
 
-    def __init__(self, metrics_root: str):
-        self.metrics_root = metrics_root
+    def __init__(self, table: DayTable):
+        self.table = table
 
     def __call__(self, spark: SparkSession, root: str, batch: str) -> None:
         new_rows = read_logs(spark, root).where(F.col("batch_id") == batch)
-        refresh_metrics(spark, root, self.metrics_root, new_rows)
+        refresh_metrics(spark, root, self.table, new_rows)
 
 
 def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store the logs, then ingest the stream; late rows revise stored minutes."""
     base = _start(spark, "stream-late")
-    root, metrics_root = f"{base}/logs", f"{base}/metrics_1m"
+    root, table = f"{base}/logs", DayTable(f"{base}/metrics_1m")
     logs = read_table(spark, folder, "logs")
     write_logs(logs, root, "load-logs")
-    refresh_metrics(spark, root, metrics_root, logs)
+    refresh_metrics(spark, root, table, logs)
     query = start_ingest(
         _messages(spark, folder),
         root,
         f"{base}/quarantine",
         f"{base}/checkpoint",
-        after=_RefreshMetrics(metrics_root),
+        after=_RefreshMetrics(table),
     )
     run_until_drained(query)
-    return read_metrics(spark, metrics_root).select(*METRIC_COLUMNS)
+    return table.read(spark, METRICS_1M).select(*METRIC_COLUMNS)
 
 
 def stream_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +120,7 @@ def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{base}/buckets"
     query = aggregates.start_bucket_counts(_messages(spark, folder), root, f"{base}/checkpoint")
     run_until_drained(query)
-    return running_progress(read_keyed(spark, root).select("bucket_us", "events"))
+    return running_progress(DayTable(root).read(spark, aggregates.BUCKETS).select("bucket_us", "events"))
 
 
 def stream_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +129,7 @@ def stream_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{base}/ingest_lag_1m"
     query = aggregates.start_ingest_lag(_messages(spark, folder), root, f"{base}/checkpoint")
     run_until_drained(query)
-    return read_keyed(spark, root)
+    return DayTable(root).read(spark, aggregates.LAG_1M)
 
 
 def replayed_lines(spark: SparkSession, folder: str) -> DataFrame:

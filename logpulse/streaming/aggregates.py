@@ -2,8 +2,8 @@
 
 The unbounded jobs (no watermark) keep one state entry per group, so a
 late row updates its old minute whenever it arrives; every trigger emits
-the changed groups (update mode) and :func:`.sinks.upsert_by_day` merges
-them into a keyed table.  The watermarked job bounds state instead: a
+the changed groups (update mode), which a
+:class:`~logpulse.sources.days.DayTable` merges by key.  The watermarked job bounds state instead: a
 minute is emitted once, when the watermark passes its end, to an
 append-only file sink, and rows for closed minutes are dropped.
 """
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.functions.quantiles import quantiles
@@ -23,13 +24,28 @@ from logpulse.operators import metrics
 from logpulse.operators.lag import TARGET_MS
 from logpulse.operators.metrics import error_rate
 from logpulse.sources import wire
+from logpulse.sources.days import DayTable
 from logpulse.sources.ingest import clock
 from logpulse.streaming.ingest import TRIGGER
-from logpulse.streaming.sinks import upsert_by_day
 
 #: How long the watermarked job waits for late rows before closing a minute.
 ALLOWED_LATENESS = "2 minutes"
 
+#: Columns of the live ingest-lag table.
+LAG_1M = (
+    T.StructType()
+    .add("minute", "timestamp")
+    .add("events", "long")
+    .add("breaches", "long")
+    .add("within_target_rate", "double")
+    .add("p50_lag_ms", "double")
+    .add("p95_lag_ms", "double")
+    .add("max_lag_ms", "long")
+)
+
+#: Columns of the live bucket counts.
+BUCKETS = T.StructType().add("bucket_us", "long").add("bucket", "timestamp").add("events", "long")
+
 #: How far an event may be dated after its message reached the topic to count in the watermarked job.
 ALLOWED_AHEAD = "2 minutes"
 
@@ -38,13 +54,12 @@ class UpsertBatch:
     """foreachBatch writer merging changed groups into a keyed table."""
 
     def __init__(self, root: str, keys: Sequence[str], day_of: str):
-        self.root = root
+        self.table = DayTable(root)
         self.keys = list(keys)
         self.day_of = day_of
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        dated = updates.withColumn("day", utc_date(F.col(self.day_of)))
-        upsert_by_day(updates.sparkSession, dated, self.root, self.keys)
+        self.table.upsert(updates.withColumn("day", utc_date(F.col(self.day_of))), self.keys)
 
 
 def _start_upserts(

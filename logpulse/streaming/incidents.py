@@ -17,9 +17,9 @@ arriving in event order reopen only the newest window; a late trigger
 reopens only the span after it.  The result equals the latch over all
 triggers in event-time order, whatever order they arrived in.
 
-Recomputed days are rewritten whole.  Every rewritten day also gets one
-marker row (null service), so a day whose windows all moved is replaced by
-an empty day instead of keeping its old windows.
+Recomputed days are rewritten whole.  A day that had windows also gets one
+marker row (null service), so if its windows all moved, it is replaced by an
+empty day instead of keeping them.
 """
 
 from __future__ import annotations
@@ -31,9 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND
 from logpulse.operators.incidents import HOLD_SECONDS, trigger_times, window_openers
-from logpulse.session import checkpoint_root
 from logpulse.sources import wire
-from logpulse.sources.store import path_exists
+from logpulse.sources.days import DayTable
 from logpulse.streaming.ingest import TRIGGER, batch_name
 
 WINDOW_STATE = T.StructType(
@@ -75,82 +74,69 @@ class IncidentState:
 
     def __init__(self, state: str, hold_s: int = HOLD_SECONDS, name: str = "incidents"):
         self.triggers = f"{state}/triggers"
-        self.windows = f"{state}/windows"
+        self.windows = DayTable(f"{state}/windows")
         self.hold = hold_s * MICROS_PER_SECOND
         self.hold_s = hold_s
         self.name = name
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        spark = messages.sparkSession
-        checkpoint_root(spark)
+        name = batch_name(self.name, batch_id)
         new = (
             trigger_times(wire.decode_logs(messages))
-            .select("service", "t", _day(F.col("t")).alias("day"), F.lit(batch_name(self.name, batch_id)).alias("batch"))
-            .checkpoint()
+            .select("service", "t", _day(F.col("t")).alias("day"), F.lit(name).alias("batch"))
+            .persist()
         )
-        bounds = new.agg(F.min("t").alias("lo")).first()
-        if bounds is None or bounds["lo"] is None:
-            return
-        _overwrite(new, self.triggers, "day", "batch")
-        firsts = new.groupBy("service").agg(F.min("t").alias("t_min"))
-
-        has_windows = path_exists(spark, self.windows)
-        if has_windows:
-            # A window holding t started after t - hold: read only from that day on.
-            windows = _read(spark, self.windows, WINDOW_STATE).where(
-                F.col("day") >= _day(F.lit(bounds["lo"] - self.hold))
-            )
-            holding = (
-                windows.where(F.col("service").isNotNull())
-                .join(firsts, "service")
-                .where((F.col("start_us") <= F.col("t_min")) & (F.col("t_min") < F.col("start_us") + F.lit(self.hold)))
-                .select("service", F.col("start_us").alias("_held"))
-            )
-            points = firsts.join(holding, "service", "left").select(
-                "service", F.coalesce(F.col("_held"), F.col("t_min")).alias("p")
-            )
-        else:
-            points = firsts.select("service", F.col("t_min").alias("p"))
-        points = points.checkpoint()
-        from_us = points.agg(F.min("p")).first()[0]
-        from_day = from_us // MICROS_PER_DAY
-
-        stored = _read(spark, self.triggers, TRIGGER_LOG).where(F.col("day") >= F.lit(from_day))
-        rerun = (
-            stored.join(points, "service")
-            .where(F.col("t") >= F.col("p"))
-            .select("service", "t")
-            .distinct()
+        try:
+            earliest = new.agg(F.min("t")).first()[0]
+            if earliest is not None:
+                _overwrite(new, self.triggers, "day", "batch")
+                self._advance(new.groupBy("service").agg(F.min("t").alias("t_min")), earliest)
+        finally:
+            new.unpersist()
+
+    def _advance(self, firsts: DataFrame, earliest: int) -> None:
+        """Rerun the latch of each service from its earliest new trigger on."""
+        spark = firsts.sparkSession
+        windows = self.windows.read(spark, WINDOW_STATE)
+        # A window holding t started after t - hold: read only from that day on.
+        holding = (
+            windows.where((F.col("day") >= _day(F.lit(earliest - self.hold))) & F.col("service").isNotNull())
+            .join(firsts, "service")
+            .where((F.col("start_us") <= F.col("t_min")) & (F.col("t_min") < F.col("start_us") + F.lit(self.hold)))
+            .select("service", F.col("start_us").alias("_held"))
         )
-        fresh = window_openers(rerun, self.hold_s).select("service", "start_us")
+        points = (
+            firsts.join(holding, "service", "left")
+            .select("service", F.coalesce(F.col("_held"), F.col("t_min")).alias("p"))
+            .persist()
+        )
+        try:
+            from_day = points.agg(F.min("p")).first()[0] // MICROS_PER_DAY
+            stored = _read(spark, self.triggers, TRIGGER_LOG).where(F.col("day") >= F.lit(from_day))
+            rerun = stored.join(points, "service").where(F.col("t") >= F.col("p")).select("service", "t").distinct()
+            fresh = window_openers(rerun, self.hold_s).select("service", "start_us")
 
-        if has_windows:
-            old = _read(spark, self.windows, WINDOW_STATE).where(F.col("day") >= F.lit(from_day))
+            old = windows.where(F.col("day") >= F.lit(from_day))
             kept = (
                 old.where(F.col("service").isNotNull())
                 .join(points, "service", "left")
                 .where(F.col("p").isNull() | (F.col("start_us") < F.col("p")))
                 .select("service", "start_us")
             )
-            old_days = old.select("day")
-            windows_now = kept.unionByName(fresh)
-        else:
-            old_days = None
-            windows_now = fresh
-        dated = windows_now.withColumn("day", _day(F.col("start_us")))
-        days = dated.select("day") if old_days is None else dated.select("day").unionByName(old_days)
-        markers = days.distinct().select(
-            F.lit(None).cast("string").alias("service"), F.lit(None).cast("long").alias("start_us"), "day"
-        )
-        out = dated.unionByName(markers).checkpoint()
-        _overwrite(out.repartition("day").sortWithinPartitions("service", "start_us"), self.windows, "day")
+            dated = kept.unionByName(fresh).withColumn("day", _day(F.col("start_us")))
+            markers = old.select("day").distinct().select(
+                F.lit(None).cast("string").alias("service"), F.lit(None).cast("long").alias("start_us"), "day"
+            )
+            self.windows.replace(dated.unionByName(markers), ["service", "start_us"])
+        finally:
+            points.unpersist()
 
 
 def read_windows(spark: SparkSession, state: str, hold_s: int = HOLD_SECONDS) -> DataFrame:
     """The current windows: ``service``, ``start``, ``end``."""
     hold = hold_s * MICROS_PER_SECOND
     return (
-        _read(spark, f"{state}/windows", WINDOW_STATE)
+        DayTable(f"{state}/windows").read(spark, WINDOW_STATE)
         .where(F.col("service").isNotNull())
         .select(
             "service",

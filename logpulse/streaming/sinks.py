@@ -1,62 +1,11 @@
-"""Idempotent sinks for micro-batches, and running a stream until drained.
-
-Stateful aggregations in update mode emit, per micro-batch, the new value
-of every group that changed.  :func:`upsert_by_day` merges those rows into
-a keyed Parquet table partitioned by day: only the days the batch touched
-are rewritten (dynamic partition overwrite), and merging the same batch
-twice leaves the same table, so a replayed micro-batch is harmless.
-"""
+"""Running a stream until it is drained."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logpulse.session import checkpoint_root
-from logpulse.sources.store import path_exists
-
-
-def upsert_by_day(
-    spark: SparkSession, updates: DataFrame, root: str, keys: Sequence[str], day: str = "day"
-) -> int:
-    """Replace rows of ``root`` that share ``keys`` with ``updates``.
-
-    ``updates`` must carry the partition column ``day``.  It is
-    checkpointed first, which runs the micro-batch once and cuts the
-    lineage to the files about to be replaced.  Returns the number of days
-    rewritten.
-    """
-    checkpoint_root(spark)
-    fresh = updates.checkpoint()
-    days = [r[0] for r in fresh.select(day).distinct().collect()]
-    if not days:
-        return 0
-    merged = fresh
-    if path_exists(spark, root):
-        existing = (
-            spark.read.schema(fresh.schema).option("basePath", root).parquet(root).where(F.col(day).isin(days))
-        )
-        kept = existing.join(fresh.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(fresh).checkpoint()
-    (
-        merged.repartition(day)
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day)
-        .parquet(root)
-    )
-    return len(days)
-
-
-def read_keyed(spark: SparkSession, root: str, day: str = "day") -> DataFrame:
-    """A table written by :func:`upsert_by_day`, without its day column."""
-    return spark.read.option("basePath", root).parquet(root).drop(day)
-
 
 def run_until_drained(query: StreamingQuery, deadline_s: float = 0) -> None:
     """Process everything available, then stop; stop earlier at a deadline.

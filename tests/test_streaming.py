@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from logpulse.operators.incidents import incident_windows
 from logpulse.operators.metrics import metrics_1m
+from logpulse.plans.loads import read_metrics
 from logpulse.schema import EVENT_FIELDS
 from logpulse.sources import wire
 from logpulse.sources.store import read_logs
 from logpulse.streaming import aggregates, incidents
 from logpulse.streaming.ingest import IngestBatch, start_ingest
-from logpulse.streaming.sinks import read_keyed, run_until_drained, upsert_by_day
+from logpulse.streaming.sinks import run_until_drained
 from logpulse.streaming.sources import read_message_files
 from tests.support import mismatches, spark_rows
 
@@ -120,7 +121,7 @@ def test_unbounded_metrics_take_late_rows_into_old_minutes(spark):
         read_message_files(spark, source), f"{base}/m", f"{base}/ckpt", trigger="1 second"
     )
     run_until_drained(query)
-    got = read_keyed(spark, f"{base}/m")
+    got = read_metrics(spark, f"{base}/m")
     expected = metrics_1m(wire.decode_logs(all_messages(spark, source)))
     assert not mismatches(spark_rows(got.select(*expected.columns)), spark_rows(expected))
     first = got.where(F.col("minute") == F.lit("2026-12-14 10:00:00").cast("timestamp")).first()
@@ -167,14 +168,3 @@ def test_incident_state_matches_latch_whatever_the_arrival_order(spark):
     assert not mismatches(spark_rows(got), spark_rows(expected))
     starts = sorted(r["start"].strftime("%M:%S") for r in got.where(F.col("service") == "api").collect())
     assert starts == ["00:45", "02:30", "05:00"]
-
-
-def test_upsert_replaces_keys_and_keeps_other_days(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="logpulse-upsert-test-"), "t")
-    first = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "day int, k string, v int")
-    upsert_by_day(spark, first, root, ["k"])
-    again = spark.createDataFrame([(1, "a", 11)], "day int, k string, v int")
-    upsert_by_day(spark, again, root, ["k"])
-    upsert_by_day(spark, again, root, ["k"])
-    got = sorted((r["k"], r["v"]) for r in read_keyed(spark, root).collect())
-    assert got == [("a", 11), ("b", 20)]
