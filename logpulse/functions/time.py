@@ -33,13 +33,18 @@ def ts_literal(value) -> Column:
     return ts_literal(parsed)
 
 
-def to_millis(value) -> int:
-    """Epoch milliseconds of a UTC instant given as text or datetime."""
+def to_utc(value: str | _dt.datetime) -> _dt.datetime:
+    """A UTC instant given as text or datetime, as an aware UTC datetime."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value.strip().replace("T", " "))
     if value.tzinfo is None:
-        value = value.replace(tzinfo=_dt.timezone.utc)
-    return int(value.timestamp() * 1000)
+        return value.replace(tzinfo=_dt.timezone.utc)
+    return value.astimezone(_dt.timezone.utc)
+
+
+def to_millis(value) -> int:
+    """Epoch milliseconds of a UTC instant given as text or datetime."""
+    return int(to_utc(value).timestamp() * 1000)
 
 
 def floor_time(ts: Column, step_micros: int) -> Column:

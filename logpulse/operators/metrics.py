@@ -123,19 +123,22 @@ def overall_error_band(df: DataFrame, minutes: int, as_of) -> DataFrame:
     return rate.select("error_rate", health_band(F.col("error_rate")).alias("band"))
 
 
-def top_error_services(df: DataFrame, minutes: int, as_of) -> DataFrame:
-    """Services ranked by error count in the trailing window.
+def errors_by_service(df: DataFrame, minutes: int, as_of) -> DataFrame:
+    """Error count and mean latency per service in the trailing window.
 
-    Counts and mean latency are of error rows only; services without errors
-    are absent.  Mean latency is rounded to 1 decimal, ties to even.  There
-    is no row limit: the result has one row per erroring service.
+    Both are of error rows only; services without errors are absent.  Mean
+    latency is rounded to 1 decimal, ties to even.
     """
     errors = trailing(df, minutes, as_of).where(is_error())
-    agg = errors.groupBy("service").agg(
+    return errors.groupBy("service").agg(
         F.count(F.lit(1)).alias("errors"),
         F.bround(F.avg(F.col("latency_ms").cast("double")), 1).alias("avg_latency_ms"),
     )
-    return agg.orderBy(F.desc("errors"), F.asc("service"))
+
+
+def top_error_services(df: DataFrame, minutes: int, as_of) -> DataFrame:
+    """All services of :func:`errors_by_service`, most errors first."""
+    return errors_by_service(df, minutes, as_of).orderBy(F.desc("errors"), F.asc("service"))
 
 
 def error_rate_bands(df: DataFrame) -> DataFrame:

@@ -1,48 +1,44 @@
 """One refresh of the six-panel service-health dashboard as a long result.
 
-Each panel is its own small aggregate over the same scan; the union of six
-tiny results is the only thing that crosses panels.
+Panels over the same rows share one aggregate, so a refresh reads the recent
+rows three times and, for the newest arrivals, the whole input once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logpulse.functions.status import is_error
 from logpulse.operators import lag, metrics
 from logpulse.plans.reports import DASHBOARD_RANGE_MINUTES, REPORT_AS_OF, _logs, _minus_minutes
 
-PANEL_COLUMNS = ["panel", "time", "service", "value"]
-
 
-def _panel(df: DataFrame, name: str, time=None, service=None, value=None) -> DataFrame:
-    none_ts = F.lit(None).cast("timestamp")
-    none_s = F.lit(None).cast("string")
+def _panels(df: DataFrame, time: str | None = None, service: str | None = None, **values: str) -> DataFrame:
+    """``(panel, time, service, value)`` rows; ``values`` names the column of each panel."""
+    panels = [F.struct(F.lit(p).alias("panel"), F.col(c).cast("double").alias("value")) for p, c in values.items()]
     return df.select(
-        F.lit(name).alias("panel"),
-        (F.col(time) if time else none_ts).alias("time"),
-        (F.col(service) if service else none_s).alias("service"),
-        F.col(value).cast("double").alias("value"),
-    )
+        (F.col(time) if time else F.lit(None).cast("timestamp")).alias("time"),
+        (F.col(service) if service else F.lit(None).cast("string")).alias("service"),
+        F.inline(F.array(*panels)),
+    ).select("panel", "time", "service", "value")
 
 
 def dashboard_panels(df: DataFrame, as_of, range_minutes: int = DASHBOARD_RANGE_MINUTES) -> DataFrame:
-    """All six panels at ``as_of``, as ``(panel, time, service, value)`` rows."""
+    """All six panels at ``as_of``, as ``(panel, time, service, value)`` rows in no particular order."""
     start = _minus_minutes(str(as_of), range_minutes)
-    top = metrics.top_error_services(df, 15, as_of)
+    minutes = metrics.metrics_1m(metrics.minute_range(df, start, as_of))
+    recent = metrics.trailing(df, 5, as_of).agg(F.count(F.lit(1)).alias("total"), F.count_if(is_error()).alias("errors"))
+    rate = recent.withColumn("rate", metrics.error_rate(F.col("errors"), F.col("total")))
     parts = [
-        _panel(metrics.p95_latency_series(df, start, as_of), "p95_latency", "time", "service", "p95_latency_ms"),
-        _panel(metrics.error_rate_series(df, start, as_of), "error_rate", "time", "service", "error_rate"),
-        _panel(metrics.total_requests(df, 5, as_of), "total_requests", value="total"),
-        _panel(metrics.overall_error_rate(df, 5, as_of), "overall_error_rate", value="error_rate"),
-        _panel(top, "top_errors", service="service", value="errors"),
-        _panel(top, "top_errors_latency", service="service", value="avg_latency_ms"),
-        _panel(lag.ingestion_latency_series(df), "ingestion_latency", "time", value="ingestion_latency_ms"),
+        _panels(minutes, "minute", "service", p95_latency="p95_latency_ms", error_rate="error_rate"),
+        _panels(rate, total_requests="total", overall_error_rate="rate"),
+        _panels(metrics.errors_by_service(df, 15, as_of), None, "service", top_errors="errors", top_errors_latency="avg_latency_ms"),
+        _panels(lag.ingestion_latency(df), "event_time", ingestion_latency="latency_ms"),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.operators import audits, cleaning, incidents, lag, metrics, throughput, traces
+from logpulse.operators import audits, cleaning, incidents, lag, metrics, patterns, throughput, traces
 from logpulse.session import configure
 from logpulse.sources import wire
 from logpulse.sources.store import retained
@@ -236,6 +236,11 @@ def failed_traces(spark: SparkSession, folder: str) -> DataFrame:
     return traces.trace_failures(_logs(spark, folder))
 
 
+def error_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per service and message pattern, with first and last time."""
+    return patterns.error_patterns(_logs(spark, folder))
+
+
 def service_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Which services handle the same requests, and how often they fail together."""
     return traces.service_map(_logs(spark, folder))

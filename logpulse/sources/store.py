@@ -20,7 +20,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.functions.time import MICROS_PER_SECOND, floor_time, ts_literal, utc_date
+from logpulse.functions.time import MICROS_PER_SECOND, floor_time, to_utc, ts_literal, utc_date
 from logpulse.schema import LOG_COLUMNS, STORED
 from logpulse.sources.commits import Commits
 
@@ -78,19 +78,38 @@ def write_stored(df: DataFrame, root: str, partitions: int | None = None) -> Non
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (Hadoop) file system."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+def stored_days(spark: SparkSession, root: str) -> list[_dt.date]:
+    """The days that the store has folders for, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    names = [s.getPath().getName() for s in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    return sorted(_dt.date.fromisoformat(n[11:]) for n in names if n.startswith("event_date=") and n[11:12].isdigit())
 
 
-def read_logs(spark: SparkSession, root: str) -> DataFrame:
+def read_logs(spark: SparkSession, root: str, first: _dt.date | None = None, last: _dt.date | None = None) -> DataFrame:
     """The stored table with its declared schema, partition columns included.
 
-    Batches that maintenance has replaced are left out; see :mod:`.commits`.
+    With ``first`` or ``last``, only the folders of days in that range are listed
+    and read.  Batches that maintenance has replaced are left out; see :mod:`.commits`.
     """
     commits = Commits(spark, root)  # read before the folders are listed
-    return commits.visible(spark.read.schema(STORED).option("basePath", root).parquet(root))
+    paths = [root]
+    if first or last:
+        days = [d for d in stored_days(spark, root) if (first or d) <= d <= (last or d)]
+        paths = [f"{root}/event_date={d.isoformat()}" for d in days]
+    if not paths:
+        return spark.createDataFrame([], STORED)
+    return commits.visible(spark.read.schema(STORED).option("basePath", root).parquet(*paths))
+
+
+def newest_days(spark: SparkSession, root: str, n: int) -> DataFrame:
+    """The newest days of the store that hold at least ``n`` rows together; all days if there are fewer rows.
+
+    For reports on the newest ``n`` rows: the days read double until they suffice.
+    """
+    days, taken = stored_days(spark, root), 1
+    while taken < len(days) and read_logs(spark, root, days[-taken]).limit(n).count() < n:
+        taken *= 2
+    return read_logs(spark, root, days[-taken] if taken < len(days) else None)
 
 
 def in_range(df: DataFrame, start=None, end=None) -> DataFrame:
@@ -113,11 +132,12 @@ def scan_logs(
 ) -> DataFrame:
     """Read one time range ``[start, end)`` of chosen services from the store.
 
-    The ``event_date`` bounds prune partitions; the ``event_time`` and
-    ``service`` predicates are pushed to the Parquet reader.  Service names
-    match exactly: case and white space matter.
+    ``start`` and ``end`` are UTC instants as text or datetime.  Only the days in
+    range are listed; the ``event_time`` and ``service`` predicates are pushed to
+    the Parquet reader.  Service names match exactly: case and white space matter.
     """
-    df = in_range(read_logs(spark, root), start, end)
+    first, last = (None if t is None else to_utc(t).date() for t in (start, end))
+    df = in_range(read_logs(spark, root, first, last), start, end)
     if services is not None:
         df = df.where(F.col("service").isin(list(services)))
     return df
@@ -136,11 +156,7 @@ def retention_cut(as_of, days: int = 30) -> Column:
 
 def retention_cut_value(as_of, days: int = 30) -> _dt.datetime:
     """:func:`retention_cut` as a Python UTC datetime, for planning maintenance."""
-    if isinstance(as_of, str):
-        as_of = _dt.datetime.fromisoformat(as_of.strip().replace("T", " "))
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
-    shifted = as_of - _dt.timedelta(days=days)
+    shifted = to_utc(as_of) - _dt.timedelta(days=days)
     return shifted.replace(microsecond=0) + _dt.timedelta(seconds=1)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from logpulse.operators import audits, cleaning, incidents, lag, metrics, throughput, traces
+from logpulse.operators import audits, cleaning, incidents, lag, metrics, patterns, throughput, traces
 from logpulse.plans import dashboard, loads, reports, streams
 from logpulse.sources import store, wire
 from tests.support import assert_matches_sql, data_folder, duck
@@ -46,6 +46,7 @@ BATCH_JOBS = [
     (reports.incident_effects, incidents.INCIDENT_IMPACT_SQL),
     (reports.services_in_incident, incidents.INCIDENT_OVERLAP_SQL),
     (reports.failed_traces, traces.TRACE_FAILURES_SQL),
+    (reports.error_messages, patterns.ERROR_PATTERNS_SQL),
     (reports.service_pairs, traces.SERVICE_MAP_SQL),
     (reports.slow_service_minutes, traces.SLOW_MINUTES_SQL),
     (reports.service_silences, traces.SILENT_SPELLS_SQL),
@@ -62,6 +63,7 @@ BATCH_JOBS = [
     (reports.retained_view, store.RETAINED_ROWS_SQL),
     (loads.compacted_store, loads.COMPACT_DAYS_SQL),
     (loads.registered_metrics, loads.REGISTER_VIEWS_SQL),
+    (loads.consolidated_store, loads.CONSOLIDATE_STORE_SQL),
     (loads.materialized_metrics, loads.LOGS_AND_LINES_METRICS_SQL),
 ]
 
