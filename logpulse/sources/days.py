@@ -48,9 +48,11 @@ class DayTable:
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The current rows, ``day`` included if ``schema`` has it; no rows before the first write."""
-        paths = [f"{self.root}/{day}/version={n}" for day, n in self.versions(spark).items()]
-        if not paths:
-            return spark.createDataFrame([], schema)
+        versions = self.versions(spark)
+        return self._read(spark, schema, versions) if versions else spark.createDataFrame([], schema)
+
+    def _read(self, spark: SparkSession, schema: T.StructType, versions: dict[str, int]) -> DataFrame:
+        paths = [f"{self.root}/{day}/version={n}" for day, n in versions.items()]
         return spark.read.schema(schema).option("basePath", self.root).parquet(*paths).select(*schema.names)
 
     def replace(self, rows: DataFrame, order: Sequence[str]) -> None:
@@ -83,10 +85,14 @@ class DayTable:
         """Put ``updates`` in place of the rows with the same ``keys`` on the same days; returns the number of days."""
         fresh = updates.persist()  # runs a micro-batch once
         try:
-            days = [r[0] for r in fresh.select("day").distinct().collect()]
+            days = {f"day={r[0]}" for r in fresh.select("day").distinct().collect()}
+            spark, rows = updates.sparkSession, fresh
+            touched = {day: n for day, n in self.versions(spark).items() if day in days}
+            if touched:
+                current = self._read(spark, fresh.schema, touched)
+                rows = current.join(fresh.select(*keys), list(keys), "left_anti").unionByName(fresh)
             if days:
-                current = self.read(updates.sparkSession, fresh.schema).where(F.col("day").isin(days))
-                self.replace(current.join(fresh.select(*keys), list(keys), "left_anti").unionByName(fresh), keys)
+                self.replace(rows, keys)
             return len(days)
         finally:
             fresh.unpersist()
