@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.operators import audits, cleaning, incidents, lag, metrics, patterns, throughput, traces
-from logpulse.session import configure
+from logpulse.session import configure, scratch_dir
 from logpulse.sources import wire
 from logpulse.sources.store import retained
 from logpulse.sources.tables import read_table
@@ -179,9 +179,22 @@ def incident_spans(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.incident_windows(_logs(spark, folder))
 
 
+def _written_windows(spark: SparkSession, logs: DataFrame) -> DataFrame:
+    """The incident windows of ``logs`` as a written table.
+
+    Spark then knows their true size before it plans a join to them: it sends
+    few windows to all tasks and leaves the log rows in place, and otherwise
+    exchanges both sides.
+    """
+    path = f"{scratch_dir(spark, 'windows')}/windows"
+    incidents.incident_windows(logs).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def incident_marked_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored row, marked when it falls in an incident of its service."""
-    return incidents.tag_incidents(_logs(spark, folder))
+    logs = _logs(spark, folder)
+    return incidents.tag_incidents(logs, _written_windows(spark, logs))
 
 
 def services_in_incident(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +204,8 @@ def services_in_incident(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Per incident window: requests, errors, error rate and p95 latency."""
-    return incidents.incident_impact(_logs(spark, folder))
+    logs = _logs(spark, folder)
+    return incidents.incident_impact(logs, _written_windows(spark, logs))
 
 
 def raw_decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,4 +273,4 @@ def service_silences(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF
 def incident_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Per incident window, the few hosts that carry most of its errors."""
     logs = _logs(spark, folder)
-    return traces.burst_hosts(logs, incidents.incident_windows(logs))
+    return traces.burst_hosts(logs, _written_windows(spark, logs))
