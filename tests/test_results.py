@@ -11,7 +11,7 @@ from types import SimpleNamespace
 import pytest
 
 from logpulse.operators.lag import ingestion_latency
-from logpulse.plans import loads, reports
+from logpulse.plans import loads, reports, streams
 from logpulse.schema import EVENT_FIELDS
 from logpulse.sources.store import newest_days, read_logs, scan_logs, write_logs
 from logpulse.sources.tables import read_table
@@ -82,6 +82,16 @@ def test_reads_of_the_store_list_only_their_days(spark, folder):
     assert len(newest_days(spark, root, 1).inputFiles()) < len(read_logs(spark, root).inputFiles())
 
 
+def test_live_lag_counts_every_accepted_line(spark, folder):
+    """The arrival stamp is the live clock, so the lags themselves are only checked for their order."""
+    rows = streams.stream_arrival_lag(spark, folder).collect()
+    assert len({r["minute"] for r in rows}) == len(rows) > 1
+    assert sum(r["events"] for r in rows) == decode_logs(read_table(spark, folder, "log_lines")).count()
+    for r in rows:
+        assert r["p50_lag_ms"] <= r["p95_lag_ms"] <= r["max_lag_ms"]
+        assert r["within_target_rate"] == (r["events"] - r["breaches"]) / r["events"]
+
+
 class Recorder:
     """Stands in for a topic reader or writer and keeps its settings."""
 
