@@ -3,7 +3,8 @@
 Texts are compared as templates: numbers, capitalised words and units become
 typed slots.  Windows of template words are joined by hash.  A match also needs
 consistent slots: where the question repeats a value, the document must repeat
-one in the same places.
+one in the same places.  Windows are joined by their lower-cased words as well,
+so a literal copy is found whatever its case and however few plain words it has.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from logpulse.llm.rows import prepare, sent_if_small
 from logpulse.llm.words import ALPHANUMERIC, member, mix, whole_windows, word_runs
 
-#: Words in a window, and how many of them must be plain words and not slots.
+#: Words in a window, and how many of them must be plain words for it to match with other values in its slots.
 WINDOW = 10
 PLAIN_WORDS = 5
 
@@ -36,6 +37,7 @@ cent cents dollar dollars euro euros percent degree degrees
 _U = np.uint64
 _STEP = _U(0xA24BAED4963EE407)
 _SLOTS = np.array([0, 0x1B56C4E9D0F1A3B7, 0x2545F4914F6CDD1D, 0x369DEA0F31A53F85], dtype=np.uint64)  # plain, number, name, unit
+_LITERAL = _U(0x5851F42D4C957F2D)  # keeps the hashes of literal windows apart from those of templates
 _LOWER = np.zeros(256, dtype=bool)
 _LOWER[0x61:0x7B] = _LOWER[0x80:] = True
 
@@ -67,18 +69,13 @@ def _template(run, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return kind[keep], np.where(kind == 0, run.hashes, _SLOTS[kind])[keep], value[keep], kept_before[run.bounds]
 
 
-def _windows(kind, words, value, bounds, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every window of ``size`` template words with enough plain ones."""
-    at = whole_windows(bounds, size)
-    if not len(at):
-        return at, np.zeros(0, np.uint64)
-    total = np.zeros(len(words) - size + 1, np.uint64)
+def _windows(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every ``size`` consecutive words, before mixing, at the position of its first word."""
+    total = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for i in range(size):
         total *= _STEP
         total += words[i : i + len(total)]
-    plain = np.append(0, np.cumsum(kind == 0))
-    at = at[plain[at + size] - plain[at] >= min(PLAIN_WORDS, size)]
-    return at, mix(total[at])
+    return total
 
 
 def _slot_pattern(kind, value, at: np.ndarray, size: int) -> np.ndarray:
@@ -94,7 +91,7 @@ def _slot_pattern(kind, value, at: np.ndarray, size: int) -> np.ndarray:
 
 
 def _emit(batches: Iterator[pa.RecordBatch], sizes: list[int] | None, longest: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Rows of ``id``, ``at``, ``window``, ``slots`` and ``exact``.
+    """Rows of ``id``, ``at``, ``size``, ``window``, ``slots`` and ``exact``; one per window as it stands, and one per template window.
 
     ``sizes`` None: each text in windows of ``longest`` words, or whole if it is shorter.
     """
@@ -106,23 +103,26 @@ def _emit(batches: Iterator[pa.RecordBatch], sizes: list[int] | None, longest: i
             kind, words, value, bounds = _template(run, units)
             many = np.diff(bounds)
             for size in sizes or sorted({min(longest, int(n)) for n in many if n}):
-                at, hashes = _windows(kind, words, value, bounds, size)
-                text = np.searchsorted(bounds, at, side="right") - 1
-                keep = np.ones(len(at), dtype=bool) if sizes else np.minimum(many[text], longest) == size
-                if wanted is not None:
-                    keep &= member(hashes, wanted)
-                at, hashes, text = at[keep], hashes[keep], text[keep]
-                exact = np.zeros(len(at), np.uint64)
-                for i in range(size if len(at) else 0):
-                    exact = exact * _STEP + value[at + i]
-                yield pa.record_batch({
-                    "id": batch["id"].take(pa.array(run.first + text)),
-                    "at": at - bounds[text],
-                    "size": np.full(len(at), size, np.int32),
-                    "window": hashes.view(np.int64),
-                    "slots": _slot_pattern(kind, value, at, size).view(np.int64),
-                    "exact": mix(exact).view(np.int64),
-                })
+                whole = whole_windows(bounds, size)
+                if not sizes:
+                    text = np.searchsorted(bounds, whole, side="right") - 1
+                    whole = whole[np.minimum(many[text], longest) == size]
+                plain = np.append(0, np.cumsum(kind == 0))
+                enough = whole[plain[whole + size] - plain[whole] >= min(PLAIN_WORDS, size)]
+                exact = _windows(value, size)
+                for literal, at, hashes in ((True, whole, mix(exact[whole] ^ _LITERAL)), (False, enough, mix(_windows(words, size)[enough]))):
+                    if wanted is not None:
+                        keep = member(hashes, wanted)
+                        at, hashes = at[keep], hashes[keep]
+                    text = np.searchsorted(bounds, at, side="right") - 1
+                    yield pa.record_batch({
+                        "id": batch["id"].take(pa.array(run.first + text)),
+                        "at": at - bounds[text],
+                        "size": np.full(len(at), size, np.int32),
+                        "window": hashes.view(np.int64),
+                        "slots": (np.zeros(len(at), np.uint64) if literal else _slot_pattern(kind, value, at, size)).view(np.int64),
+                        "exact": mix(exact[at]).view(np.int64),
+                    })
 
 
 _ROWS = "id long, at long, size int, window long, slots long, exact long"
@@ -136,14 +136,14 @@ def benchmark_leaks(
     Returns ``doc_id``, ``item_id``, ``n_windows`` (distinct windows of the item
     found), ``coverage`` (their share of all its windows), ``first_word``
     (where the first match starts) and ``reworded`` (no window holds the item's
-    own values).  An item shorter than ``window`` words must occur whole, and
-    one with fewer than five plain words in every window is never matched.
+    own values).  An item shorter than ``window`` words must occur whole.  A
+    window with fewer than five plain words must occur with its own values.
     Null texts and null ids match nothing; rows that repeat an id count as one
     document.  Other columns are not read.
     """
     prepare(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text")).where("id is not null and text is not null")
-    known = items.mapInArrow(lambda b: _emit(b, None, window, None), _ROWS).groupBy("id", "size", "window", "slots").agg(F.collect_set("exact").alias("known")).checkpoint()
+    known = items.mapInArrow(lambda b: _emit(b, None, window, None), _ROWS).select("id", "size", "window", "slots", F.col("exact").alias("known")).distinct().checkpoint()
     sizes = sorted(r[0] for r in known.select("size").distinct().collect())  # one to `window`
     n = known.select("window").distinct().count()
     wanted = None
@@ -151,10 +151,10 @@ def benchmark_leaks(
         wanted = np.sort(known.select("window").distinct().toArrow()["window"].to_numpy().view(np.uint64))
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     found = texts.mapInArrow(lambda b: _emit(b, sizes or [window], window, wanted), _ROWS)
-    total = known.groupBy("id").agg(F.count("*").alias("total"))
+    total = known.groupBy("id").agg(F.count_distinct("known").alias("total"))
     met = found.withColumnRenamed("id", "doc_id").join(known.withColumnRenamed("id", "item_id"), ["size", "window", "slots"])
     pairs = met.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("window", "slots").alias("n_windows"), F.min("at").alias("first_word"), F.max(F.array_contains("known", F.col("exact"))).alias("own")
+        F.count_distinct("known").alias("n_windows"), F.min("at").alias("first_word"), F.max(F.col("known") == F.col("exact")).alias("own")
     )
     return pairs.join(total, F.col("item_id") == F.col("id")).select(
         "doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("total")).alias("coverage"), "first_word", (~F.col("own")).alias("reworded")

@@ -22,15 +22,15 @@ from logpulse.llm.words import ALPHANUMERIC, whole_windows, window_hashes, word_
 #: Names that count wherever their words stand together, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Notices of which most words must be there.
+#: Notices of which most words must be there.  They hold no version numbers, so every version is found.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache",
+    "under the apache license": "apache",
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the gnu general public license version 3": "gpl",
+    "under the gnu general public license": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by nc 4 0": "cc-by-nc",
+    "under cc by nc": "cc-by-nc",
     "this work is licensed under a creative commons attribution": "cc-by",
 }
 

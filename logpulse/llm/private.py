@@ -3,7 +3,7 @@
 A Feistel network permutes the values of each format under a key, so equal
 values get equal pseudonyms in all documents, different values stay different,
 and a pseudonym is again a valid value: a card number passes its check digit, a
-date exists, a phone number can be dialled.
+date exists.  Phone numbers may have any digits, also ones that no network deals out.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,6}"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9])"
-PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
+PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 DATE = r"(?<![0-9-])(?:18|19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
@@ -90,12 +90,9 @@ def _card(value: Column, key: str) -> Column:
 
 def _phone(value: Column, key: str) -> Column:
     ten = F.substring(_digits(value), -10, 10)
-    new = permute(
-        _number(F.substring(ten, 1, 3)) - 200, (_number(F.substring(ten, 4, 3)) - 200) * 10_000 + _number(F.substring(ten, 7, 4)),
-        F.lit(800), F.lit(8_000_000), key, "phone",
-    )
+    new = permute(_number(F.substring(ten, 1, 3)), _number(F.substring(ten, 4, 7)), F.lit(1_000), F.lit(10_000_000), key, "phone")
     country = F.when(F.length(_digits(value)) == 11, "1").otherwise("")
-    return _fill(value, F.concat(country, _padded(new.l + 200, 3), _padded(new.r + 2_000_000, 7)))
+    return _fill(value, F.concat(country, _padded(new.l, 3), _padded(new.r, 7)))
 
 
 def _address(value: Column, key: str) -> Column:

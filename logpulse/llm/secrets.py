@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.llm.rows import prepare, sent_if_small, text_key
@@ -57,15 +57,21 @@ def find_parts(text: str | None) -> list[dict[str, int]]:
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
     """Weak parts (``key``, ``part``) that have their complement within ``scope`` characters.
 
-    Both sides are dealt into stretches of ``scope`` characters, so the join has
-    equal keys.  Parts do not overlap, so a stretch holds a bounded number.
+    Texts are dealt into stretches of ``scope`` characters, so the join has equal
+    keys: each part meets the parts that start in any stretch from its own start
+    to ``scope`` characters after its end.  Each such pair counts for both.
     """
-    stretch = F.floor(F.col("part.start") / scope)
-    weak = parts.where("part.rank >= 3").withColumn("near", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
-    other = parts.select("key", F.col("part").alias("other"), stretch.alias("near"))
-    close = F.greatest(F.col("part.start"), F.col("other.start")) - F.least(F.col("part.end"), F.col("other.end")) <= scope
+    def stretch(at: Column) -> Column:
+        return F.floor(at / scope)
+
+    reach = F.sequence(stretch(F.col("part.start")), stretch(F.col("part.end") + scope))
+    first = parts.select("key", F.col("part").alias("first"), F.explode(reach).alias("near"))
+    second = parts.select("key", F.col("part").alias("second"), stretch(F.col("part.start")).alias("near"))
+    close = (F.col("second.start") >= F.col("first.start")) & (F.col("second.start") - F.col("first.end") <= scope)
+    both = F.array(F.struct(F.col("first").alias("part"), F.col("second").alias("other")), F.struct(F.col("second").alias("part"), F.col("first").alias("other")))
+    pairs = first.join(second, ["key", "near"]).where(close).select("key", F.inline(both)).where("part.rank >= 3")
     secret, identity = F.col("other.rank").isin(0, 2, 3), F.col("other.rank").isin(1, 4)
-    met = weak.join(other, ["key", "near"]).where(close).groupBy("key", "part").agg(F.max(secret).alias("secret"), F.max(identity).alias("identity"))
+    met = pairs.groupBy("key", "part").agg(F.max(secret).alias("secret"), F.max(identity).alias("identity"))
     needs = F.when(F.col("part.rank") == 3, F.col("identity")).when(F.col("part.rank") == 4, F.col("secret")).otherwise(F.col("secret") & F.col("identity"))
     return met.where(needs).groupBy("key").agg(F.collect_set("part").alias("linked"))
 

@@ -52,3 +52,14 @@ def test_filter_keeps_clean_rows_as_they_are(spark):
     assert kept.columns == docs.columns and sorted(r.text or "" for r in kept.collect()) == ["", "clean"]
     assert without_leaks(docs, items(spark).limit(0)).count() == 4
     assert benchmark_leaks(frame(spark, []), items(spark)).count() == 0
+
+
+def found_pairs(spark, texts, questions):
+    table = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.reworded for r in benchmark_leaks(frame(spark, texts), table).collect()}
+
+
+def test_literal_copies_in_any_case(spark):
+    question = "Anna Bell meets Carl in Rome and Dora in Oslo before Emil leaves for Bonn with Fred"
+    texts = [f"so {q} then" for q in (question, question.lower(), question.upper())]
+    assert found_pairs(spark, texts, [question]) == {(i, 0): False for i in range(3)}

@@ -35,3 +35,9 @@ def test_notices_with_changes(spark):
     assert [(r.labels, r.base_labels, r.n_base) for r in rows] == [("mit", "", 0), ("mit", "", 0), ("", "", 0), ("cc-by-nc", "", 0)]
     assert rows[0].score == 1 and rows[2].score == 0
     assert license_marks(frame(spark, [])).count() == 0
+
+
+def test_notices_of_every_version(spark):
+    texts = ["Licensed under CC BY-NC 3.0", "Licensed under CC BY-NC 2.5.", "licensed under CC BY-NC-SA 4.0", "Distributed under CC BY-NC 3.0", "Licensed under CC BY 4.0"]
+    rows = license_marks(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["cc-by-nc"] * 4 + [""]

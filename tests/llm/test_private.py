@@ -25,6 +25,14 @@ def test_permutation_is_one_to_one(spark):
     assert len(rows) == 77 and all(0 <= r.p.l < 7 and 0 <= r.p.r < 11 for r in rows)
 
 
+def test_phone_numbers_with_any_digits(spark):
+    values = ["+1 (017) 555-7713", "(117) 055-7713", "017-155-7713", "000.000.0000"]
+    rows = {r.doc_id: r for r in pseudonymise(frame(spark, [f"call {v} now" for v in values]), "k").collect()}
+    for i, v in enumerate(values):
+        assert v not in rows[i].text and shape(rows[i].text) == shape(f"call {v} now") and rows[i].n_replaced == 1
+    assert rows[0].text.startswith("call +1 (")
+
+
 def test_values_keep_their_format(spark):
     values = ["4539578763621486", "4539 5787 6362 1486", "+1 (403) 555-9312", "403-555-9312", "123-45-6789", "1987-02-28", "2000-02-29", "10.20.30.40", "rlh.46@mail4.example.com"]
     texts = [f"a {v}, b {v} c" for v in values] + ["999.1.1.1 and 2021-02-31 and 000-12-3456 stay"] + odd_texts()

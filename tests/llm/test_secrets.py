@@ -51,6 +51,13 @@ def test_weak_parts_need_their_complement(spark):
     assert kinds == {0: ["account", "key"], 1: [], 2: [], 3: [], 4: ["endpoint", "account", "key"], 5: [], 6: ["access", "key"], 7: ["account", "key"]}
 
 
+def test_scope_runs_from_end_to_start(spark):
+    long = "aB3d" * 110
+    texts = [f"{'x ' * n}{a}{' ' * gap}{b}" for n in range(0, 100, 9) for a, b in ((long, "user=anna"), ("user=anna", long), (KEY + KEY[:28], "user=anna")) for gap in (150, 200, 201)]
+    got = spans(spark, texts)
+    assert [len(got[i]) for i in range(len(texts))] == [2, 2, 0] * (len(texts) // 3)
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = frame(spark, ["a password=hunter22 b", None, "", "clean"], [3, None, 3, 4]).withColumnRenamed("lang", "spans").withColumnRenamed("source", "row")
     masked = mask_secrets(docs.union(docs.limit(1)))
