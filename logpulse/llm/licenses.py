@@ -30,14 +30,14 @@ NOTICES = {
     "under the gnu general public license": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "under cc by nc": "cc-by-nc",
+    "cc by nc": "cc-by-nc",
     "this work is licensed under a creative commons attribution": "cc-by",
 }
 
 #: Words in a run for phrases and for notices.
 PHRASE_RUN, NOTICE_RUN = 2, 3
 
-#: Diagonals this close belong to one notice, and the share of a notice that must be found.
+#: Diagonals this close belong to one notice, and the share of a notice's words that must be found.
 NEAR = 3
 FOUND = 0.7
 
@@ -81,17 +81,22 @@ def license_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     phrases = votes.where("phrase and size(at) = runs").select("text_key", "label", "phrase", F.col("diagonal").alias("first"), (F.col("diagonal") + F.col("words") - 1).alias("last"), F.lit(1.0).alias("share"))
     order = Window.partitionBy("text_key", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEAR, F.lit(True))
+
+    def of_run(at: Column) -> Column:
+        return F.sequence(at, at + NOTICE_RUN - 1)
+
+    # Words count, not runs: one changed word breaks up to three runs.
     merged = (
         votes.where("not phrase").withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-        .groupBy("text_key", "label", "phrase", "template", "span", "runs")
+        .groupBy("text_key", "label", "phrase", "template", "span", "words")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("found"),
+            F.size(F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_list("at")), of_run)))).alias("found"),
             F.min(F.col("diagonal") + F.array_min("at")).alias("first"),
             F.max(F.col("diagonal") + F.array_max("at")).alias("last"),
         )
     )
-    notices = merged.where(F.col("found") >= FOUND * F.col("runs")).select(
-        "text_key", "label", "phrase", "first", (F.col("last") + NOTICE_RUN - 1).alias("last"), (F.col("found") / F.col("runs")).alias("share")
+    notices = merged.where(F.col("found") >= FOUND * F.col("words")).select(
+        "text_key", "label", "phrase", "first", (F.col("last") + NOTICE_RUN - 1).alias("last"), (F.col("found") / F.col("words")).alias("share")
     )
     return phrases.union(notices)
 

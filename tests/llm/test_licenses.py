@@ -41,3 +41,9 @@ def test_notices_of_every_version(spark):
     texts = ["Licensed under CC BY-NC 3.0", "Licensed under CC BY-NC 2.5.", "licensed under CC BY-NC-SA 4.0", "Distributed under CC BY-NC 3.0", "Licensed under CC BY 4.0"]
     rows = license_marks(frame(spark, texts)).orderBy("doc_id").collect()
     assert [r.labels for r in rows] == ["cc-by-nc"] * 4 + [""]
+
+
+def test_short_notices_with_one_changed_word(spark):
+    texts = ["This work is licensed under the Creative Commons Attribution 4.0", "Licensed under the CC BY-NC 4.0 license", "This work is licensed under a new name"]
+    rows = license_marks(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["cc-by", "cc-by-nc", ""]
