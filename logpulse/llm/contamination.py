@@ -78,16 +78,14 @@ def _windows(words: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def _slot_pattern(kind, value, at: np.ndarray, size: int) -> np.ndarray:
-    """Per window, one number for which of its slots hold equal values."""
-    pattern = np.zeros(len(at), np.uint64)
+def _first_equal(kind, value, at: np.ndarray, size: int) -> pa.Array:
+    """Per window, for each of its words the place of the first slot with the same value, or its own place."""
+    first = np.tile(np.arange(size, dtype=np.int16), (len(at), 1))
     for j in range(1, size):
-        back = np.zeros(len(at), np.uint64)
-        for i in range(j):
+        for i in reversed(range(j)):
             same = (kind[at + j] > 0) & (kind[at + i] == kind[at + j]) & (value[at + i] == value[at + j])
-            back = np.where(same, _U(i + 1), back)
-        pattern = pattern * _STEP + back
-    return mix(pattern)
+            first[same, j] = i
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * np.int32(size)), pa.array(first.ravel()))
 
 
 def _emit(batches: Iterator[pa.RecordBatch], sizes: list[int] | None, longest: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -120,12 +118,12 @@ def _emit(batches: Iterator[pa.RecordBatch], sizes: list[int] | None, longest: i
                         "at": at - bounds[text],
                         "size": np.full(len(at), size, np.int32),
                         "window": hashes.view(np.int64),
-                        "slots": (np.zeros(len(at), np.uint64) if literal else _slot_pattern(kind, value, at, size)).view(np.int64),
+                        "slots": pa.array([[]] * len(at), pa.list_(pa.int16())) if literal else _first_equal(kind, value, at, size),
                         "exact": mix(exact[at]).view(np.int64),
                     })
 
 
-_ROWS = "id long, at long, size int, window long, slots long, exact long"
+_ROWS = "id long, at long, size int, window long, slots array<smallint>, exact long"
 
 
 def benchmark_leaks(
@@ -143,7 +141,7 @@ def benchmark_leaks(
     """
     prepare(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text")).where("id is not null and text is not null")
-    known = items.mapInArrow(lambda b: _emit(b, None, window, None), _ROWS).select("id", "size", "window", "slots", F.col("exact").alias("known")).distinct().checkpoint()
+    known = items.mapInArrow(lambda b: _emit(b, None, window, None), _ROWS).select("id", "size", "window", F.col("slots").alias("repeats"), F.col("exact").alias("known")).distinct().checkpoint()
     sizes = sorted(r[0] for r in known.select("size").distinct().collect())  # one to `window`
     n = known.select("window").distinct().count()
     wanted = None
@@ -152,7 +150,9 @@ def benchmark_leaks(
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     found = texts.mapInArrow(lambda b: _emit(b, sizes or [window], window, wanted), _ROWS)
     total = known.groupBy("id").agg(F.count_distinct("known").alias("total"))
-    met = found.withColumnRenamed("id", "doc_id").join(known.withColumnRenamed("id", "item_id"), ["size", "window", "slots"])
+    # Slots that are equal in the item must be equal in the document; others may be.
+    repeated = F.forall(F.transform("repeats", lambda first, place: F.get("slots", first) == F.get("slots", place)), lambda same: same)
+    met = found.withColumnRenamed("id", "doc_id").join(known.withColumnRenamed("id", "item_id"), ["size", "window"]).where(repeated)
     pairs = met.groupBy("doc_id", "item_id").agg(
         F.count_distinct("known").alias("n_windows"), F.min("at").alias("first_word"), F.max(F.col("known") == F.col("exact")).alias("own")
     )

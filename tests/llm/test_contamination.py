@@ -63,3 +63,14 @@ def test_literal_copies_in_any_case(spark):
     question = "Anna Bell meets Carl in Rome and Dora in Oslo before Emil leaves for Bonn with Fred"
     texts = [f"so {q} then" for q in (question, question.lower(), question.upper())]
     assert found_pairs(spark, texts, [question]) == {(i, 0): False for i in range(3)}
+
+
+def test_questions_with_few_plain_words(spark):
+    texts = ["so What is the capital of France then", "what is the capital of france", "What is the capital of Spain", "the answer to 7 8 9 10 is 12"]
+    assert found_pairs(spark, texts, ["What is the capital of France", "7 8 9 10"]) == {(0, 0): False, (1, 0): False, (3, 1): False}
+
+
+def test_different_values_may_become_equal(spark):
+    texts = ["so Tom has 4 apples and buys 4 pears", "so Tom has 6 apples and buys 7 pears"]
+    questions = ["Tom has 3 apples and buys 5 pears", "Tom has 2 apples and buys 2 pears"]
+    assert found_pairs(spark, texts, questions) == {(0, 0): True, (0, 1): True, (1, 0): True}
