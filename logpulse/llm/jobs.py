@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logpulse.llm.bpe import encode_texts, read_vocabulary
 from logpulse.llm.contamination import benchmark_leaks
 from logpulse.llm.licenses import license_marks
+from logpulse.llm.lines import keep_lines, line_bitmaps
 from logpulse.llm.near import near_duplicates
 from logpulse.llm.private import pseudonymise
 from logpulse.llm.quality import THRESHOLD, fit_quality, quality_score
@@ -104,3 +105,10 @@ def private_numbers(spark: SparkSession, folder: str, key: str = "documents") ->
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector, how many of its label have a cosine of 0.93 or more with it, and their group."""
     return near_vectors(read_table(spark, folder, "embeddings"), least=0.93)
+
+
+def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its lines an earlier document already has, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    left = keep_lines(docs, line_bitmaps(docs))
+    return left.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
