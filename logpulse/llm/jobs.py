@@ -18,6 +18,7 @@ from logpulse.llm.repeats import remove_repeats
 from logpulse.llm.secrets import KINDS, find_secrets
 from logpulse.llm.shards import shard_documents
 from logpulse.llm.vectors import near_vectors
+from logpulse.llm.whitening import fit_whitening, whiten
 from logpulse.sources.tables import read_table
 
 
@@ -112,3 +113,18 @@ def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     left = keep_lines(docs, line_bitmaps(docs))
     return left.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and leading component, its whitened coordinate, with the share of variance that the component explains."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = fit_whitening(vectors, components=4)
+    if model is None:
+        return spark.createDataFrame([], columns)
+    rows = whiten(vectors, model).select("row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    return rows.select(
+        F.col("vec_id").cast("long").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).cast("double").alias("explained"), F.lit(float(model.identity_error)).alias("identity_error"),
+    )
