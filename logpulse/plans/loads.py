@@ -10,10 +10,9 @@ checkpoint root, run the library function and read the result back.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.time import MICROS_PER_MINUTE, minute_of, utc_date
@@ -24,7 +23,7 @@ from logpulse.session import configure, scratch_dir
 from logpulse.sources import catalog, maintenance, wire
 from logpulse.sources.days import DayTable
 from logpulse.sources.ingest import split_direct_inserts, stamp_ingest
-from logpulse.sources.store import RETAINED_ROWS_SQL, SQL_EVENT_DATE, read_logs, scan_logs, write_logs
+from logpulse.sources.store import RETAINED_ROWS_SQL, SQL_EVENT_DATE, append_logs, read_logs, scan_logs, write_logs
 from logpulse.sources.wire import DECODED_LINES_CTES
 from logpulse.sources.tables import read_table
 
@@ -38,6 +37,10 @@ RETENTION_DAYS = 30
 #: Days before this date are closed and may be compacted.
 CLOSED_BEFORE = "2026-12-15"
 
+#: Touched minutes this near are read in one stretch, and how many stretches one refresh reads at most.
+NEAR_MINUTES = 10
+MOST_STRETCHES = 100
+
 STORED_EVENT_COLUMNS = EVENT_FIELDS + ["ingested_at", "event_date"]
 STORED_LOG_COLUMNS = LOG_COLUMNS + ["event_date"]
 
@@ -46,20 +49,26 @@ STORED_LOG_COLUMNS = LOG_COLUMNS + ["event_date"]
 
 
 def load_messages(
-    raw: DataFrame, root: str, quarantine: str, batch_id: str, as_of=None
+    raw: DataFrame, root: str, quarantine: str, batch_id: str, as_of=None, stream: str | None = None, again: bool = True
 ) -> None:
     """Decode raw messages, stamp arrival, append to the store, quarantine rejects.
 
-    Both writes replace their own ``batch_id`` partitions, so running the
+    Both writes replace what the same ``batch_id`` wrote before, so running the
     same load again leaves one copy.  The decoded lines are persisted so
     the messages are parsed once for both outputs.  Messages that carry
-    ``arrived_at`` are stamped with it instead of ``as_of``.
+    ``arrived_at`` are stamped with it instead of ``as_of``.  A batch of a
+    ``stream`` is added to that stream's partitions; ``again`` says that it may
+    have been written before.
     """
     decoded = wire.decode(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stamped = [c for c in ("arrived_at",) if c in raw.columns]
         events = wire.accepted(decoded, stamped)
-        write_logs(stamp_ingest(events, F.col("arrived_at") if stamped else as_of), root, batch_id)
+        rows = stamp_ingest(events, F.col("arrived_at") if stamped else as_of)
+        if stream:
+            append_logs(rows, root, batch_id, stream, again)
+        else:
+            write_logs(rows, root, batch_id)
         write_quarantine(wire.rejected(decoded), quarantine, batch_id)
     finally:
         decoded.unpersist()
@@ -98,34 +107,55 @@ def refresh_metrics(spark: SparkSession, root: str, table: DayTable, new_rows: D
     """Bring the stored minute metrics up to date after ``new_rows`` were stored.
 
     Every minute touched by ``new_rows`` is recomputed from the whole store
-    (late rows included) and takes the place of the stored one.  Per day, only
-    the time between its first and last touched minute is read.  An empty table
-    is built from the whole store.  Returns the number of touched days.
+    (late rows included) and takes the place of the stored one.  Only the touched
+    stretches of time are read, so one late row costs its own minute.  An empty
+    table is built from the whole store.  Returns the number of touched days.
     """
-    if not table.versions(spark):
+    if not table.exists(spark):
         return table.upsert(_dated(metrics.metrics_1m(read_logs(spark, root))), ["minute", "service"])
     touched = new_rows.select(minute_of(F.col("event_time")).alias("minute")).distinct().persist()
     try:
-        minute = F.col("minute")
-        spans = touched.groupBy(utc_date(minute).alias("day")).agg(
-            F.unix_micros(F.min(minute)).alias("first"), F.unix_micros(F.max(minute)).alias("last")
-        ).collect()  # one row per day
-        if not spans:
-            return 0
-        event = F.col("event_time")
-        near = [
-            (F.col("event_date") == F.lit(s["day"]))
-            & (event >= F.timestamp_micros(F.lit(s["first"])))
-            & (event < F.timestamp_micros(F.lit(s["last"] + MICROS_PER_MINUTE)))
-            for s in spans
-        ]
-        rows = read_logs(spark, root).where(reduce(or_, near))
-        fresh = metrics.metrics_1m(rows.join(touched, minute_of(event) == touched["minute"], "left_semi"))
+        rows = in_stretches(read_logs(spark, root), touched_stretches(touched))
+        fresh = metrics.metrics_1m(rows.join(touched, minute_of(F.col("event_time")) == touched["minute"], "left_semi"))
         return table.upsert(_dated(fresh), ["minute", "service"])
     finally:
         touched.unpersist()
 
 
+def touched_stretches(minutes: DataFrame, most: int = MOST_STRETCHES) -> list[tuple[int, int]]:
+    """The stretches of time that ``minutes`` cover, as first and last minute in microseconds.
+
+    Minutes at most :data:`NEAR_MINUTES` apart share a stretch, and where there are
+    more than ``most`` stretches, the nearest ones are joined.
+    """
+    at = F.unix_micros("minute")
+    order = Window.partitionBy(utc_date(F.col("minute"))).orderBy("minute")
+    gap = at - F.lag(at).over(order)
+    begins = F.coalesce(gap > NEAR_MINUTES * MICROS_PER_MINUTE, F.lit(True)).cast("int")
+    marked = minutes.select("minute", utc_date(F.col("minute")).alias("day"), begins.alias("begins"))
+    runs = marked.select("*", F.sum("begins").over(order).alias("run")).groupBy("day", "run").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    found = sorted((r["first"], r["last"]) for r in runs.collect())  # at most 24 * 60 / NEAR_MINUTES per day
+    gaps = sorted(b[0] - a[1] for a, b in zip(found, found[1:]))
+    limit = gaps[len(found) - most - 1] if len(found) > most else -1
+    joined: list[tuple[int, int]] = []
+    for first, last in found:
+        if joined and first - joined[-1][1] <= limit:
+            joined[-1] = (joined[-1][0], last)
+        else:
+            joined.append((first, last))
+    return joined
+
+
+def in_stretches(logs: DataFrame, stretches: list[tuple[int, int]]) -> DataFrame:
+    """Stored rows within ``stretches``; both days and times reach the scan as filters."""
+    within = F.lit(False)
+    for first, last in stretches:
+        start, end = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last + MICROS_PER_MINUTE))
+        days = F.col("event_date").between(utc_date(start), utc_date(F.timestamp_micros(F.lit(last))))
+        within |= days & (F.col("event_time") >= start) & (F.col("event_time") < end)
+    return logs.where(within)
+
+
 def _dated(minutes: DataFrame) -> DataFrame:
     return minutes.withColumn("day", utc_date(F.col("minute")))
 
@@ -204,9 +234,8 @@ def compacted_store(spark: SparkSession, folder: str) -> DataFrame:
 def registered_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Register the store in SQL and read the minute-metrics view."""
     root = _stored(spark, folder, "views")
-    database = catalog.free_database(spark, root)
-    catalog.register_views(spark, root, database)
-    return spark.table(f"{database}.logs_metrics_1m")
+    catalog.register_views(spark, root, replace=True)
+    return catalog.metrics_view(spark)
 
 
 def message_dump_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,8 @@ class _RefreshMetrics:
         self.table = table
 
     def __call__(self, spark: SparkSession, root: str, batch: str) -> None:
-        new_rows = read_logs(spark, root).where(F.col("batch_id") == batch)
+        stream = F.col("writer").startswith(batch.rpartition("-")[0])  # chooses partitions
+        new_rows = read_logs(spark, root).where(stream & (F.col("batch_id") == batch))
         refresh_metrics(spark, root, self.table, new_rows)
 
 

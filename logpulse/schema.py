@@ -46,12 +46,13 @@ LOGS = T.StructType(
     ]
 )
 
-#: Stored table: the log columns plus the two partition columns.
+#: Stored table: the log columns, the batch a row came in, and the two partition columns.
 STORED = T.StructType(
     LOGS.fields
     + [
-        T.StructField("event_date", T.DateType()),
         T.StructField("batch_id", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("writer", T.StringType()),
     ]
 )
 

@@ -14,29 +14,9 @@ filter on that reads only the days asked for.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.sources.commits import Commits
-
-LOGS_TABLE_DDL = """
-CREATE TABLE IF NOT EXISTS {db}.logs (
-  event_time TIMESTAMP,
-  ingested_at TIMESTAMP,
-  service STRING,
-  level STRING,
-  status_code INT,
-  latency_ms FLOAT,
-  message STRING,
-  host STRING,
-  trace_id STRING,
-  event_date DATE,
-  batch_id STRING
-) USING parquet
-PARTITIONED BY (event_date, batch_id)
-LOCATION '{location}'
-"""
+from logpulse.sources.store import create_logs
 
 #: Per minute and service: requests, errors, error rate, p95 and p50 latency.
 METRICS_1M_VIEW = """
@@ -66,59 +46,27 @@ LIMIT 1000
 """
 
 
-def _location_of(spark: SparkSession, table: str) -> str | None:
-    if not spark.catalog.tableExists(table):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    for row in rows:
-        if row[0] == "Location":
-            return row[1]
-    return None
-
-
-def _same_location(a: str, b: str) -> bool:
-    def norm(p: str) -> str:
-        return p.replace("file://", "").replace("file:", "").rstrip("/")
-
-    return norm(a) == norm(b)
+def register_views(spark: SparkSession, location: str, database: str = "logs_db", replace: bool = False) -> None:
+    """Create the database, its ``logs`` and the analytic views if absent.
 
-
-def free_database(spark: SparkSession, location: str, database: str = "logs_db") -> str:
-    """``database``, or a name made from ``location`` if its logs table lies elsewhere."""
-    current = _location_of(spark, f"{database}.logs")
-    if current is None or _same_location(current, location):
-        return database
-    return f"{database}_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
-
-
-def register_views(spark: SparkSession, location: str, database: str = "logs_db") -> None:
-    """Create the database, table and views if absent, and pick up partitions.
-
-    Registering again changes nothing except adding partitions written since.
-    A table of the same name over another location is an error; nothing is dropped.
+    They follow every later load and maintenance run.  Registering again changes
+    nothing.  If ``logs`` shows another store, that is an error, or with
+    ``replace`` it is switched to this one; no rows are touched.
     """
-    table = f"{database}.logs"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    current = _location_of(spark, table)
-    if current is not None and not _same_location(current, location):
-        raise ValueError(f"{table} already exists at {current}")
-    spark.sql(LOGS_TABLE_DDL.format(db=database, location=location.replace("'", "\\'")))
-    sync_partitions(spark, table)
+    logs = f"SELECT * FROM {create_logs(spark, location)}"
+    if spark.catalog.tableExists(f"{database}.logs"):
+        text = next(r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {database}.logs").collect() if r[0] == "View Text")
+        if text != logs and not replace:
+            raise ValueError(f"{database}.logs already shows another store: {text}")
+        spark.sql(f"ALTER VIEW {database}.logs AS {logs}")
+    else:
+        spark.sql(f"CREATE VIEW {database}.logs AS {logs}")
     spark.sql(METRICS_1M_VIEW.format(db=database, name="logs_metrics_1m", day=""))
     spark.sql(METRICS_1M_VIEW.format(db=database, name="logs_metrics_1m_by_day", day="event_date, "))
     spark.sql(INGESTION_LATENCY_VIEW.format(db=database))
 
 
-def sync_partitions(spark: SparkSession, table: str) -> None:
-    """Make the catalog's partitions match the batches that readers of the store see."""
-    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
-    location = _location_of(spark, table)
-    hidden = Commits(spark, location).hidden_partitions() if location else []
-    for at in range(0, len(hidden), 500):
-        parts = ", ".join(f"PARTITION (event_date='{d}', batch_id='{b}')" for d, b in hidden[at : at + 500])
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
-
-
 def metrics_view(spark: SparkSession, database: str = "logs_db") -> DataFrame:
     return spark.table(f"{database}.logs_metrics_1m")
 

@@ -1,11 +1,4 @@
-"""Derived tables that are kept current by replacing whole days.
-
-Layout: ``<root>/day=<day>/version=<n>/``.  An update writes every day that it
-touches anew, under a higher version, and Spark moves each of these folders into
-place in one step.  Readers take the highest version of each day.  So a crash at
-any point leaves every day complete, in its old or its new form, and an update
-that runs again gives the same table.  One writer at a time per table.
-"""
+"""Derived tables that are kept current by replacing whole days."""
 
 from __future__ import annotations
 
@@ -16,80 +9,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Seconds that a replaced version stays, for readers that started before.
+from logpulse.sources.parts import Part, PartTable
+
+#: Seconds that a replaced day stays on disk, for readers that started before.
 KEEP_REPLACED_S = 600
 
 
 class DayTable:
     """The table at ``root``.  Rows to write carry the column ``day``.
 
-    The object removes replaced versions that it wrote itself.  Those of an
-    earlier run stay; readers ignore them.
+    Each day is swapped in one step, so a crash leaves every day complete, and an
+    update that runs again gives the same table.  One writer at a time per table.
+    The object removes replaced folders that it wrote itself; others stay.
     """
 
     def __init__(self, root: str, keep_s: float = KEEP_REPLACED_S):
-        self.root = root
+        self.table = PartTable(root, ["day"])
         self.keep_s = keep_s
-        self._written: dict[str, int] = {}
-        self._replaced: list[tuple[float, str, int]] = []
-
-    def _files(self, spark: SparkSession):
-        path = spark._jvm.org.apache.hadoop.fs.Path
-        return path, path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._written: dict[Part, str] = {}
+        self._replaced: list[tuple[float, str]] = []
 
-    def versions(self, spark: SparkSession) -> dict[str, int]:
-        """The current version of each day, by folder name."""
-        path, fs = self._files(spark)
-        found: dict[str, int] = {}
-        for status in fs.globStatus(path(self.root, "day=*/version=*")) or []:
-            day, version = status.getPath().getParent().getName(), int(status.getPath().getName().partition("=")[2])
-            found[day] = max(version, found.get(day, 0))
-        return found
+    def exists(self, spark: SparkSession) -> bool:
+        return self.table.exists(spark)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The current rows, ``day`` included if ``schema`` has it; no rows before the first write."""
-        versions = self.versions(spark)
-        return self._read(spark, schema, versions) if versions else spark.createDataFrame([], schema)
-
-    def _read(self, spark: SparkSession, schema: T.StructType, versions: dict[str, int]) -> DataFrame:
-        paths = [f"{self.root}/{day}/version={n}" for day, n in versions.items()]
-        return spark.read.schema(schema).option("basePath", self.root).parquet(*paths).select(*schema.names)
+        if not self.exists(spark):
+            return spark.createDataFrame([], schema)
+        return self.table.read(spark).select(*schema.names)
 
     def replace(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Put ``rows`` in place of all rows of their days, sorted by ``order`` within a day."""
-        spark = rows.sparkSession
-        version = 1 + max(self.versions(spark).values(), default=0)
-        (
-            rows.withColumn("version", F.lit(version))
-            .repartition("day")
-            .sortWithinPartitions("day", *order)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "version")
-            .parquet(self.root)
-        )
-        self._forget(spark, [day for day, n in self.versions(spark).items() if n == version], version)
-
-    def _forget(self, spark: SparkSession, days: list[str], version: int) -> None:
+        folders = self.table.put(rows.repartition("day").sortWithinPartitions("day", *order))
         now = time.monotonic()
-        for day in days:
-            if day in self._written:
-                self._replaced.append((now, day, self._written[day]))
-            self._written[day] = version
-        path, fs = self._files(spark)
+        self._replaced += [(now, self._written[day]) for day in folders if day in self._written]
+        self._written |= folders
+        path, fs = self.table._files(rows.sparkSession)
         while self._replaced and now - self._replaced[0][0] >= self.keep_s:
-            _, day, old = self._replaced.pop(0)
-            fs.delete(path(self.root, f"{day}/version={old}"), True)  # written by this object
+            fs.delete(path(self._replaced.pop(0)[1]), True)  # written by this object
 
     def upsert(self, updates: DataFrame, keys: Sequence[str]) -> int:
         """Put ``updates`` in place of the rows with the same ``keys`` on the same days; returns the number of days."""
         fresh = updates.persist()  # runs a micro-batch once
         try:
-            days = {f"day={r[0]}" for r in fresh.select("day").distinct().collect()}
+            days = [r[0] for r in fresh.select("day").distinct().collect()]
             spark, rows = updates.sparkSession, fresh
-            touched = {day: n for day, n in self.versions(spark).items() if day in days}
-            if touched:
-                current = self._read(spark, fresh.schema, touched)
+            if days and self.exists(spark):
+                current = self.table.read(spark).where(F.col("day").isin(days)).select(*fresh.columns)
                 rows = current.join(fresh.select(*keys), list(keys), "left_anti").unionByName(fresh)
             if days:
                 self.replace(rows, keys)

@@ -1,32 +1,32 @@
 """Store maintenance: retention expiry and compaction of closed days.
 
-Both replace exactly the batches they have read.  A Spark job writes the new
-rows into ``<root>/_staging/<run>/``, hidden from readers, and the folders are
-moved into their days as one new batch.  Publishing the run then swaps old for
-new in one step (see :mod:`.commits`).  Batches that arrive meanwhile are not
-touched, and readers see every row throughout.
-
-Replaced folders stay for readers that started earlier.  ``retire_replaced``
-moves them out of the table later.  Run one maintenance job per table at a time.
+Partitions are written anew and swapped one by one, each in one step (see
+:mod:`.parts`), so readers see every row throughout.  Partitions that a stream
+may still add to are left for a later run.  Run one maintenance job per table at
+a time.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import math
-import uuid
+import re
+from collections import Counter
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.schema import LOG_COLUMNS
-from logpulse.sources.commits import MAINTAINED, Commits
-from logpulse.sources.store import layout, read_logs, retention_cut_value
+from logpulse.sources.parts import Part
+from logpulse.sources.store import create_logs, hide_before, log_parts, replace_rows, retention_cut_value, rows_of
 
 #: Target size of a compacted file.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+#: Folders written by compaction start with this.
+_COMPACTED = "compacted"
+
 
 @dataclass
 class MaintenanceReport:
@@ -34,114 +34,69 @@ class MaintenanceReport:
     rewritten_days: list[_dt.date] = field(default_factory=list)
 
 
-class _Store:
-    """Folders of a store as a maintenance run finds them."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.Path = spark._jvm.org.apache.hadoop.fs.Path
-        self.root = self.Path(root)
-        self.fs = self.root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.commits = Commits(spark, root)
-        self.run = f"{MAINTAINED}{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        self.staging = self.Path(self.Path(self.root, "_staging"), self.run)
-
-    def _folders(self, path, prefix: str) -> dict[str, object]:
-        if not self.fs.exists(path):
-            return {}
-        names = {s.getPath().getName(): s.getPath() for s in self.fs.listStatus(path) if s.isDirectory()}
-        return {n[len(prefix):]: p for n, p in sorted(names.items()) if n.startswith(prefix)}
-
-    def days(self) -> dict[_dt.date, dict[str, object]]:
-        """The visible batches of each day."""
-        days = self._folders(self.root, "event_date=")
-        found = {d: {b: p for b, p in self._folders(path, "batch_id=").items() if self.commits.shows(d, b)} for d, path in days.items()}
-        return {_dt.date.fromisoformat(d): batches for d, batches in found.items() if batches and d[:1].isdigit()}
-
-    def size(self, batches: dict[str, object]) -> tuple[int, int]:
-        """Bytes and number of data files."""
-        sums = [self.fs.getContentSummary(p) for p in batches.values()]
-        return sum(s.getLength() for s in sums), sum(s.getFileCount() for s in sums)
-
-    def replace(self, rows: DataFrame | None, replaced: dict[_dt.date, dict[str, object]], files: int | None = None) -> None:
-        """Publish ``rows`` in place of the batches in ``replaced``."""
-        if rows is not None:
-            staged = rows.select(*LOG_COLUMNS, "event_date").withColumn("batch_id", F.lit(self.run))
-            layout(staged, files).write.partitionBy("event_date", "batch_id").parquet(self.staging.toString())
-            for day, path in self._folders(self.staging, "event_date=").items():
-                batch = f"batch_id={self.run}"
-                target = self.Path(self.Path(self.root, f"event_date={day}"), batch)
-                if not self.fs.rename(self.Path(path, batch), target):
-                    raise OSError(f"could not move {target} into place; the table is unchanged")
-        self.commits.publish(self.run, {d.isoformat(): sorted(b) for d, b in replaced.items()})
-        if rows is not None:
-            self.fs.delete(self.staging, True)  # made by this run, and empty now
-
-
-def _rows_of(logs: DataFrame, batches: dict[_dt.date, dict[str, object]]) -> DataFrame:
-    """Rows of exactly these batches, whatever arrives meanwhile."""
-    wanted = [f"{d.isoformat()}/{b}" for d, names in batches.items() for b in names]
-    return logs.where(F.col("event_date").isin(list(batches)) & F.concat_ws("/", F.col("event_date").cast("string"), "batch_id").isin(wanted))
+def _days(parts: list[Part]) -> list[_dt.date]:
+    return sorted({_dt.date.fromisoformat(day) for day, _ in parts})
+
+
+def _done(writer: str) -> bool:
+    """Whether no stream adds to the writer's partitions any more: its arrival day ended yesterday or earlier."""
+    arrival = re.search(r"-(\d{4}-\d{2}-\d{2})$", writer)
+    return not arrival or arrival[1] < str(_dt.datetime.now(_dt.timezone.utc).date() - _dt.timedelta(days=1))
 
 
 def expire_logs(spark: SparkSession, root: str, as_of, days: int = 30) -> MaintenanceReport:
     """Apply the retention rule to the store at ``root``.
 
-    Days whose every row has expired are dropped whole.  The one day holding
-    the cut-off is rewritten without its expired rows.  Later days are untouched.
+    First all expired rows vanish for readers, at once and for good.  Then days
+    whose every row has expired are dropped whole, and the one day holding the
+    cut-off is written anew without its expired rows.  Later days are untouched.
     """
     cut = retention_cut_value(as_of, days)
-    store = _Store(spark, root)
-    found = store.days()
-    gone = {d: b for d, b in found.items() if d < cut.date()}
-    edge = {d: b for d, b in found.items() if d == cut.date() and cut.time() != _dt.time(0)}
-    rows = None
-    if edge:
-        first = F.timestamp_micros(F.lit(int(cut.timestamp()) * 1_000_000))
-        old = _rows_of(read_logs(spark, root), edge)
-        if old.where(F.col("event_time") < first).isEmpty():
-            edge = {}
-        else:
-            rows = old.where(F.col("event_time") >= first)
-    if gone or edge:
-        store.replace(rows, gone | edge)
-    return MaintenanceReport(sorted(gone), sorted(edge))
+    create_logs(spark, root)
+    found = [part for part in log_parts(root).parts(spark) if part[0][:1].isdigit()]
+    hide_before(spark, root, cut)
+    gone = [part for part in found if part[0] < str(cut.date())]
+    log_parts(root).drop(spark, gone)
+    edge = [part for part in found if part[0] == str(cut.date()) and _done(part[1])]
+    kept = F.col("event_time") >= F.timestamp_micros(F.lit(int(cut.timestamp()) * 1_000_000))
+    if not edge or rows_of(spark, root, edge).where(~kept).isEmpty():
+        edge = []
+    replace_rows(spark, root, edge, kept)
+    return MaintenanceReport(_days(gone), _days(edge))
 
 
 def compact_days(spark: SparkSession, root: str, before, target_file_bytes: int = TARGET_FILE_BYTES) -> MaintenanceReport:
     """Rewrite closed days (``event_date < before``) into few large files.
 
-    A day is rewritten if it has more files than its size calls for, unless
-    they all come from one earlier compaction.  Rows, day layout and in-day
-    ``(service, event_time)`` order are kept.
+    A partition is rewritten if it has more files than its size calls for, or
+    more than twice as many if it was compacted before.  Rows, day layout and
+    in-day ``(service, event_time)`` order are kept.
     """
     if isinstance(before, str):
         before = _dt.date.fromisoformat(before[:10])
     if isinstance(before, _dt.datetime):
         before = before.date()
-    store = _Store(spark, root)
-    chosen, files = {}, 0
-    for day, batches in store.days().items():
-        size, count = store.size(batches)
-        wanted = max(1, math.ceil(size / target_file_bytes))
-        if day < before and count > wanted and not (len(batches) == 1 and next(iter(batches)).startswith(MAINTAINED)):
-            chosen[day] = batches
+    create_logs(spark, root)
+    table = log_parts(root)
+    closed = [part for part in table.parts(spark) if part[0][:1].isdigit() and part[0] < str(before) and _done(part[1])]
+    counts = Counter(unquote(file).rpartition("/")[0] for file in rows_of(spark, root, closed).inputFiles()) if closed else {}
+    chosen, files = [], 0
+    for folder, count in counts.items():
+        run, day, writer = folder.split("/")[-3:]
+        wanted = max(1, math.ceil(table.size(spark, folder) / target_file_bytes))
+        if count > (2 * wanted + 1 if run.startswith(_COMPACTED) else wanted):
+            chosen.append((day.partition("=")[2], unquote(writer.partition("=")[2])))
             files += wanted
-    if chosen:
-        store.replace(_rows_of(read_logs(spark, root), chosen), chosen, files)
-    return MaintenanceReport(rewritten_days=sorted(chosen))
+    replace_rows(spark, root, chosen, F.lit(True), files or None, _COMPACTED)
+    return MaintenanceReport(rewritten_days=_days(chosen))
 
 
-def retire_replaced(spark: SparkSession, root: str) -> int:
-    """Move folders that readers no longer see to ``<root>/_retired``; returns how many.
+def retire_replaced(spark: SparkSession, root: str, older_than_s: float = 86_400) -> int:
+    """Move folders that the table no longer uses to ``<root>/_retired``; returns how many.
 
-    Run it once no reader that started before the last maintenance is left.
+    Only folders that have not changed for ``older_than_s`` seconds are moved, so
+    that readers and loads that started before are done with them.
     """
-    store = _Store(spark, root)
-    hidden = [(d, b) for d, b in store.commits.hidden_partitions() if (d, b) in store.commits.replaced]
-    for day, batch in hidden:
-        place = f"event_date={day}"
-        parent = store.Path(store.Path(store.Path(store.root, "_retired"), store.run), place)
-        store.fs.mkdirs(parent)
-        if not store.fs.rename(store.Path(store.Path(store.root, place), f"batch_id={batch}"), store.Path(parent, f"batch_id={batch}")):
-            raise OSError(f"could not retire {place}/{batch}")
-    return len(hidden)
+    create_logs(spark, root)
+    table = log_parts(root)
+    return table.retire(spark, {unquote(file).rpartition("/")[0] for file in table.read(spark).inputFiles()}, older_than_s)

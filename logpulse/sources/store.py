@@ -1,104 +1,141 @@
 """The stored log table: day-partitioned Parquet laid out for time-range reads.
 
-Layout: ``<root>/event_date=YYYY-MM-DD/batch_id=<writer>-<n>/part-*.parquet``.
-
-* ``event_date`` (the UTC date of ``event_time``) is the retention and
-  pruning unit: a time-range read lists only the days it touches.
-* ``batch_id`` names the load or micro-batch that wrote the files.  Writes
-  use dynamic partition overwrite, so writing the same batch again replaces
-  its own output instead of adding a copy.
-* Within each day rows are range-partitioned and sorted by
-  ``(service, event_time)``; timestamps are written as INT64 micros, so each
-  file's min/max statistics let per-service time-range filters skip files
-  and row groups.
+The catalogue holds one partition per UTC day of ``event_time`` and writer.  A
+writer is a load, or one arrival day of a stream.  Only the writer adds rows to
+its partitions, and maintenance rewrites them once the writer is done.  So a
+partition is always replaced as a whole, in one step (see :mod:`.parts`), and a
+load that runs again takes the place of its own rows, before and after
+maintenance.
+
+Within a file rows are sorted by ``(service, event_time)``; timestamps are written
+as INT64 micros, so min/max statistics let per-service time-range filters skip
+files and row groups.  Bloom filters on ``trace_id`` do the same for one trace.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.functions.time import MICROS_PER_SECOND, floor_time, to_utc, ts_literal, utc_date
 from logpulse.schema import LOG_COLUMNS, STORED
-from logpulse.sources.commits import Commits
+from logpulse.session import configure
+from logpulse.sources.parts import Part, PartTable
 
-PARTITION_COLUMNS = ["event_date", "batch_id"]
-ORDER_COLUMNS = ["event_date", "service", "event_time"]
+ORDER_COLUMNS = ["event_date", "writer", "service", "event_time"]
 
+#: One trace is looked up by its id alone, which min/max statistics can't help with.
+FILE_OPTIONS = {"parquet.bloom.filter.enabled#trace_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
-def with_partitions(df: DataFrame, batch_id: str | Column) -> DataFrame:
-    """The 9 log columns plus ``event_date`` and ``batch_id``."""
-    batch = batch_id if isinstance(batch_id, Column) else F.lit(str(batch_id))
+
+def log_parts(root: str) -> PartTable:
+    """The catalogue's partitions of the store at ``root``."""
+    return PartTable(root, ["event_date", "writer"], FILE_OPTIONS)
+
+
+def create_logs(spark: SparkSession, root: str) -> str:
+    """Create the table of the store if absent, and the view that readers use; returns the view's name."""
+    configure(spark)
+    parts = log_parts(root)
+    view = parts.name(spark, "logs")
+    if not spark.catalog.tableExists(view):
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {_visible(parts.create(spark, STORED))}")
+    return view
+
+
+def _visible(table: str, condition: str = "true") -> str:
+    return f"SELECT {', '.join(STORED.names)} FROM {table} WHERE {condition}"
+
+
+def hide_before(spark: SparkSession, root: str, cut: _dt.datetime) -> None:
+    """From now on, readers see no row with an event time before ``cut``."""
+    view = create_logs(spark, root)
+    condition = f"event_time >= timestamp_micros({int(cut.timestamp()) * 1_000_000}) AND event_date >= DATE '{cut.date()}'"
+    spark.sql(f"ALTER VIEW {view} AS {_visible(log_parts(root).name(spark), condition)}")
+
+
+def stored_rows(df: DataFrame, batch_id: str, writer: str | Column | None = None) -> DataFrame:
+    """The log columns with the batch they came in, their day and the writer of their partition."""
     return df.select(
-        *[F.col(c) for c in LOG_COLUMNS],
+        *LOG_COLUMNS,
+        F.lit(batch_id).alias("batch_id"),
         utc_date(F.col("event_time")).alias("event_date"),
-        batch.cast("string").alias("batch_id"),
+        (writer if isinstance(writer, Column) else F.lit(writer or batch_id)).alias("writer"),
     )
 
 
 def layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort rows by (event_date, service, event_time).
+    """Range-partition and sort rows by day, writer, service and event time.
 
     Range partitioning samples the keys, so a service holding a large share
     of the rows is split across many tasks (and files) instead of one.
     """
-    if partitions:
-        ranged = df.repartitionByRange(partitions, *ORDER_COLUMNS)
-    else:
-        ranged = df.repartitionByRange(*ORDER_COLUMNS)
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *ORDER_COLUMNS)
     return ranged.sortWithinPartitions(*ORDER_COLUMNS)
 
 
-def write_logs(
-    df: DataFrame, root: str, batch_id: str, partitions: int | None = None
-) -> None:
-    """Append ``df`` to the store at ``root`` as batch ``batch_id``.
+def write_logs(df: DataFrame, root: str, batch_id: str, partitions: int | None = None) -> None:
+    """Add ``df`` to the store at ``root`` as load ``batch_id``, in place of an earlier run of that load."""
+    create_logs(df.sparkSession, root)
+    log_parts(root).put(layout(stored_rows(df, batch_id), partitions))
 
-    Rerunning with the same ``batch_id`` replaces that batch's files.
+
+def append_logs(df: DataFrame, root: str, batch_id: str, writer: str, again: bool = True) -> None:
+    """Add ``df`` as one batch of the stream ``writer``, whose batches of one arrival day share partitions.
+
+    ``again`` says that the batch may have been written before, whole or in part;
+    such rows are replaced.  Only one process may write as ``writer`` at a time.
     """
-    stored = layout(with_partitions(df, batch_id), partitions)
-    (
-        stored.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(root)
-    )
+    spark = df.sparkSession
+    create_logs(spark, root)
+    parts = log_parts(root)
+    if again:
+        own = parts.read(spark).where(F.col("writer").startswith(f"{writer}-"))
+        touched = own.where(F.col("batch_id") == batch_id).select("event_date", "writer").distinct().collect()
+        replace_rows(spark, root, [(str(r.event_date), r.writer) for r in touched], F.col("batch_id") != batch_id)
+    day = F.concat(F.lit(f"{writer}-"), utc_date(F.col("ingested_at")).cast("string"))
+    parts.append(layout(stored_rows(df, batch_id, day)))
 
 
-def write_stored(df: DataFrame, root: str, partitions: int | None = None) -> None:
-    """Write rows that already carry ``event_date`` and ``batch_id``."""
-    (
-        layout(df.select(*[f.name for f in STORED.fields]), partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(root)
-    )
+def rows_of(spark: SparkSession, root: str, chosen: Sequence[Part]) -> DataFrame:
+    """The stored rows of some partitions, whatever readers may see of them."""
+    wanted = [f"{day}/{writer}" for day, writer in chosen]
+    days = sorted({_dt.date.fromisoformat(day) for day, _ in chosen})
+    return log_parts(root).read(spark).where(F.col("event_date").isin(days) & F.concat_ws("/", F.col("event_date").cast("string"), "writer").isin(wanted))
+
+
+def replace_rows(spark: SparkSession, root: str, chosen: Sequence[Part], keep: Column, files: int | None = None, label: str = "load") -> None:
+    """Write some partitions anew with only the rows that ``keep`` selects; one that has none left is dropped."""
+    if chosen:
+        written = log_parts(root).put(layout(rows_of(spark, root, chosen).where(keep), files), label)
+        log_parts(root).drop(spark, [part for part in chosen if part not in written])
 
 
 def stored_days(spark: SparkSession, root: str) -> list[_dt.date]:
-    """The days that the store has folders for, in order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    names = [s.getPath().getName() for s in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
-    return sorted(_dt.date.fromisoformat(n[11:]) for n in names if n.startswith("event_date=") and n[11:12].isdigit())
+    """The days that the store has rows for, in order."""
+    create_logs(spark, root)
+    return sorted({_dt.date.fromisoformat(day) for day, _ in log_parts(root).parts(spark) if day[:1].isdigit()})
 
 
 def read_logs(spark: SparkSession, root: str, first: _dt.date | None = None, last: _dt.date | None = None) -> DataFrame:
-    """The stored table with its declared schema, partition columns included.
+    """The stored table, with ``event_date``, ``writer`` and ``batch_id``.
 
-    With ``first`` or ``last``, only the folders of days in that range are listed
-    and read.  Batches that maintenance has replaced are left out; see :mod:`.commits`.
+    With ``first`` or ``last``, only the days in that range are listed and read.
     """
-    commits = Commits(spark, root)  # read before the folders are listed
-    paths = [root]
-    if first or last:
-        days = [d for d in stored_days(spark, root) if (first or d) <= d <= (last or d)]
-        paths = [f"{root}/event_date={d.isoformat()}" for d in days]
-    if not paths:
-        return spark.createDataFrame([], STORED)
-    return commits.visible(spark.read.schema(STORED).option("basePath", root).parquet(*paths))
+    view = create_logs(spark, root)
+    spark.catalog.refreshTable(log_parts(root).name(spark))  # another session may have added files
+    logs = spark.table(view)
+    if first:
+        logs = logs.where(F.col("event_date") >= F.lit(first))
+    return logs.where(F.col("event_date") <= F.lit(last)) if last else logs
+
+
+def find_trace(spark: SparkSession, root: str, trace_id: str) -> DataFrame:
+    """All rows of one request.  Bloom filters rule out most files without reading them."""
+    return read_logs(spark, root).where(F.col("trace_id") == trace_id)
 
 
 def newest_days(spark: SparkSession, root: str, n: int) -> DataFrame:

@@ -1,13 +1,13 @@
 """Continuous ingest: decode messages, stamp arrival, append to the store.
 
-Each micro-batch is written by :func:`logpulse.plans.loads.load_messages`
-under the batch id ``<name>-<micro-batch id>``: accepted lines go to the
-day-partitioned store (sorted by service and event time), rejected lines
-with their reason to the quarantine.  Both writes replace that batch id's
-own partitions, and the query's checkpoint records which micro-batches
-committed, so a restart resumes after the last committed batch and a batch
-that is run again replaces what it wrote before: nothing lost, nothing
-doubled.
+Each micro-batch is written by :func:`logpulse.plans.loads.load_messages`:
+accepted lines go to the day-partitioned store (sorted by service and event
+time), rejected lines with their reason to the quarantine.  Its batch id holds
+the query's own id, which the checkpoint keeps, and the number of the
+micro-batch.  So streams never touch each other's rows, not even one that starts
+again with a new checkpoint.  A restart resumes after the last committed batch,
+and a batch that is run again replaces what it wrote before: nothing lost,
+nothing doubled.
 """
 
 from __future__ import annotations
@@ -47,10 +47,15 @@ class IngestBatch:
         self.quarantine = quarantine
         self.name = name
         self.after = after
+        self._last: int | None = None
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        batch = batch_name(self.name, batch_id)
-        load_messages(messages, self.root, self.quarantine, batch)
+        query = messages.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream = f"{self.name}-{query}" if query else self.name
+        batch = batch_name(stream, batch_id)
+        following = self._last is not None and batch_id > self._last  # cannot have run before
+        load_messages(messages, self.root, self.quarantine, batch, stream=stream, again=not following)
+        self._last = batch_id
         if self.after is not None:
             self.after(messages.sparkSession, self.root, batch)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from logpulse.sources.days import DayTable
+from logpulse.sources.parts import PartTable
 
 ROW = T.StructType().add("day", "integer").add("k", "string").add("v", "integer")
 
@@ -39,17 +41,26 @@ def test_upsert_replaces_keys_and_keeps_the_rest(spark, table):
 def test_only_the_current_versions_stay(spark, table):
     for v in range(4):
         table.upsert(rows(spark, (1, "a", v)), ["k"])
-    assert [n for n in os.listdir(f"{table.root}/day=1") if n.startswith("version=")] == ["version=5"]
+    assert len(glob.glob(f"{table.table.root}/*/day=1")) == 1
     assert content(spark, table) == [("a", 3), ("b", 15), ("c", 20)]
 
 
-def test_replay_after_a_crash_between_two_days_loses_nothing(spark, table):
+def test_replay_after_a_crash_between_two_days_loses_nothing(spark, table, monkeypatch):
     update = rows(spark, (1, "a", 11), (2, "d", 21))
-    table.keep_s = 600
-    table.upsert(update, ["k"])
-    # As if the job had stopped after it published day 1: day 2 still has its old version.
-    os.rename(f"{table.root}/day=2/version=2", f"{table.root}/day=2/_unfinished")
-    again = DayTable(table.root)
-    assert content(spark, again) == [("a", 11), ("b", 15), ("c", 20)]
+    spec = PartTable._spec
+
+    def stop(self, part):
+        if part == (crashed,):
+            raise OSError("stopped before this day was swapped")
+        return spec(self, part)
+
+    for crashed in ("1", "2"):
+        monkeypatch.setattr(PartTable, "_spec", stop)
+        with pytest.raises(OSError):
+            table.upsert(update, ["k"])
+        monkeypatch.undo()
+        got = content(spark, DayTable(table.table.root))
+        assert got in ([("a", 10), ("b", 15), ("c", 20)], [("a", 11), ("b", 15), ("c", 20)], [("a", 10), ("b", 15), ("c", 20), ("d", 21)], [("a", 11), ("b", 15), ("c", 20), ("d", 21)])
+    again = DayTable(table.table.root)
     again.upsert(update, ["k"])
     assert content(spark, again) == [("a", 11), ("b", 15), ("c", 20), ("d", 21)]

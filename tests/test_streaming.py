@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from logpulse.operators.incidents import incident_windows
 from logpulse.operators.metrics import metrics_1m
-from logpulse.plans.loads import read_metrics
+from logpulse.plans.loads import in_stretches, read_metrics, touched_stretches
 from logpulse.schema import EVENT_FIELDS
-from logpulse.sources import wire
+from logpulse.sources import maintenance, wire
 from logpulse.sources.store import read_logs
 from logpulse.streaming import aggregates, incidents
 from logpulse.streaming.ingest import IngestBatch, start_ingest
@@ -113,6 +113,44 @@ def test_replayed_batch_replaces_its_own_output(spark):
     assert sorted(r[0] for r in stored.groupBy("batch_id").count().select("count").collect()) == [2, 2]
 
 
+def test_a_new_checkpoint_adds_rows_before_and_after_compaction(spark, monkeypatch):
+    base, source = workspace()
+    root = f"{base}/logs"
+    drop_file(source, "a.parquet", [event("2026-12-14 10:00:01"), event("2026-12-14 10:00:02")])
+    monkeypatch.setattr(maintenance, "_done", lambda writer: True)  # as if the arrival day were over
+    for n in range(1, 4):
+        query = start_ingest(read_message_files(spark, source), root, f"{base}/quarantine", f"{base}/ckpt-{n}", trigger="1 second")
+        run_until_drained(query)
+        assert read_logs(spark, root).count() == 2 * n
+        maintenance.compact_days(spark, root, "2026-12-15")
+        assert read_logs(spark, root).count() == 2 * n
+
+
+def test_a_batch_that_runs_again_after_compaction_leaves_one_copy(spark, monkeypatch):
+    base, source = workspace()
+    root = f"{base}/logs"
+    monkeypatch.setattr(maintenance, "_done", lambda writer: True)
+    for i in range(3):
+        drop_file(source, f"{i}.parquet", [event(f"2026-12-14 10:00:0{i}")])
+    messages = all_messages(spark, source)
+    for n in range(3):
+        IngestBatch(root, f"{base}/quarantine")(messages, n)
+    assert maintenance.compact_days(spark, root, "2026-12-15").rewritten_days
+    IngestBatch(root, f"{base}/quarantine")(messages, 2)
+    stored = read_logs(spark, root)
+    assert sorted(r["count"] for r in stored.groupBy("batch_id").count().collect()) == [3, 3, 3]
+
+
+def test_late_rows_touch_separate_stretches(spark):
+    times = ["2026-12-14 00:05:00", "2026-12-14 00:06:00", "2026-12-14 12:00:00", "2026-12-14 23:59:00", "2026-12-15 00:00:00"]
+    minutes = spark.createDataFrame([(t,) for t in times], "minute string").select(F.col("minute").cast("timestamp").alias("minute"))
+    found = touched_stretches(minutes)
+    assert [(b - a) // 60_000_000 for a, b in found] == [1, 0, 0, 0]
+    assert len(touched_stretches(minutes, most=2)) == 2 and touched_stretches(minutes.where("false")) == []
+    logs = minutes.select(F.col("minute").alias("event_time"), F.to_date("minute").alias("event_date"))
+    assert in_stretches(logs, found).count() == 5 and in_stretches(logs, found[:1]).count() == 2
+
+
 def test_unbounded_metrics_take_late_rows_into_old_minutes(spark):
     base, source = workspace()
     drop_file(source, "a.parquet", [event("2026-12-14 10:00:10", latency=5.0), event("2026-12-14 10:30:00")])
