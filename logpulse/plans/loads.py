@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.time import MICROS_PER_MINUTE, minute_of, utc_date
-from logpulse.operators import cleaning, metrics
+from logpulse.operators import cleaning, metrics, summaries
 from logpulse.operators.metrics import METRICS_1M_SQL, metrics_sql
 from logpulse.schema import EVENT_FIELDS, LOG_COLUMNS, METRICS_1M
 from logpulse.session import configure, scratch_dir
@@ -290,6 +290,14 @@ def materialized_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark, METRICS_1M)
 
 
+def long_range_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Store minute summaries of the logs, then build hours and days from them."""
+    configure(spark)
+    table = DayTable(f"{scratch_dir(spark, 'summaries')}/summary_1m")
+    table.replace(summaries.minute_summaries(read_table(spark, folder, "logs")), ["service", "minute"])
+    return summaries.long_range_metrics(table.read(spark, summaries.SUMMARY_1M))
+
+
 def cleaned_store(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the logs into a day-partitioned table and read it back."""
     configure(spark)

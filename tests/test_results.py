@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import math
 import os
 import tempfile
 from collections import defaultdict
@@ -65,6 +66,23 @@ def test_sketches_are_close_in_rank(spark, folder):
             assert near_rank(by_minute[r["minute"], r["service"]], r[f"p{p}_latency_ms"], p / 100)
 
 
+def test_hours_and_days_from_minute_summaries(spark):
+    folder, spans = data_folder("sf0.01"), defaultdict(list)
+    for r in read_table(spark, folder, "logs").select("event_time", "service", "latency_ms", "status_code").collect():
+        hour = r["event_time"].replace(minute=0, second=0, microsecond=0)
+        for span in (("hour", hour, r["service"]), ("day", hour.replace(hour=0), r["service"])):
+            spans[span].append((r["latency_ms"], r["status_code"] >= 500))
+    found = loads.long_range_report(spark, folder).collect()
+    assert {(r["span"], r["start"], r["service"]) for r in found} == set(spans) and len(found) == len(spans)
+    for r in found:
+        rows = spans[r["span"], r["start"], r["service"]]
+        values, n, errors = sorted(v for v, _ in rows), len(rows), sum(e for _, e in rows)
+        assert (r["total_requests"], r["error_count"], r["error_rate"]) == (n, errors, errors / n)
+        for p, got in ((0.95, r["p95_latency_ms"]), (0.5, r["p50_latency_ms"])):
+            low, high = (min(max(math.floor(p * n - 0.01 * n - 1), 1), n), min(max(math.ceil(p * n + 0.01 * n + 1), 1), n))
+            assert values[low - 1] <= got <= values[high - 1]
+
+
 def test_exported_lines_decode_to_the_stored_events(spark, folder):
     events = decode_logs(loads.jsonl_export(spark, folder))
     assert not mismatches(spark_rows(events), spark_rows(read_table(spark, folder, "logs").select(*EVENT_FIELDS)))
