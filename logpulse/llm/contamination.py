@@ -23,6 +23,13 @@ from logpulse.llm.words import ALPHANUMERIC, member, mix, whole_windows, word_ru
 WINDOW = 10
 PLAIN_WORDS = 5
 
+#: Windows for items in which no shorter one holds that many plain words; an item shorter than the next one is taken whole.
+LONGER_WINDOWS = [20, 40, 80]
+
+#: Share of an item's windows that a document must hold to be dropped, and how many words the item must have.
+DROP_COVERAGE = 0.5
+DROP_WORDS = 8
+
 #: Distinct benchmark windows sent to every task, 16 bytes each.  More are met by a shuffle.
 SENT_WINDOWS = 1_000_000
 
@@ -88,10 +95,22 @@ def _first_equal(kind, value, at: np.ndarray, size: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * np.int32(size)), pa.array(first.ravel()))
 
 
+def _template_size(kind: np.ndarray, size: int) -> int:
+    """The smallest window of an item, ``size`` or more, that somewhere holds enough plain words to match with other values."""
+    plain = np.append(0, np.cumsum(kind == 0))
+    for longer in [size, *LONGER_WINDOWS]:
+        if longer >= len(kind):
+            return len(kind)
+        if (plain[longer:] - plain[:-longer]).max() >= PLAIN_WORDS:
+            return longer
+    return LONGER_WINDOWS[-1]
+
+
 def _emit(batches: Iterator[pa.RecordBatch], sizes: list[int] | None, longest: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Rows of ``id``, ``at``, ``size``, ``window``, ``slots`` and ``exact``; one per window as it stands, and one per template window.
 
-    ``sizes`` None: each text in windows of ``longest`` words, or whole if it is shorter.
+    ``sizes`` None: each text in windows of ``longest`` words, or whole if it is
+    shorter.  Its template windows are longer where names and numbers crowd it.
     """
     units = _unit_hashes()
     for batch in batches:
@@ -100,13 +119,14 @@ def _emit(batches: Iterator[pa.RecordBatch], sizes: list[int] | None, longest: i
                 continue
             kind, words, value, bounds = _template(run, units)
             many = np.diff(bounds)
-            for size in sizes or sorted({min(longest, int(n)) for n in many if n}):
+            own = np.minimum(many, longest)  # sizes of an item's windows as they stand, and of its template windows
+            wide = own if sizes else np.array([_template_size(kind[a:b], longest) for a, b in zip(bounds[:-1], bounds[1:])])
+            for size in sizes or sorted({int(n) for n in (*own, *wide) if n}):
                 whole = whole_windows(bounds, size)
-                if not sizes:
-                    text = np.searchsorted(bounds, whole, side="right") - 1
-                    whole = whole[np.minimum(many[text], longest) == size]
                 plain = np.append(0, np.cumsum(kind == 0))
                 enough = whole[plain[whole + size] - plain[whole] >= min(PLAIN_WORDS, size)]
+                if not sizes:
+                    whole, enough = (at[of[np.searchsorted(bounds, at, side="right") - 1] == size] for at, of in ((whole, own), (enough, wide)))
                 exact = _windows(value, size)
                 for literal, at, hashes in ((True, whole, mix(exact[whole] ^ _LITERAL)), (False, enough, mix(_windows(words, size)[enough]))):
                     if wanted is not None:
@@ -132,12 +152,14 @@ def benchmark_leaks(
     """Every pair of a document and a benchmark item (``item_id``, ``text``) that share a template window.
 
     Returns ``doc_id``, ``item_id``, ``n_windows`` (distinct windows of the item
-    found), ``coverage`` (their share of all its windows), ``first_word``
-    (where the first match starts) and ``reworded`` (no window holds the item's
-    own values).  An item shorter than ``window`` words must occur whole.  A
-    window with fewer than five plain words must occur with its own values.
-    Null texts and null ids match nothing; rows that repeat an id count as one
-    document.  Other columns are not read.
+    found), ``coverage`` (their share of all its windows, as they stand or as
+    templates, whichever is more), ``first_word`` (where the first match starts),
+    ``reworded`` (no window holds the item's own values) and ``window_words`` (the
+    words in a window; fewer than ``window`` only if the item has no more).  An
+    item shorter than ``window`` words must occur whole.  An item with fewer than
+    five plain words must occur with its own values.  Null texts and null ids match
+    nothing; rows that repeat an id count as one document.  Other columns are not
+    read.
     """
     prepare(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text")).where("id is not null and text is not null")
@@ -149,19 +171,30 @@ def benchmark_leaks(
         wanted = np.sort(known.select("window").distinct().toArrow()["window"].to_numpy().view(np.uint64))
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     found = texts.mapInArrow(lambda b: _emit(b, sizes or [window], window, wanted), _ROWS)
-    total = known.groupBy("id").agg(F.count_distinct("known").alias("total"))
+    literal = F.size("repeats") == 0
+    total = known.groupBy(F.col("id").alias("item_id"), "size", literal.alias("literal")).agg(F.count_distinct("window").alias("total"))
     # Slots that are equal in the item must be equal in the document; others may be.
     repeated = F.forall(F.transform("repeats", lambda first, place: F.get("slots", first) == F.get("slots", place)), lambda same: same)
     met = found.withColumnRenamed("id", "doc_id").join(known.withColumnRenamed("id", "item_id"), ["size", "window"]).where(repeated)
-    pairs = met.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("known").alias("n_windows"), F.min("at").alias("first_word"), F.max(F.col("known") == F.col("exact")).alias("own")
+    parts = met.groupBy("doc_id", "item_id", "size", literal.alias("literal")).agg(
+        F.count_distinct("window").alias("n_windows"), F.min("at").alias("first_word"), F.max(F.col("known") == F.col("exact")).alias("own")
     )
-    return pairs.join(total, F.col("item_id") == F.col("id")).select(
-        "doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("total")).alias("coverage"), "first_word", (~F.col("own")).alias("reworded")
+    return parts.join(total, ["item_id", "size", "literal"]).groupBy("doc_id", "item_id").agg(
+        F.max("n_windows").alias("n_windows"), F.max(F.col("n_windows") / F.col("total")).alias("coverage"), F.min("first_word").alias("first_word"),
+        (~F.max("own")).alias("reworded"), F.min("size").alias("window_words"),
     )
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, unchanged."""
-    leaks = benchmark_leaks(docs, benchmark, doc_id=doc_id, text=text).select(F.col("doc_id").alias("leaked_id")).distinct().checkpoint()
-    return docs.join(sent_if_small(leaks), docs[doc_id] == F.col("leaked_id"), "left_anti")
+def without_leaks(
+    docs: DataFrame, benchmark: DataFrame, coverage: float = DROP_COVERAGE, words: int = DROP_WORDS, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` that don't hold a benchmark item, unchanged.
+
+    A document goes if it holds ``coverage`` of an item's windows or more.  A
+    single phrase in common is no leak, and items of fewer than ``words`` words,
+    such as "Yes", are ignored: they occur anywhere.
+    """
+    leaks = benchmark_leaks(docs, benchmark, doc_id=doc_id, text=text)
+    dropped = leaks.where((F.col("coverage") >= coverage) & (F.col("window_words") >= words)).select(F.col("doc_id").alias("id")).distinct().checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).cast("long").alias("id"))
+    return rows.join(sent_if_small(dropped), "id", "left_anti").select(*[F.col("row")[c].alias(c) for c in docs.columns])
