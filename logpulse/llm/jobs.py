@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,8 +98,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def private_numbers(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
-    """Documents with cards, phones, addresses and dates replaced by pseudonyms; pass a ``key`` of your own and keep it secret."""
+def private_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with cards, phones, addresses and dates replaced by pseudonyms.
+
+    The key is the session's setting ``spark.logpulse.pseudonym.key``.  Without one,
+    a random key is drawn, and pseudonyms differ from run to run.
+    """
+    key = spark.conf.get("spark.logpulse.pseudonym.key", None) or token_hex(32)
     docs = pseudonymise(read_table(spark, folder, "documents"), key)
     return docs.select("doc_id", "n_replaced", "text")
 

@@ -3,7 +3,9 @@
 A Feistel network permutes the values of each format under a key, so equal
 values get equal pseudonyms in all documents, different values stay different,
 and a pseudonym is again a valid value: a card number passes its check digit, a
-date exists.  Phone numbers may have any digits, also ones that no network deals out.
+date exists and is written as before.  Numbers that only look like a card, such as
+times in milliseconds, stay as they are.  Phone numbers may have any digits, also
+ones that no network deals out.
 """
 
 from __future__ import annotations
@@ -18,8 +20,14 @@ ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9])"
 PHONE = r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 DATE = r"(?<![0-9-])(?:18|19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-ANY = "|".join([EMAIL, ADDRESS, PHONE, SOCIAL, DATE, CARD])
+NUMBERS_DATE = r"(?<![0-9./])(?:[0-3][0-9]/[0-3][0-9]/|[0-3][0-9]\.[01][0-9]\.)(?:18|19|20)[0-9]{2}(?![0-9/])"
+CARD = r"(?<![0-9])[2-6](?:[ -]?[0-9]){12,18}(?![0-9])"
+
+MONTHS = "January February March April May June July August September October November December".split()
+MONTH = rf"(?:{'|'.join(MONTHS)})"
+WORDS_DATE = rf"(?:\b{MONTH} [0-3]?[0-9], |(?<![0-9])[0-3]?[0-9] {MONTH} )(?:18|19|20)[0-9]{{2}}(?![0-9])"
+
+ANY = "|".join([EMAIL, ADDRESS, PHONE, SOCIAL, DATE, NUMBERS_DATE, WORDS_DATE, CARD])
 
 #: Dates move within spans of 100 years from this day on; 75 * 487 days make one span.
 FIRST_DAY = "1830-01-01"
@@ -82,10 +90,8 @@ def _card(value: Column, key: str) -> Column:
     rest = F.length(body) - half
     new = permute(_number(F.substr(body, F.lit(1), half)), _number(F.substr(body, half + 1, rest)), F.pow(F.lit(10), half).cast("long"), F.pow(F.lit(10), rest).cast("long"), key, "card")
     open_ = F.concat(F.substring(digits, 1, 1), _padded(new.l, half), _padded(new.r, rest))
-    # The last digit moves by the same step for all numbers of a body, so valid numbers stay valid and others invalid.
-    off = _check_sum(digits) % 10
-    last = F.pmod(off - _check_sum(F.concat(open_, F.lit("0"))), F.lit(10))
-    return _fill(value, F.concat(open_, last.cast("string")))
+    last = F.pmod(-_check_sum(F.concat(open_, F.lit("0"))), F.lit(10))
+    return F.when(_check_sum(digits) % 10 == 0, _fill(value, F.concat(open_, last.cast("string")))).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -111,13 +117,43 @@ def _social(value: Column, key: str) -> Column:
     return F.when(valid, F.concat_ws("-", _padded(moved, 3), _padded(F.floor(new.r / 9_999) + 1, 2), _padded(new.r % 9_999 + 1, 4))).otherwise(value)
 
 
-def _date(value: Column, key: str) -> Column:
+def _moved_day(date: Column, key: str) -> Column:
+    """Another date in the same span of 100 years; null for null and for dates before the first span."""
     first = F.lit(FIRST_DAY).cast("date")
-    day = F.datediff(value.try_cast("date"), first)
-    span = F.floor(day / 36_525)
+    day = F.datediff(date, first)
     within = F.pmod(day, F.lit(36_525))
     new = permute(F.floor(within / 487), within % 487, F.lit(75), F.lit(487), key, "date")
-    return F.when(day >= 0, F.date_add(first, (span * 36_525 + new.l * 487 + new.r).cast("int")).cast("string")).otherwise(value)
+    return F.when(day >= 0, F.date_add(first, (F.floor(day / 36_525) * 36_525 + new.l * 487 + new.r).cast("int")))
+
+
+def _date(value: Column, key: str) -> Column:
+    return F.coalesce(_moved_day(value.try_cast("date"), key).cast("string"), value)
+
+
+def _numbers_date(value: Column, key: str) -> Column:
+    """Day first, or month first where only that gives a date; its pseudonym then has a day over 12 as well, so it reads alike."""
+    parts = F.split(value, "[./]")
+    day_first = F.concat_ws("-", parts[2], parts[1], parts[0]).try_cast("date")
+    month_first = F.when(parts[1] > "12", F.concat_ws("-", parts[2], parts[0], parts[1]).try_cast("date"))
+
+    def walk(date: Column, _: Column) -> Column:
+        return F.when(F.dayofmonth(date) > 12, date).otherwise(_moved_day(date, key))
+
+    far = F.aggregate(F.sequence(F.lit(1), F.lit(40)), _moved_day(month_first, key), walk)
+    between = F.substring(value, 3, 1)
+    new = F.when(day_first.isNotNull(), F.date_format(_moved_day(day_first, key), "dd/MM/yyyy")).otherwise(F.date_format(far, "MM/dd/yyyy"))
+    return F.coalesce(F.replace(new, F.lit("/"), between), value)
+
+
+def _words_date(value: Column, key: str) -> Column:
+    """``March 14, 1988`` or ``14 March 1988``; a day keeps its leading zero only if it has two digits anyway."""
+    name, numbers = F.regexp_extract(value, "[A-Z][a-z]+", 0), F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0))
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), name)
+    new = _moved_day(F.concat_ws("-", numbers[1], _padded(month, 2), _padded(numbers[0], 2)).try_cast("date"), key)
+    called = F.element_at(F.array(*[F.lit(m) for m in MONTHS]), F.month(new))
+    day, year = F.dayofmonth(new).cast("string"), F.year(new).cast("string")
+    written = F.when(value.contains(","), F.concat(called, F.lit(" "), day, F.lit(", "), year)).otherwise(F.concat_ws(" ", day, called, year))
+    return F.coalesce(written, value)
 
 
 def _email(value: Column, key: str) -> Column:
@@ -127,24 +163,29 @@ def _email(value: Column, key: str) -> Column:
     def turn(text: Column, i: Column) -> Column:
         letters = F.split(text, "")
         fixed = F.array_join(F.filter(letters, lambda c, at: at % 2 != i % 2), "")
+        # One digest has two hex digits for each of the 64 characters that a name may have.
+        steps = F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), i, F.length(text), fixed), 512)
+
+        def moved(steps: Column) -> Column:
+            def move(c: Column, at: Column) -> Column:
+                step = F.conv(F.substr(steps, at * 2 + 1, F.lit(2)), 16, 10).cast("int")
 
-        def move(c: Column, at: Column) -> Column:
-            step = _draw(key, "email", i, F.concat_ws("|", at, F.length(text), fixed))
+                def within(first: str, n: int) -> Column:
+                    return F.chr(F.pmod(F.ascii(c) - ord(first) + step, F.lit(n)) + ord(first))
 
-            def within(first: str, n: int) -> Column:
-                return F.chr(F.pmod(F.ascii(c) - ord(first) + step, F.lit(n)) + ord(first))
+                new = F.when(c.between("a", "z"), within("a", 26)).when(c.between("A", "Z"), within("A", 26)).when(c.between("0", "9"), within("0", 10)).otherwise(c)
+                return F.when(at % 2 == i % 2, new).otherwise(c)
 
-            moved = F.when(c.between("a", "z"), within("a", 26)).when(c.between("A", "Z"), within("A", 26)).when(c.between("0", "9"), within("0", 10)).otherwise(c)
-            return F.when(at % 2 == i % 2, moved).otherwise(c)
+            return F.array_join(F.transform(letters, move), "")
 
-        return F.array_join(F.transform(letters, move), "")
+        return F.transform(F.array(steps), moved)[0]  # the lambda works the digest out once
 
     return F.concat(F.aggregate(F.sequence(F.lit(0), F.lit(3)), name, turn), F.lit("@"), F.substring_index(value, "@", -1))
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``ANY``; a value that is not valid in its format stays."""
-    whole = [(EMAIL, _email), (ADDRESS, _address), (PHONE, _phone), (SOCIAL, _social), (DATE, _date)]
+    whole = [(EMAIL, _email), (ADDRESS, _address), (PHONE, _phone), (SOCIAL, _social), (DATE, _date), (NUMBERS_DATE, _numbers_date), (WORDS_DATE, _words_date)]
     out = F.when(F.lit(False), value)
     for pattern, change in whole:
         out = out.when(value.rlike(f"^(?:{pattern})$"), change(value, key))
@@ -154,14 +195,18 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal numbers, dates and mail names in ``text`` replaced, and ``n_replaced``, how many changed.
 
-    A null text stays null and an empty one empty, with ``n_replaced`` 0.  All
-    rows and other columns stay; one called ``n_replaced`` is replaced.
+    Keep ``key`` secret: whoever has it can undo the pseudonyms.  A null text stays
+    null and an empty one empty, with ``n_replaced`` 0.  All rows and other columns
+    stay; one called ``n_replaced`` is replaced.
     """
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    rows = docs.drop("n_replaced").withColumn("_found", F.when(F.col(text).rlike("[0-9@]"), found))
-    rows = rows.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
-    between = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.coalesce(F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x)), F.lit(0))
-    new = F.when(F.size("_found") > 0, joined).otherwise(F.col(text))
-    return rows.select(*[new.alias(c) if c == text else F.col(c) for c in docs.columns if c != "n_replaced"], F.greatest(changed, F.lit(0)).alias("n_replaced"))
+    if not key:
+        raise ValueError("pseudonyms need a key")
+    whole = F.col("row")[text]
+    found = F.when(whole.rlike("[0-9@]"), F.regexp_extract_all(whole, F.lit(ANY), F.lit(0)))
+    rows = docs.select(F.struct("*").alias("row")).select("row", found.alias("found"))
+    rows = rows.select("row", "found", F.transform("found", lambda v: pseudonym(v, key)).alias("new"))
+    between = F.split(whole, ANY, -1)
+    joined = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    changed = F.coalesce(F.size(F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda x: x)), F.lit(0))
+    new = F.when(F.size("found") > 0, joined).otherwise(whole)
+    return rows.select(*[(new if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c != "n_replaced"], F.greatest(changed, F.lit(0)).alias("n_replaced"))

@@ -45,12 +45,14 @@ def find_parts(text: str | None) -> list[dict[str, int]]:
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    taken = sorted((s, e) for s, _, e in spans)
-    weak = [(m.start(), rank, m.end()) for rank, kind in ((3, KEY), (4, ACCOUNT), (5, ENDPOINT)) for m in kind.finditer(text)]
-    for span in sorted(weak, key=lambda s: (s[1], s[0])):  # a part never lies in a stronger one
-        if not any(s < span[2] and span[0] < e for s, e in taken):
-            taken.append((span[0], span[2]))
-            spans.append(span)
+    weak = sorted((rank, m.start(), m.end()) for rank, kind in ((3, KEY), (4, ACCOUNT), (5, ENDPOINT)) for m in kind.finditer(text))
+    taken = bytearray(len(text) if weak else 0)
+    for start, _, end in spans if weak else []:
+        taken[start:end] = b"\1" * (end - start)
+    for rank, start, end in weak:  # a part never lies in a stronger one
+        if taken.find(1, start, end) < 0:
+            taken[start:end] = b"\1" * (end - start)
+            spans.append((start, rank, end))
     return [{"start": s, "rank": r, "end": e} for s, r, e in sorted(spans)]
 
 

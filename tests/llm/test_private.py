@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
+import random
 import re
 
-from logpulse.llm.private import ANY, permute, pseudonymise
+import pytest
+
+from logpulse.llm.private import ANY, MONTHS, permute, pseudonymise
 from pyspark.sql import functions as F
 from tests.llm.corpus import frame, odd_texts
 
@@ -50,3 +54,54 @@ def test_values_keep_their_format(spark):
     for i in range(len(values), len(texts)):
         assert (rows[i].text, rows[i].n_replaced) == (texts[i], 0)
     assert pseudonymise(frame(spark, []), "k").count() == 0
+
+
+def test_numbers_that_are_no_cards_stay(spark):
+    texts = ["at 1765756800000 ms", "isbn 9783161484100", "order 4539578763621487", "part 6000000000000000001", "14/14/1988 and 31.02.1990 and June 31, 1999"]
+    assert [(r.text, r.n_replaced) for r in pseudonymise(frame(spark, texts), "k").orderBy("doc_id").collect()] == [(t, 0) for t in texts]
+    with pytest.raises(ValueError):
+        pseudonymise(frame(spark, texts), "")
+
+
+def feistel(left: int, right: int, lefts: int, rights: int, key: str, kind: str) -> tuple[int, int]:
+    def draw(turn: int, value: int) -> int:
+        return int(hashlib.sha256(f"{key}|{kind}|{turn}|{value}".encode()).hexdigest()[:12], 16)
+
+    for turn in range(8):
+        if turn % 2 == 0:
+            left = (left + draw(turn, right)) % lefts
+        else:
+            right = (right + draw(turn, left)) % rights
+    return left, right
+
+
+def moved(day: datetime.date, key: str) -> datetime.date:
+    first = datetime.date(1830, 1, 1)
+    span, within = divmod((day - first).days, 36_525)
+    a, b = feistel(within // 487, within % 487, 75, 487, key, "date")
+    return first + datetime.timedelta(span * 36_525 + a * 487 + b)
+
+
+def test_matches_a_plain_version(spark):
+    draw = random.Random(3)
+    texts, want = [], []
+    for _ in range(150):
+        number = "4" + "".join(draw.choice("0123456789") for _ in range(14))
+        number += next(d for d in "0123456789" if luhn(number + d))
+        a, b = feistel(int(number[1:8]), int(number[8:15]), 10**7, 10**7, "k", "card")
+        new = f"4{a:07}{b:07}"
+        phone, social = draw.randrange(10**10), (draw.randrange(1, 666), draw.randrange(1, 100), draw.randrange(1, 10**4))
+        c, d = feistel(phone // 10**7, phone % 10**7, 1000, 10**7, "k", "phone")
+        e, f = feistel(social[0] - 1, (social[1] - 1) * 9999 + social[2] - 1, 898, 99 * 9999, "k", "social")
+        day = datetime.date(1900, 1, 1) + datetime.timedelta(draw.randrange(45_000))
+        other = moved(day, "k")
+        far = other
+        while far.day <= 12:
+            far = moved(far, "k")
+        month_first = day.day > 12
+        texts.append(f"{number} ({phone // 10**7:03}) {phone // 10**4 % 1000:03}-{phone % 10**4:04} {social[0]:03}-{social[1]:02}-{social[2]:04} "
+                     f"{day} {day:%d/%m/%Y} {day:%d.%m.%Y} {MONTHS[day.month - 1]} {day.day}, {day.year} {day.day} {MONTHS[day.month - 1]} {day.year}" + f" {day:%m/%d/%Y}" * month_first)
+        e += 1 + (e >= 665)
+        want.append(new + next(x for x in "0123456789" if luhn(new + x)) + f" ({c:03}) {d // 10**4:03}-{d % 10**4:04} {e:03}-{f // 9999 + 1:02}-{f % 9999 + 1:04} "
+                    f"{other} {other:%d/%m/%Y} {other:%d.%m.%Y} {MONTHS[other.month - 1]} {other.day}, {other.year} {other.day} {MONTHS[other.month - 1]} {other.year}" + f" {far:%m/%d/%Y}" * month_first)
+    assert [r.text for r in pseudonymise(frame(spark, texts), "k").orderBy("doc_id").collect()] == want

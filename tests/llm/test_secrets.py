@@ -58,6 +58,10 @@ def test_scope_runs_from_end_to_start(spark):
     assert [len(got[i]) for i in range(len(texts))] == [2, 2, 0] * (len(texts) // 3)
 
 
+def test_a_text_full_of_links(spark):
+    assert len(spans(spark, [f"user=anna {KEY} \n" * 50_000])[0]) == 100_000
+
+
 def test_masking_keeps_rows_and_columns(spark):
     docs = frame(spark, ["a password=hunter22 b", None, "", "clean"], [3, None, 3, 4]).withColumnRenamed("lang", "spans").withColumnRenamed("source", "row")
     masked = mask_secrets(docs.union(docs.limit(1)))
