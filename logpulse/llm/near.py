@@ -64,34 +64,61 @@ def _gather(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             yield pa.record_batch(rest | {"shingles": data})
 
 
-def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set of its connected component, by exact similarity."""
-    n = len(sets)
-    root = np.arange(n)
-    size = np.array([len(s) for s in sets])
-    values, value = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(n), size)
-    order = np.argsort(value, kind="stable")
-    posted = owner[order]
-    times = np.bincount(value, minlength=len(values))
-    start = np.cumsum(times) - times
-    ends = np.cumsum(size)
-    for i in range(n):
-        mine = value[ends[i] - size[i] : ends[i]]
-        mine = mine[times[mine] > 1]
-        common = np.zeros(n, dtype=np.int64)
-        reach = np.cumsum(times[mine])
-        at = 0
+class _Postings:
+    """Which of some sets hold each shingle."""
+
+    def __init__(self, of: np.ndarray, value: np.ndarray, bounds: np.ndarray, values: int):
+        size = np.diff(bounds)[of]
+        places = np.arange(size.sum()) + np.repeat(bounds[of] - np.cumsum(size) + size, size)
+        held = value[places]
+        self.of = of
+        self.owner = np.repeat(np.arange(len(of)), size)[np.argsort(held, kind="stable")]
+        self.times = np.bincount(held, minlength=values)
+        self.start = np.cumsum(self.times) - self.times
+
+    def _owners(self, shingles: np.ndarray) -> np.ndarray:
+        many = self.times[shingles]
+        return self.owner[np.arange(many.sum()) + np.repeat(self.start[shingles] - np.cumsum(many) + many, many)]
+
+    def common(self, mine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sets that share shingles with ``mine``, and how many."""
+        reach = np.cumsum(self.times[mine])
+        if reach[-1] * 8 < len(self.of):
+            found, count = np.unique(self._owners(mine), return_counts=True)
+            return self.of[found], count
+        total, at = np.zeros(len(self.of), np.int64), 0
         while at < len(mine):
             to = max(at + 1, int(np.searchsorted(reach, (reach[at - 1] if at else 0) + _STEP, side="right")))
-            many = times[mine[at:to]]
-            places = np.arange(many.sum()) + np.repeat(start[mine[at:to]] - np.cumsum(many) + many, many)
-            common += np.bincount(posted[places], minlength=n)
+            total += np.bincount(self._owners(mine[at:to]), minlength=len(total))
             at = to
-        same = np.flatnonzero(100 * common >= percent * (size + size[i] - common))
-        roots = np.unique(root[np.append(same, i)])
-        if len(roots) > 1:
-            root[np.isin(root, roots)] = roots[0]
+        found = np.flatnonzero(total)
+        return self.of[found], total[found]
+
+
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first set of its connected component, by exact similarity.
+
+    A set is only compared with those that have no component yet, so a crowd of
+    near copies is settled about as fast as it is read.
+    """
+    size = np.array([len(s) for s in sets])
+    bounds = np.append(0, np.cumsum(size))
+    values, value = np.unique(np.concatenate(sets), return_inverse=True)
+    root = np.full(len(sets), -1)
+    open_, settled = _Postings(np.arange(len(sets)), value, bounds, len(values)), 0
+    for seed in range(len(sets)):
+        if root[seed] >= 0:
+            continue
+        root[seed], settled, waiting = seed, settled + 1, [seed]
+        while waiting:
+            if settled * 2 > len(open_.of):
+                open_, settled = _Postings(np.flatnonzero(root < 0), value, bounds, len(values)), 0
+            i = waiting.pop()
+            other, common = open_.common(value[bounds[i] : bounds[i + 1]])
+            near = other[(root[other] < 0) & (100 * common >= percent * (size[other] + size[i] - common))]
+            root[near] = seed
+            settled += len(near)
+            waiting += near.tolist()
     return root
 
 
@@ -134,7 +161,7 @@ def near_duplicates(
     linkable = signed.where("doc_id is not null and n_shingles > 0")
     sets = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     met = sets.select("first_id", F.explode("bands").alias("band"))
-    stars = met.groupBy("band").agg(F.min("first_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    stars = met.groupBy("band").agg(F.min("first_id").alias("centre"), F.count("*").alias("n")).where("n > 1").checkpoint()
     groups = components(met.join(stars, "band").select(F.col("first_id").alias("a"), F.col("centre").alias("b")))
 
     sized = sets.select(F.col("first_id").alias("node"), "n").join(groups, "node")
@@ -154,7 +181,7 @@ def near_duplicates(
     )
     found = components(links)
 
-    first = sets.select("set_a", "set_b", "first_id")
+    first = sets.select("set_a", "set_b", "first_id").checkpoint()  # Spark can then split the join for a text copied very often
     labelled = signed.drop("bands").join(first, ["set_a", "set_b"], "left").join(found, F.col("first_id") == F.col("node"), "left")
     component = F.when(F.col("n_shingles") > 0, F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id"))).otherwise(F.col("doc_id"))
     return labelled.select(

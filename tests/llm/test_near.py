@@ -56,6 +56,13 @@ def test_empty_table_null_ids_and_repeated_rows(spark):
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in rows) == [(0, None, True), (7, 7, True), (7, 7, True), (9, 7, False)]
 
 
+def test_many_short_near_copies_in_one_group(spark):
+    words = [f"p{i}" for i in range(45)]
+    texts = [" ".join([*words, f"end{i}"]) for i in range(30_000)]
+    rows = near_duplicates(frame(spark, texts)).collect()
+    assert len(rows) == len(texts) and {r.component_id for r in rows} == {0}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(10, 60)] + [(3, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
