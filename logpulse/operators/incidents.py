@@ -383,6 +383,11 @@ def incident_impact(
     )
 
 
+def errors_in_windows(errors: DataFrame, windows: DataFrame, hold_s: int = HOLD_SECONDS) -> DataFrame:
+    """``errors`` that lie in a window of their service, with its ``start`` and ``end``."""
+    return _match_windows(errors, windows, hold_s * MICROS_PER_SECOND, "inner").select(*errors.columns, "start", "end")
+
+
 def incident_overlap(windows: DataFrame) -> DataFrame:
     """Per minute: how many services have an incident window overlapping it.
 

@@ -14,14 +14,15 @@ from logpulse.operators.metrics import METRICS_1M_SQL, metrics_1m
 NO_TRACE = ["", "00000000-0000-0000-0000-000000000000"]
 
 
-def _traced(logs: DataFrame) -> DataFrame:
+def traced(logs: DataFrame) -> DataFrame:
+    """Rows that belong to a request trace."""
     return logs.where(F.col("trace_id").isNotNull() & ~F.col("trace_id").isin(NO_TRACE))
 
 
 def trace_failures(logs: DataFrame) -> DataFrame:
     """One row per trace with an error: when it began, how long it took, how many services it met, and where it failed first."""
     failed = F.when(is_error(), F.struct(F.col("event_time").alias("at"), F.col("service").alias("service")))
-    found = _traced(logs).groupBy("trace_id").agg(
+    found = traced(logs).groupBy("trace_id").agg(
         F.min("event_time").alias("started_at"),
         F.max("event_time").alias("last_at"),
         F.size(F.collect_set("service")).cast("long").alias("services"),
@@ -39,7 +40,7 @@ def service_map(logs: DataFrame) -> DataFrame:
     Each trace is first reduced to one row per service, so pairs grow with the
     services of a trace and not with its rows.
     """
-    part = _traced(logs).groupBy("trace_id", "service").agg(F.max(is_error()).alias("failed"))
+    part = traced(logs).groupBy("trace_id", "service").agg(F.max(is_error()).alias("failed"))
     services = part.groupBy("trace_id").agg(F.array_sort(F.collect_list(F.struct("service", "failed"))).alias("s")).where(F.size("s") > 1)
     first = services.select("s", F.posexplode("s").alias("i", "a"))
     pairs = first.select("a", F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("b"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.time import MICROS_PER_MINUTE, minute_of, utc_date
-from logpulse.operators import cleaning, metrics, summaries
+from logpulse.operators import cleaning, metrics, requests, summaries
 from logpulse.operators.metrics import METRICS_1M_SQL, metrics_sql
 from logpulse.schema import EVENT_FIELDS, LOG_COLUMNS, METRICS_1M
 from logpulse.session import configure, scratch_dir
@@ -172,11 +172,25 @@ def consolidate(*sources: DataFrame) -> DataFrame:
 
 def write_cleaned(df: DataFrame, status_messages: DataFrame, path: str) -> None:
     """Write the cleaned rows as a table partitioned by event day."""
-    cleaned = cleaning.clean_logs(df, status_messages).withColumn(
-        "event_date", utc_date(F.col("event_time"))
-    )
+    _write_by_day(cleaning.clean_logs(df, status_messages), path)
+
+
+def write_archive(logs: DataFrame, path: str) -> None:
+    """Write failed requests whole, and a tenth of the others, as a table partitioned by event day.
+
+    The ids of failed traces are written first, so that Spark knows their number
+    before it joins them to the logs.
+    """
+    spark = logs.sparkSession
+    ids = f"{scratch_dir(spark, 'failed-traces')}/ids"
+    requests.failed_trace_ids(logs).write.parquet(ids)
+    _write_by_day(requests.archive_rows(logs, spark.read.parquet(ids)), path)
+
+
+def _write_by_day(rows: DataFrame, path: str) -> None:
+    dated = rows.withColumn("event_date", utc_date(F.col("event_time")))
     (
-        cleaned.repartitionByRange("event_date", "service", "event_time")
+        dated.repartitionByRange("event_date", "service", "event_time")
         .sortWithinPartitions("event_date", "service", "event_time")
         .write.mode("overwrite")
         .partitionBy("event_date")
@@ -238,6 +252,19 @@ def registered_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.metrics_view(spark)
 
 
+def failed_request_report(spark: SparkSession, folder: str, as_of: str = "2026-12-15 00:00:00") -> DataFrame:
+    """All stored rows of the requests that failed in the last 15 minutes."""
+    return requests.failed_request_logs(read_logs(spark, _stored(spark, folder, "failed-requests")), as_of)
+
+
+def archived_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the logs: failed requests whole, one in ten of the others."""
+    configure(spark)
+    path = f"{scratch_dir(spark, 'archive')}/traces"
+    write_archive(read_table(spark, folder, "logs"), path)
+    return spark.read.parquet(path).select(*LOG_COLUMNS, "weight")
+
+
 def message_dump_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the topic dump once; return the rows it stored."""
     configure(spark)

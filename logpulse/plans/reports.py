@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.operators import audits, cleaning, incidents, lag, metrics, patterns, throughput, traces
+from logpulse.operators import alerts, audits, cleaning, incidents, lag, metrics, outages, patterns, requests, throughput, traces
 from logpulse.session import configure, scratch_dir
 from logpulse.sources import wire
 from logpulse.sources.store import retained
@@ -274,3 +274,25 @@ def incident_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Per incident window, the few hosts that carry most of its errors."""
     logs = _logs(spark, folder)
     return traces.burst_hosts(logs, _written_windows(spark, logs))
+
+
+def request_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes of requests through the services, with how often they fail and how long they take."""
+    return requests.request_paths(_logs(spark, folder))
+
+
+def service_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each service's error rate turned red, and when it was healthy again."""
+    return alerts.health_alerts(_logs(spark, folder))
+
+
+def joined_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages: incident windows of services that failed on the same requests."""
+    logs = _logs(spark, folder)
+    return outages.outages(logs, _written_windows(spark, logs))
+
+
+def raw_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types in the topic messages, with how often and since when they come."""
+    configure(spark)
+    return wire.topic_fields(read_table(spark, folder, "log_lines"))

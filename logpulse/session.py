@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Clients may send a key twice in one object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Writes replace only the partitions they touch (replayed batches).
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from logpulse.functions.time import format_event_time, parse_event_time
 from logpulse.schema import EVENT_FIELDS, TEXT_FIELDS, WIRE_TEXT
+from logpulse.session import checkpoint_root, configure
 
 #: Reasons a line is rejected, in the order the rules are checked.
 REASONS = ["malformed_json", "bad_event_time", "bad_status_code", "bad_latency"]
@@ -34,8 +35,6 @@ JSON_OPTIONS = {
 }
 
 _BLANK = r"^\s*$"
-#: Marks the element that follows a whole line while it is parsed.
-_END = "end-of-line"
 _DIGITS = r"^\d+\z"
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 MAX_STATUS = 65535
@@ -68,14 +67,16 @@ def decode_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     # The reader stops where its value ends.  As the first of two elements of an
     # array, an object must be all there is on the line for the second to follow.
-    both = F.from_json(F.concat(F.lit("["), F.col(line), F.lit(f',{{"trace_id":"{_END}"}}]')), T.ArrayType(WIRE_TEXT), JSON_OPTIONS)
+    # The second holds the line's own hash, which no line can contain.
+    end = F.md5(F.encode(F.col(line), "utf-8"))
+    both = F.from_json(F.concat(F.lit("["), F.col(line), F.lit(',{"trace_id":"'), end, F.lit('"}]')), T.ArrayType(WIRE_TEXT), JSON_OPTIONS)
     parsed = lines.withColumn("_all", both).withColumn("_j", F.get("_all", F.lit(0)))
     f = {name: F.col("_j").getField(name) for name in EVENT_FIELDS}
     event_time = parse_event_time(f["event_time"])
     malformed = (
         F.col("_j").isNull()
         | (F.size("_all") != 2)
-        | ~F.get("_all", F.lit(1)).getField("trace_id").eqNullSafe(_END)
+        | ~F.get("_all", F.lit(1)).getField("trace_id").eqNullSafe(end)
         | F.col("_j").getField("_corrupt").isNotNull()
     )
     reason = (
@@ -150,6 +151,40 @@ def reject_summary(raw: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def topic_fields(raw: DataFrame, value: str = "value", at: str = "kafka_ts") -> DataFrame:
+    """Which top-level fields clients send, with which JSON types, how often and since when.
+
+    Counts every line that is a JSON object, whether or not its event is accepted.
+    A field given twice in one line counts once per type.
+    """
+    lines = decode(raw.select(F.col(value), F.col(at).alias("_at")), value)
+    objects = _rows_where(lines, ~F.col("reason").eqNullSafe("malformed_json"), F.col("line"), F.col("_at"))
+    # Texts keep their quotes only in a variant, so "503" and 503 stay apart.
+    entries = F.map_entries(F.from_json("line", T.MapType(T.StringType(), T.VariantType()), JSON_OPTIONS))
+    sent = F.transform(entries, lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("type")))
+    # One entry without a field per line, so that the total comes out of the same pass.
+    line = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("type")))
+    each = objects.select("_at", F.explode(F.concat(line, F.array_distinct(sent))).alias("s"))
+    checkpoint_root(configure(raw.sparkSession))
+    counts = each.groupBy("s.field", "s.type").agg(F.count("*").alias("lines"), F.min("_at").alias("first_seen"), F.max("_at").alias("last_seen")).checkpoint()
+    total = counts.where(F.col("field").isNull()).select(F.col("lines").alias("_all")).first()
+    share = F.col("lines") / F.lit(total[0] if total else None)
+    return counts.where(F.col("field").isNotNull()).select("field", "type", "lines", share.alias("share"), "first_seen", "last_seen")
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant: string, number, boolean, null, object or array."""
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull() | (kind == "VOID"), "null")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )
+
+
 def encode_value(df: DataFrame) -> Column:
     """The 8-key JSON message of each row, keys in wire order."""
     fields = [format_event_time(F.col("event_time")).alias("event_time")] + [

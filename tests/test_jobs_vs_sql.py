@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from logpulse.operators import audits, cleaning, incidents, lag, metrics, patterns, throughput, traces
+from logpulse.operators import alerts, audits, cleaning, incidents, lag, metrics, outages, patterns, requests, throughput, traces
 from logpulse.plans import dashboard, loads, reports, streams
 from logpulse.sources import store, wire
 from tests.support import assert_matches_sql, data_folder, duck
@@ -51,6 +51,10 @@ BATCH_JOBS = [
     (reports.slow_service_minutes, traces.SLOW_MINUTES_SQL),
     (reports.service_silences, traces.SILENT_SPELLS_SQL),
     (reports.incident_hosts, traces.ERROR_BURST_HOSTS_SQL),
+    (reports.request_routes, requests.REQUEST_PATHS_SQL),
+    (reports.service_alerts, alerts.HEALTH_ALERTS_SQL),
+    (reports.joined_incidents, outages.OUTAGES_SQL),
+    (loads.failed_request_report, requests.FAILED_REQUEST_LOGS_SQL),
     (reports.raw_decoded, wire.DECODE_LOGS_SQL),
     (reports.raw_rejected, wire.DECODE_REJECTS_SQL),
     (reports.raw_reject_summary, wire.REJECT_SUMMARY_SQL),

@@ -20,6 +20,7 @@ GOOD = '{"event_time": "2026-12-14 10:00:00", "status_code": %s, "latency_ms": 1
         (GOOD % "200" + "," + GOOD % "201", "malformed_json"),
         (GOOD % "200" + "] x", "malformed_json"),
         (GOOD % "200" + "] {}", "malformed_json"),
+        (GOOD % "200" + ',{"trace_id":"end-of-line"}] lost', "malformed_json"),
         ("null", "malformed_json"),
         ("[" + GOOD % "200" + "]", "malformed_json"),
         ("7", "malformed_json"),
