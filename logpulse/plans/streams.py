@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logpulse.operators.incidents import incident_windows_sql
 from logpulse.operators.metrics import METRIC_COLUMNS
+from logpulse.operators.summaries import long_range_metrics
 from logpulse.operators.throughput import running_progress, throughput_progress_sql
 from logpulse.plans.loads import (
     LINES_METRICS_SQL,
@@ -29,7 +30,7 @@ from logpulse.sources.days import DayTable
 from logpulse.sources.store import read_logs, write_logs
 from logpulse.sources.tables import read_table
 from logpulse.sources.wire import DECODED_LINES_CTES
-from logpulse.streaming import aggregates, incidents, replay
+from logpulse.streaming import aggregates, incidents, replay, summaries
 from logpulse.streaming.ingest import start_ingest
 from logpulse.streaming.sinks import run_until_drained
 from logpulse.streaming.sources import read_message_files
@@ -67,6 +68,14 @@ def stream_minute_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return read_metrics(spark, root).select(*METRIC_COLUMNS)
 
 
+def stream_long_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours and days of the message stream, from minute summaries that it keeps current."""
+    base = _start(spark, "stream-summaries")
+    root = f"{base}/summary_1m"
+    run_until_drained(summaries.start_summaries(_messages(spark, folder), root, f"{base}/checkpoint"))
+    return long_range_metrics(summaries.read_summaries(spark, root))
+
+
 def stream_closed_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes closed by the watermark and appended once each."""
     base = _start(spark, "stream-watermarked")

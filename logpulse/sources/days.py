@@ -16,15 +16,16 @@ KEEP_REPLACED_S = 600
 
 
 class DayTable:
-    """The table at ``root``.  Rows to write carry the column ``day``.
+    """The table at ``root``.  Rows to write carry the column ``day``, or another one that ``by`` names.
 
     Each day is swapped in one step, so a crash leaves every day complete, and an
     update that runs again gives the same table.  One writer at a time per table.
     The object removes replaced folders that it wrote itself; others stay.
     """
 
-    def __init__(self, root: str, keep_s: float = KEEP_REPLACED_S):
-        self.table = PartTable(root, ["day"])
+    def __init__(self, root: str, keep_s: float = KEEP_REPLACED_S, by: str = "day"):
+        self.table = PartTable(root, [by])
+        self.by = by
         self.keep_s = keep_s
         self._written: dict[Part, str] = {}
         self._replaced: list[tuple[float, str]] = []
@@ -40,7 +41,7 @@ class DayTable:
 
     def replace(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Put ``rows`` in place of all rows of their days, sorted by ``order`` within a day."""
-        folders = self.table.put(rows.repartition("day").sortWithinPartitions("day", *order))
+        folders = self.table.put(rows.repartition(self.by).sortWithinPartitions(self.by, *order))
         now = time.monotonic()
         self._replaced += [(now, self._written[day]) for day in folders if day in self._written]
         self._written |= folders
@@ -52,10 +53,10 @@ class DayTable:
         """Put ``updates`` in place of the rows with the same ``keys`` on the same days; returns the number of days."""
         fresh = updates.persist()  # runs a micro-batch once
         try:
-            days = [r[0] for r in fresh.select("day").distinct().collect()]
+            days = [r[0] for r in fresh.select(self.by).distinct().collect()]
             spark, rows = updates.sparkSession, fresh
             if days and self.exists(spark):
-                current = self.table.read(spark).where(F.col("day").isin(days)).select(*fresh.columns)
+                current = self.table.read(spark).where(F.col(self.by).isin(days)).select(*fresh.columns)
                 rows = current.join(fresh.select(*keys), list(keys), "left_anti").unionByName(fresh)
             if days:
                 self.replace(rows, keys)

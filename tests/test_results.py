@@ -66,13 +66,14 @@ def test_sketches_are_close_in_rank(spark, folder):
             assert near_rank(by_minute[r["minute"], r["service"]], r[f"p{p}_latency_ms"], p / 100)
 
 
-def test_hours_and_days_from_minute_summaries(spark):
-    folder, spans = data_folder("sf0.01"), defaultdict(list)
-    for r in read_table(spark, folder, "logs").select("event_time", "service", "latency_ms", "status_code").collect():
+def assert_long_range(logs, report):
+    """``report`` has every hour and day of ``logs``, with exact counts and quantiles within one percent of the ranks."""
+    spans = defaultdict(list)
+    for r in logs.select("event_time", "service", "latency_ms", "status_code").collect():
         hour = r["event_time"].replace(minute=0, second=0, microsecond=0)
         for span in (("hour", hour, r["service"]), ("day", hour.replace(hour=0), r["service"])):
             spans[span].append((r["latency_ms"], r["status_code"] >= 500))
-    found = loads.long_range_report(spark, folder).collect()
+    found = report.collect()
     assert {(r["span"], r["start"], r["service"]) for r in found} == set(spans) and len(found) == len(spans)
     for r in found:
         rows = spans[r["span"], r["start"], r["service"]]
@@ -83,6 +84,11 @@ def test_hours_and_days_from_minute_summaries(spark):
             assert values[low - 1] <= got <= values[high - 1]
 
 
+def test_hours_and_days_from_minute_summaries(spark):
+    folder = data_folder("sf0.01")
+    assert_long_range(read_table(spark, folder, "logs"), loads.long_range_report(spark, folder))
+
+
 def test_exported_lines_decode_to_the_stored_events(spark, folder):
     events = decode_logs(loads.jsonl_export(spark, folder))
     assert not mismatches(spark_rows(events), spark_rows(read_table(spark, folder, "logs").select(*EVENT_FIELDS)))
