@@ -47,3 +47,22 @@ def test_short_notices_with_one_changed_word(spark):
     texts = ["This work is licensed under the Creative Commons Attribution 4.0", "Licensed under the CC BY-NC 4.0 license", "This work is licensed under a new name"]
     rows = license_marks(frame(spark, texts)).orderBy("doc_id").collect()
     assert [r.labels for r in rows] == ["cc-by", "cc-by-nc", ""]
+
+
+def test_licenses_by_name_tag_and_text(spark):
+    cases = {
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided": "isc",
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.": "bsd",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "GNU Lesser General Public License, version 2.1": "gpl,lgpl",
+        "GNU Affero General Public License v3": "agpl,gpl",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: Apache-2.0": "apache",
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": "lgpl",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "SPDX-License-Identifier: unknown": "",
+        "the lesser public had a license for general use": "",
+    }
+    rows = license_marks(frame(spark, list(cases))).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(cases.values())
+    assert [r.base_labels for r in rows] == ["gpl" if "gpl" in label.split(",") else "" for label in cases.values()]
