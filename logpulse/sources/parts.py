@@ -14,6 +14,7 @@ import hashlib
 import time
 import uuid
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,11 @@ class PartTable:
         return [tuple(unquote(level.partition("=")[2]) for level in r[0].split("/")) for r in rows]
 
     def put(self, rows: DataFrame, label: str = "load") -> dict[Part, str]:
-        """Make ``rows`` the whole content of the partitions that they fall into; returns the new folder of each."""
+        """Make ``rows`` the whole content of the partitions that they fall into; returns the new folder of each.
+
+        The last partition is swapped first.  So if a job dies in between, the
+        first ones still show it where its changes began.
+        """
         spark = rows.sparkSession
         name = self.create(spark, rows.schema)
         run = f"{self.root}/{label}-{uuid.uuid4().hex}"
@@ -93,9 +98,13 @@ class PartTable:
         found = [s.getPath() for s in fs.globStatus(path(run, "/".join(f"{k}=*" for k in self.keys))) or []]
         folders = {tuple(unquote(n.partition("=")[2]) for n in p.toString().split("/")[-len(self.keys) :]): p.toString() for p in found}
         known = set(self.parts(spark))
-        self._add(spark, {part: folder for part, folder in folders.items() if part not in known})
-        for part in folders.keys() & known:
-            spark.sql(f"ALTER TABLE {name} {self._spec(part)} SET LOCATION {_text(folders[part])}")
+        last_first = sorted(folders, key=lambda part: [(len(value), value) for value in part], reverse=True)
+        for stored, group in groupby(last_first, key=known.__contains__):
+            if not stored:
+                self._add(spark, {part: folders[part] for part in group})
+                continue
+            for part in group:
+                spark.sql(f"ALTER TABLE {name} {self._spec(part)} SET LOCATION {_text(folders[part])}")
         return folders
 
     def _add(self, spark: SparkSession, folders: dict[Part, str]) -> None:

@@ -11,15 +11,17 @@ A service's latch depends only on its earlier triggers.  For a batch whose
 earliest trigger of a service is at ``t``, every window that starts before
 ``p`` is final, where ``p`` is the start of the window holding ``t`` (or
 ``t`` when no window holds it): no window is open at ``p``.  The batch
-therefore reruns the latch, per touched service, only over the stored
-triggers at or after ``p``, and replaces the windows from ``p`` on.  Rows
-arriving in event order reopen only the newest window; a late trigger
-reopens only the span after it.  The result equals the latch over all
-triggers in event-time order, whatever order they arrived in.
-
-Recomputed days are rewritten whole.  A day that had windows also gets one
+therefore reruns the latch of each touched service from ``p`` on.  Once a
+new window after the batch's last trigger starts where a stored one does,
+all later ones are the same too, and the rerun ends.  So a late trigger costs
+the stretch until the two chains meet, not all the time since.  The result
+equals the latch over all triggers in event-time order, whatever order they
+arrived in.
+
+Days with changed windows are rewritten whole.  A day that had windows also gets one
 marker row (null service), so if its windows all moved, it is replaced by an
-empty day instead of keeping them.
+empty day instead of keeping them.  The last day is swapped first, so a batch
+that died in between finds no early meeting when it runs again.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ from logpulse.sources import wire
 from logpulse.sources.days import DayTable
 from logpulse.streaming.ingest import TRIGGER, batch_name
 
+#: How far past a batch's last trigger a rerun goes at first.  It goes on in longer steps until the chains meet.
+RERUN_US = 3_600 * MICROS_PER_SECOND
+_LONGER = 8
+
 WINDOW_STATE = T.StructType(
     [
         T.StructField("service", T.StringType()),
@@ -90,7 +96,7 @@ class IncidentState:
             earliest = new.agg(F.min("t")).first()[0]
             if earliest is not None:
                 _overwrite(new, self.triggers, "day", "batch")
-                self._advance(new.groupBy("service").agg(F.min("t").alias("t_min")), earliest)
+                self._advance(new.groupBy("service").agg(F.min("t").alias("t_min"), F.max("t").alias("t_max")), earliest)
         finally:
             new.unpersist()
 
@@ -107,30 +113,49 @@ class IncidentState:
         )
         points = (
             firsts.join(holding, "service", "left")
-            .select("service", F.coalesce(F.col("_held"), F.col("t_min")).alias("p"))
+            .select("service", F.coalesce(F.col("_held"), F.col("t_min")).alias("p"), "t_max")
             .persist()
         )
         try:
-            from_day = points.agg(F.min("p")).first()[0] // MICROS_PER_DAY
-            stored = _read(spark, self.triggers, TRIGGER_LOG).where(F.col("day") >= F.lit(from_day))
-            rerun = stored.join(points, "service").where(F.col("t") >= F.col("p")).select("service", "t").distinct()
-            fresh = window_openers(rerun, self.hold_s).select("service", "start_us")
-
-            old = windows.where(F.col("day") >= F.lit(from_day))
-            kept = (
-                old.where(F.col("service").isNotNull())
-                .join(points, "service", "left")
-                .where(F.col("p").isNull() | (F.col("start_us") < F.col("p")))
-                .select("service", "start_us")
+            first, last = points.agg(F.min("p"), F.max("t_max")).first()
+            old = windows.where(F.col("day") >= F.lit(first // MICROS_PER_DAY))
+            fresh, ends = self._rerun(points, old, first, last)
+            stored = old.where(F.col("service").isNotNull()).join(ends, "service", "left").select(
+                "service", "start_us", "day",
+                F.coalesce((F.col("start_us") >= F.col("p")) & (F.col("met").isNull() | (F.col("start_us") < F.col("met"))), F.lit(False)).alias("gone"),
             )
-            dated = kept.unionByName(fresh).withColumn("day", _day(F.col("start_us")))
+            added = fresh.join(ends, "service").where(F.col("met").isNull() | (F.col("start_us") < F.col("met")))
+            added = added.select("service", "start_us", _day(F.col("start_us")).alias("day"))
+            days = [r[0] for r in stored.where("gone").select("day").union(added.select("day")).distinct().collect()]
             markers = old.select("day").distinct().select(
                 F.lit(None).cast("string").alias("service"), F.lit(None).cast("long").alias("start_us"), "day"
             )
-            self.windows.replace(dated.unionByName(markers), ["service", "start_us"])
+            rows = stored.where("not gone").drop("gone").unionByName(added).unionByName(markers)
+            self.windows.replace(rows.where(F.col("day").isin(days)), ["service", "start_us"])
+            fresh.unpersist()
+            ends.unpersist()
         finally:
             points.unpersist()
 
+    def _rerun(self, points: DataFrame, old: DataFrame, first: int, last: int) -> tuple[DataFrame, DataFrame]:
+        """The new windows of each service from ``p`` on, and where they meet the ``old`` ones (``met``, null if never)."""
+        after = old.join(points, "service").where(F.col("start_us") > F.col("t_max")).select("service", "start_us")
+        newest = after.groupBy("service").agg(F.max("start_us").alias("newest"))
+        span = RERUN_US
+        while True:
+            days = F.col("day").between(first // MICROS_PER_DAY, (last + span) // MICROS_PER_DAY)
+            stored = _read(points.sparkSession, self.triggers, TRIGGER_LOG).where(days).join(points, "service")
+            within = (F.col("t") >= F.col("p")) & (F.col("t") < F.col("t_max") + F.lit(span))
+            fresh = window_openers(stored.where(within).select("service", "t").distinct(), self.hold_s).select("service", "start_us").persist()
+            met = after.join(fresh, ["service", "start_us"]).groupBy("service").agg(F.min("start_us").alias("met"))
+            ends = points.join(met, "service", "left").join(newest, "service", "left").persist()
+            # A trigger past the span lies in an old window that starts at most one hold before it.
+            if ends.where(F.col("met").isNull() & (F.col("newest") > F.col("t_max") + F.lit(span - self.hold))).isEmpty():
+                return fresh, ends.select("service", "p", "met")
+            fresh.unpersist()
+            ends.unpersist()
+            span *= _LONGER
+
 
 def read_windows(spark: SparkSession, state: str, hold_s: int = HOLD_SECONDS) -> DataFrame:
     """The current windows: ``service``, ``start``, ``end``."""
