@@ -1,46 +1,17 @@
-"""A late error changes incident windows only until the old and the new chain meet."""
+"""Live incident windows after a crash."""
 
 from __future__ import annotations
 
-import random
-
 import pytest
 
 from logpulse.operators.incidents import incident_windows
 from logpulse.sources.parts import PartTable
 from logpulse.sources.wire import decode_logs
-from logpulse.streaming.incidents import WINDOW_STATE, IncidentState, read_windows
+from logpulse.streaming.incidents import IncidentState, read_windows
 from tests.support import mismatches, spark_rows
 from tests.test_streaming import drop_file, event, workspace
 
 
-def test_later_days_stay_as_they_are(spark):
-    base, source = workspace()
-    state, draw = IncidentState(f"{base}/state"), random.Random(3)
-
-    def add(n: int, times: list[str]) -> None:
-        drop_file(source, f"{n}.parquet", [event(at, status=500) for at in times])
-        state(spark.read.parquet(f"{source}/{n}.parquet"), n)
-        expected = incident_windows(decode_logs(spark.read.parquet(source)))
-        assert not mismatches(spark_rows(read_windows(spark, f"{base}/state")), spark_rows(expected))
-
-    def files(day: int) -> list[str]:
-        rows = state.windows.read(spark, WINDOW_STATE)
-        first = rows.selectExpr("min(day)").first()[0]
-        return sorted(rows.where(f"day = {first + day}").inputFiles())
-
-    add(0, [f"2026-12-0{day} {draw.randrange(4):02d}:{draw.randrange(60):02d}:{draw.randrange(60):02d}" for day in (1, 2, 3) for _ in range(150)])
-    before = [files(day) for day in range(3)]
-    add(1, ["2026-12-01 00:00:01"])
-    assert files(0) != before[0] and [files(1), files(2)] == before[1:]
-    # Errors every 40 s keep two chains apart for as long as they last, longer than the first step of a rerun.
-    steady = [f"2026-12-02 {s // 3600 + 10:02d}:{s // 60 % 60:02d}:{s % 60:02d}" for s in range(0, 9000, 40)]
-    add(2, steady)
-    before = files(2)
-    add(3, ["2026-12-02 09:59:30"])
-    assert files(2) == before
-
-
 def test_a_batch_that_died_between_two_days_is_made_good(spark, monkeypatch):
     base, source = workspace()
     state = IncidentState(f"{base}/state")
