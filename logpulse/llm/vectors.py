@@ -2,11 +2,12 @@
 
 Each vector joins the shards of its nearest cluster centres, so shards overlap.
 Inside a shard it is tied to near vectors in different directions (robust
-pruning): a few edges, even in a dense crowd.  The edges of all shards united
-form one flat graph.  The search widens along them, for all vectors at once,
-until no near vector is left outside.  That gives regions, and links are only
-sought within one: its members are compared exactly, in blocks, so each pair
-meets once and a task returns sums and a tree of links, never all pairs.
+pruning): a few edges, even in a dense crowd.  A large shard is cut into blocks,
+and every two blocks meet, so its size loses no edge.  The edges of all shards
+united form one flat graph.  The search widens along them, for all vectors at
+once, until no near vector is left outside.  That gives regions, and links are
+only sought within one: its members are compared exactly, in blocks, so each
+pair meets once and a task returns sums and a tree of links, never all pairs.
 
 An audit compares some vectors with all others.  Where links were missed, the
 graph is built again with shards that overlap more.
@@ -35,9 +36,6 @@ BLOCK = 8_192
 AUDITED = 2_000
 RECALL = 0.98
 
-#: One vector in so many joins every piece of a crowded shard and ties the pieces together.
-_BRIDGE = 64
-
 _STEP = 512
 
 
@@ -95,17 +93,23 @@ def prune(near: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray
         left[np.arange(len(left)), nearest] = -3
 
 
-def _tie(shard: pa.Table, least: float) -> pa.Table:
-    """The edges of one shard between vectors within range of each other."""
-    ids, vectors = shard["vec_id"].to_numpy(), _unit(shard["embedding"]).astype(np.float32)  # edges only lead the way
+def _tie(part: pa.Table, least: float) -> pa.Table:
+    """The edges between blocks ``i`` and ``j`` of a shard, from vectors to others within range."""
+    ids, block = part["vec_id"].to_numpy(), part["block"].to_numpy()
+    i, j = part["i"][0].as_py(), part["j"][0].as_py()
+    vectors = _unit(part["embedding"]).astype(np.float32)  # edges only lead the way
+    first, second = np.flatnonzero(block == i), np.flatnonzero(block == j)
+    facing = vectors[second]
     a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for at in range(0, len(ids), _STEP):
-        near = vectors[at : at + _STEP] @ vectors.T
-        near[np.arange(len(near)), np.arange(at, at + len(near))] = -3
+    for at in range(0, len(first), _STEP):
+        rows = first[at : at + _STEP]
+        near = vectors[rows] @ facing.T
+        if i == j:
+            near[np.arange(len(rows)), np.arange(at, at + len(rows))] = -3
         near[near < least - 1e-5] = -3
-        row, other = prune(near, vectors)
-        a.append(ids[at + row])
-        b.append(ids[other])
+        row, other = prune(near, facing)
+        a.append(ids[rows[row]])
+        b.append(ids[second[other]])
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
@@ -155,12 +159,17 @@ def _graph(equal: DataFrame, levels: dict[int, tuple[np.ndarray, np.ndarray]], o
 
     keys = ["label", "length", "shard"]
     spread = equal.select("label", "length", "vec_id", "embedding", F.explode(F.arrow_udf(dealt, "array<int>")("embedding")).alias("shard"))
-    sizes = spread.groupBy(*keys).agg(F.ceil(F.count("*") / (2 * SHARD)).alias("pieces")).where("pieces > 1").checkpoint()
-    mixed = F.xxhash64("vec_id")
-    every = F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)
-    pieces = F.when(F.col("pieces").isNull(), F.array(F.lit(0).cast("long"))).when(F.pmod(mixed, F.lit(_BRIDGE)) == 0, every).otherwise(F.array(F.pmod(F.shiftright(mixed, 8), F.col("pieces"))))
-    placed = spread.join(sent_if_small(sizes), keys, "left").withColumn("piece", F.explode(pieces))
-    return placed.groupBy(*keys, "piece").applyInArrow(lambda t: _tie(t, least), "a long, b long").distinct()
+    sizes = spread.groupBy(*keys).agg(F.ceil(F.count("*") / (2 * SHARD)).alias("blocks")).where("blocks > 1").checkpoint()
+    placed = spread.join(sent_if_small(sizes), keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    return _facing(placed).groupBy(*keys, "i", "j").applyInArrow(lambda t: _tie(t, least), "a long, b long").distinct()
+
+
+def _facing(rows: DataFrame) -> DataFrame:
+    """Rows dealt to ``blocks`` blocks, each repeated so that every two blocks ``i`` and ``j`` meet."""
+    block = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
+    facing = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    parts = rows.select("*", block.alias("block"), facing.alias("facing"))
+    return parts.select("*", F.least("block", "facing").alias("i"), F.greatest("block", "facing").alias("j"))
 
 
 def _links(equal: DataFrame, regions: DataFrame, least: float) -> DataFrame:
@@ -169,10 +178,7 @@ def _links(equal: DataFrame, regions: DataFrame, least: float) -> DataFrame:
     members = regions.join(sent_if_small(blocks), "component").select(F.col("node").alias("vec_id"), F.col("component").alias("region"), "blocks").checkpoint()
     # Small regions share tasks; of a large one, every two blocks meet in one.
     tasks = max(16, members.count() // BLOCK * 4)
-    block = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
-    facing = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    parts = equal.join(members, "vec_id").select("vec_id", "embedding", "copies", "region", "blocks", block.alias("block"), facing.alias("facing"))
-    parts = parts.select("*", F.least("block", "facing").alias("i"), F.greatest("block", "facing").alias("j"))
+    parts = _facing(equal.join(members, "vec_id").select("vec_id", "embedding", "copies", "region", "blocks"))
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("region"), F.lit(tasks))).otherwise(F.xxhash64("region", "i", "j"))
     return parts.withColumn("task", task).groupBy("task").applyInArrow(lambda t: _compare(t, least), "a long, b long, others long")
 

@@ -50,6 +50,15 @@ def test_large_group_of_different_near_copies(spark, monkeypatch, block):
     assert all(r.component_id == (0 if want[r.vec_id] else r.vec_id) for r in found)
 
 
+def test_pairs_in_a_crowded_shard(spark, monkeypatch):
+    monkeypatch.setattr("logpulse.llm.vectors.SHARD", 40)
+    draw = np.random.default_rng(4)
+    vectors = np.repeat(draw.normal(size=(300, 64)), 2, axis=0) + draw.normal(0, 0.1, (600, 64))
+    rows = [(i, v.tolist(), 0, "") for i, v in enumerate(vectors)]
+    found = near_vectors(spark.createDataFrame(rows, SCHEMA), shard=4000).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 1, i - i % 2) for i in range(600)}
+
+
 def test_pruned_edges_keep_crowds_together():
     draw = np.random.default_rng(9)
     vectors = draw.normal(size=(6, 16))[draw.integers(0, 6, 500)] + draw.normal(0, 0.3, (500, 16))
